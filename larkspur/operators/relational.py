@@ -90,3 +90,33 @@ def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, key: str = "i
         if found >= k or head.count() < m:
             return candidates.orderBy(*order).limit(k)
         m *= 4
+
+
+def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
+                      alias: str, partitions: int | None = None) -> DataFrame:
+    """Each row with ``value`` of the previous row of the same ``key`` under ``order``.
+
+    ``alias`` is null for a key's first row. ``order`` must be total within a
+    key. A window partitioned by the key alone would send all rows of a hot
+    key to one task, so the rows are range-partitioned on (key, order) instead,
+    which splits a long key over several partitions. A window per (partition,
+    key) finds the previous row inside a partition; the first row of a key in
+    a partition takes the last row of the nearest earlier non-empty partition
+    when that row has the same key. That lookup table has one row per
+    partition, so its broadcast is bounded by the partition count.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [key, *order]
+    laid = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ordered])
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint())
+    inner = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = (laid.withColumn("_prev_inner", F.lag(value).over(inner))
+              .withColumn("_first", F.row_number().over(inner) == 1))
+    tails = laid.groupBy("_part").agg(F.max(F.struct(*ordered, value)).alias("_tail"))
+    carried = tails.select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_carry"))
+    carry = F.when(F.col("_carry").getField(key) == F.col(key), F.col("_carry").getField(value))
+    return (within.join(F.broadcast(carried), "_part", "left")
+            .withColumn(alias, F.when(F.col("_first"), carry).otherwise(F.col("_prev_inner")))
+            .drop("_part", "_prev_inner", "_first", "_carry"))

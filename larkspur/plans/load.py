@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators import maintenance as M
-from larkspur.session import DEFAULT_NOW, as_utc, path_exists, run_dir
+from larkspur.operators.layout import cluster_by_key, partitions_for
+from larkspur.session import DEFAULT_NOW, as_utc, content_bytes, path_exists, run_dir
 from larkspur.sources.tables import Crm, strict_scan, table_path
 from larkspur.schema import SCHEMAS
 
@@ -194,3 +195,31 @@ def ingest_interactions(spark: SparkSession, landed: DataFrame, contacts: DataFr
 def run_scan_customer_orders(spark: SparkSession, root: str) -> DataFrame:
     """Read customer_orders after checking its stored schema against the declared one."""
     return strict_scan(spark, table_path(root, "customer_orders"), SCHEMAS["customer_orders"])
+
+
+# Tables laid out by their foreign key, with the column that splits a hot key.
+CLUSTERED = (("customer_orders", "customer_id", "id"),
+             ("interactions", "contact_id", "id"),
+             ("leads", "contact_id", "id"))
+
+
+def cluster_by_foreign_key(spark: SparkSession, root: str, target: str,
+                           partitions: dict[str, int] | None = None) -> DataFrame:
+    """Rewrite orders, interactions and leads clustered on their foreign key.
+
+    Rows are kept exactly (copies and nulls included). The file count of each
+    table follows its stored size unless ``partitions`` names it. Output:
+    table_name and the row count read back from the written table.
+    """
+    summary = []
+    for name, key, tiebreak in CLUSTERED:
+        source = table_path(root, name)
+        n = (partitions or {}).get(name) or partitions_for(content_bytes(spark, source))
+        table = spark.read.schema(SCHEMAS[name]).parquet(source)
+        written = materialize(spark, cluster_by_key(table, key, tiebreak, n), f"{target}/{name}")
+        summary.append((name, written.count()))
+    return spark.createDataFrame(summary, "table_name string, row_count bigint")
+
+
+def run_cluster_by_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return cluster_by_foreign_key(spark, root, run_dir(spark, "cluster_by_foreign_key"))

@@ -77,6 +77,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record finished steps)."""
     jvm = spark.sparkContext._jvm
@@ -97,4 +105,4 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
 DEFAULT_NOW = as_utc("2026-07-01 00:00:00")
 
 __all__ = ["build_session", "work_dir", "run_dir", "path_exists", "touch", "as_utc",
-           "DEFAULT_NOW", "RECOMMENDED_CONF", "local_path"]
+           "DEFAULT_NOW", "RECOMMENDED_CONF", "local_path", "content_bytes"]

@@ -18,6 +18,7 @@ JOBS = {
     "add_column_with_default": L.run_add_column_with_default,
     "ingest_interactions": L.run_ingest_interactions,
     "scan_customer_orders": L.run_scan_customer_orders,
+    "cluster_by_foreign_key": L.run_cluster_by_foreign_key,
 }
 
 
@@ -105,3 +106,18 @@ def test_assign_ids_do_not_depend_on_partitioning(spark):
     many = assign_ids(df.repartition(7), [F.col("k")], 100, partitions=5)
     assert sorted(rows_of(one.select("k", "id"))) == sorted(rows_of(many.select("k", "id")))
     assert sorted(r.id for r in one.collect()) == list(range(101, 601))
+
+
+def test_clustered_tables_keep_rows_and_narrow_lookups(spark, tmp_path):
+    root = data_root("odd")
+    L.cluster_by_foreign_key(spark, root, str(tmp_path), partitions={
+        "customer_orders": 8, "interactions": 8, "leads": 8})
+    crm = Crm.load(spark, root)
+    for name, key, _ in L.CLUSTERED:
+        written = spark.read.parquet(str(tmp_path / name))
+        assert same_rows(rows_of(written), rows_of(getattr(crm, name)))
+        files = written.select(F.input_file_name().alias("f"), key).groupBy("f").agg(
+            F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
+        probe = written.where(F.col(key).isNotNull()).agg(F.max(key)).first()[0] // 2
+        covering = [r for r in files if r.lo is not None and r.lo <= probe <= r.hi]
+        assert len(files) > 1 and len(covering) <= 2

@@ -11,12 +11,20 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Streaming jobs whose final result equals that of a batch query.
+SAME_RESULT = {
+    "stream_last_interaction": "last_interaction_per_contact",
+    "stream_ingest_interactions": "ingest_interactions",
+    "stream_stage_moves": "apply_stage_moves",
+    "stream_upsert_contacts": "upsert_contacts",
+}
+
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of one query."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{SAME_RESULT.get(name, name)}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted([p.stem for p in SQL_DIR.glob("*.sql")] + list(SAME_RESULT))

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 UTC = dt.timezone.utc
 
 # Settings every job relies on: UTC session clock, adaptive execution with
-# skew-join splitting, and no web UI.
+# skew-join splitting, no web UI, and streaming state kept in RocksDB (on disk,
+# so state larger than memory is fine).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -77,6 +80,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def content_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path``."""
     jvm = spark.sparkContext._jvm
@@ -105,4 +116,4 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
 DEFAULT_NOW = as_utc("2026-07-01 00:00:00")
 
 __all__ = ["build_session", "work_dir", "run_dir", "path_exists", "touch", "as_utc",
-           "DEFAULT_NOW", "RECOMMENDED_CONF", "local_path", "content_bytes"]
+           "DEFAULT_NOW", "RECOMMENDED_CONF", "local_path", "content_bytes", "is_file"]

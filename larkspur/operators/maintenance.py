@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from larkspur.functions.money import fits_money, round_cents
 from larkspur.operators.ids import assign_ids, next_id_base
 from larkspur.operators.relational import distinct_by_id, latest_per_key
-from larkspur.schema import (CHANNELS, DEFAULT_CUSTOMER_STATUS, LEAD_SCORES, LEAD_STAGES, MONEY,
+from larkspur.schema import (ALLOWED_VALUES, CHANNELS, DEFAULT_CUSTOMER_STATUS, DEFAULTS, LEAD_SCORES,
+                             LEAD_STAGES, MONEY, NOW, REQUIRED, SCHEMAS, TODAY,
                              ORDER_STATUSES)
 
 CONTACT_COLUMNS = ("id", "name", "email", "company", "phone", "created_at", "updated_at")
@@ -55,6 +56,62 @@ def contact_ids_by_email(contacts: DataFrame) -> DataFrame:
         F.min("id").alias("contact_id"))
 
 
+# --- generic inserts --------------------------------------------------------------
+
+class RejectedInsert(ValueError):
+    """An insert batch breaks a table rule; nothing of it is written."""
+
+
+def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """The batch with every column of ``table`` the batch leaves out filled in.
+
+    Omitted columns take the table's default (a constant, ``now`` or the UTC
+    date of ``now``) or null; columns the batch names keep their values,
+    explicit nulls included. Output columns follow the declared schema.
+    """
+    given = set(batch.columns)
+    columns = []
+    for field in SCHEMAS[table].fields:
+        if field.name in given:
+            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS.get(table, {}).get(field.name)
+        value = {NOW: F.lit(now), TODAY: F.lit(now.date())}.get(default, F.lit(default))
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return batch.select(*columns)
+
+
+def row_rule_violations(rows: DataFrame, table: str) -> DataFrame:
+    """How many rows break each row rule of ``table`` (a required column null, an
+    off-list value, a negative amount): one row, one column per "rule:column"."""
+    checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED.get(table, ())]
+    checks += [("allowed_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)))
+               for c, allowed in ALLOWED_VALUES.get(table, {}).items()]
+    if table == "customer_orders":
+        checks.append(("range", "amount", F.col("amount") < 0))
+    counts = rows.agg(*[F.count(F.when(cond, 1)).alias(f"{rule}:{col}") for rule, col, cond in checks])
+    return counts
+
+
+def insert_rows(table: DataFrame, batch: DataFrame, name: str, now: dt.datetime,
+                order: list[str] | None = None) -> DataFrame:
+    """Append a batch that names some of the table's columns; returns the new table.
+
+    Omitted columns are defaulted, new ids go above every existing id in
+    ``order`` (the batch's columns by default), and the whole batch is refused
+    with ``RejectedInsert`` if any row breaks a row rule; only one row of
+    counts reaches the driver.
+    """
+    filled = apply_defaults(batch.drop("id") if "id" in batch.columns else batch, name, now)
+    counts = row_rule_violations(filled, name).first().asDict()
+    broken = {rule: n for rule, n in counts.items() if n}
+    if broken:
+        raise RejectedInsert(", ".join(f"{rule} ({n} rows)" for rule, n in sorted(broken.items())))
+    keys = [F.col(c).asc_nulls_first() for c in (order or [c for c in batch.columns if c != "id"])]
+    added = assign_ids(filled.drop("id"), keys, next_id_base(table))
+    return table.unionByName(added.select(*[f.name for f in SCHEMAS[name].fields]))
+
+
 # --- contacts ---------------------------------------------------------------------
 
 def contact_batch_verdicts(imports: DataFrame) -> DataFrame:

@@ -93,3 +93,16 @@ MAX_MONEY = "99999999.99"
 DEFAULT_LEAD_STAGE = "New"
 DEFAULT_CUSTOMER_STATUS = "Active"
 DEFAULT_ORDER_STATUS = "Pending"
+
+# Column defaults of an insert that leaves the column out: a constant, or
+# NOW (the batch's one timestamp) or TODAY (its UTC date). An explicit null
+# in the batch is kept, not defaulted.
+NOW = "now"
+TODAY = "today"
+DEFAULTS: dict[str, dict[str, str]] = {
+    "contacts": {"created_at": NOW, "updated_at": NOW},
+    "interactions": {"received_at": NOW},
+    "leads": {"stage": DEFAULT_LEAD_STAGE, "created_at": NOW, "updated_at": NOW},
+    "customers": {"since": TODAY, "status": DEFAULT_CUSTOMER_STATUS, "created_at": NOW},
+    "customer_orders": {"status": DEFAULT_ORDER_STATUS, "created_at": NOW, "updated_at": NOW},
+}

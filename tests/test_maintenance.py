@@ -121,3 +121,30 @@ def test_clustered_tables_keep_rows_and_narrow_lookups(spark, tmp_path):
         probe = written.where(F.col(key).isNotNull()).agg(F.max(key)).first()[0] // 2
         covering = [r for r in files if r.lo is not None and r.lo <= probe <= r.hi]
         assert len(files) > 1 and len(covering) <= 2
+
+
+def test_insert_rows_defaults_omitted_columns_only(spark):
+    import datetime as dt
+    now = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
+    customers = spark.createDataFrame(
+        [(7, 70, dt.date(2025, 1, 1), "Paused", now)],
+        "id bigint, contact_id bigint, since date, status string, created_at timestamp")
+    batch = spark.createDataFrame([(71, None), (72, dt.date(2024, 5, 5))],
+                                  "contact_id bigint, since date")
+    out = {r.contact_id: r for r in M.insert_rows(customers, batch, "customers", now).collect()}
+    assert out[71].since is None and out[71].status == "Active"
+    assert out[72].since == dt.date(2024, 5, 5) and out[72].id in (8, 9)
+    assert {out[71].id, out[72].id} == {8, 9} and out[70].id == 7
+
+
+def test_insert_rows_refuses_a_bad_batch_whole(spark):
+    import datetime as dt
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    leads = spark.createDataFrame([], "id bigint, contact_id bigint, lead_score string, "
+                                      "stage string, source string, created_at timestamp, "
+                                      "updated_at timestamp")
+    batch = spark.createDataFrame([(1, "Hot"), (2, "hot")], "contact_id bigint, lead_score string")
+    with pytest.raises(M.RejectedInsert, match="allowed_values:lead_score"):
+        M.insert_rows(leads, batch, "leads", now)
+    fine = M.insert_rows(leads, batch.where("lead_score = 'Hot'"), "leads", now).collect()
+    assert [(r.id, r.stage, r.created_at is not None) for r in fine] == [(1, "New", True)]

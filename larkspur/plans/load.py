@@ -1,12 +1,10 @@
 """Maintenance jobs that write tables, and the ordered CRM load.
 
-Writes never touch their inputs. Every written step goes to its own folder
-under a target folder and counts as done once Spark's commit marker
-(``_SUCCESS``) is there; a rerun with the same target reads finished steps
-back instead of recomputing them, so a job stopped half-way resumes without
-adding any row twice. Rows appended from import batches are written with
-dynamic partition overwrite keyed by batch, so a batch written twice replaces
-itself. Reading a written step back also cuts the lineage between steps.
+Writes never touch their inputs. Every written step is committed once under
+a target folder (``larkspur.sources.commits``): a rerun with the same target
+reads committed steps back instead of recomputing them, so a job stopped
+half-way resumes without adding any row twice, and nothing is deleted.
+Reading a written step back also cuts the lineage between steps.
 """
 
 from __future__ import annotations
@@ -15,35 +13,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larkspur.operators import maintenance as M
 from larkspur.operators.layout import cluster_by_key, partitions_for
-from larkspur.session import DEFAULT_NOW, as_utc, content_bytes, path_exists, run_dir
+from larkspur.session import DEFAULT_NOW, as_utc, content_bytes, run_dir
+from larkspur.sources.commits import commit, read_committed, write_table_once
 from larkspur.sources.tables import Crm, strict_scan, table_path
 from larkspur.schema import SCHEMAS
 
-BATCH_PARTITION = "import_batch"
-
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a finished copy is there; return it read back."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def append_batches(spark: SparkSession, rows: DataFrame, path: str,
-                   batch_column: str = "batch_id") -> DataFrame:
-    """Append rows to the table at ``path``, one partition per import batch.
+    """Write ``df`` to ``path`` unless a committed copy is there; return it read back.
 
-    Only the partitions of the batches being written are replaced, so writing
-    a batch again (a rerun after a stop) cannot duplicate it.
+    The write goes to a fresh attempt folder and counts once its commit
+    marker exists (``larkspur.sources.commits``), so a stopped run leaves
+    nothing a rerun would read, and nothing is ever deleted.
     """
-    tagged = rows.withColumnRenamed(batch_column, BATCH_PARTITION)
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_PARTITION).parquet(path))
-    # The schema is given so a table with no accepted batch yet reads as empty.
-    return spark.read.schema(tagged.schema).parquet(path)
+    return write_table_once(spark, df, path)
 
 
 # --- single steps -------------------------------------------------------------------
@@ -59,8 +46,7 @@ def insert_leads_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
     """Add leads from imports; appends them to ``target``/leads; returns the added rows."""
     added, rejected = M.insert_leads_by_email(crm.leads, crm.lead_imports, crm.contacts)
     materialize(spark, rejected, f"{target}/rejected_lead_batches")
-    written = append_batches(spark, added, f"{target}/leads_added")
-    return written.drop(BATCH_PARTITION)
+    return materialize(spark, added, f"{target}/leads_added").drop("batch_id")
 
 
 def insert_orders_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
@@ -68,8 +54,7 @@ def insert_orders_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
     added, rejected = M.insert_orders_by_email(crm.customer_orders, crm.order_imports,
                                                crm.contacts, crm.customers)
     materialize(spark, rejected, f"{target}/rejected_order_batches")
-    written = append_batches(spark, added, f"{target}/orders_added")
-    return written.drop(BATCH_PARTITION)
+    return materialize(spark, added, f"{target}/orders_added").drop("batch_id")
 
 
 def apply_stage_moves_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
@@ -177,19 +162,27 @@ def ingest_interactions(spark: SparkSession, landed: DataFrame, contacts: DataFr
                         clean_path: str, quarantine_path: str) -> DataFrame:
     """Append accepted interactions to the clean table; quarantine the rest.
 
-    Ids already in the clean table or the quarantine are skipped, so a rerun
-    after a stop neither loses nor repeats a row. Returns the clean table.
+    Ids already committed to the clean table or the quarantine are skipped,
+    and each run appends one committed part to each, so a rerun after a stop
+    neither loses nor repeats a row. Returns the clean table.
     """
+    columns = [f.name for f in SCHEMAS["interactions"].fields]
+    held_schema = StructType(list(SCHEMAS["interactions"].fields)
+                             + [StructField("reason", StringType())])
     rows = M.classify_interactions(landed, contacts)
-    for done in (clean_path, quarantine_path):
-        if path_exists(spark, f"{done}/_SUCCESS"):
-            rows = rows.join(spark.read.parquet(done).select("id"), "id", "left_anti")
+    for done, schema in ((clean_path, SCHEMAS["interactions"]), (quarantine_path, held_schema)):
+        rows = rows.join(read_committed(spark, done, schema).select("id"), "id", "left_anti")
     rows = rows.checkpoint()
-    rows.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    (rows.where(F.col("reason").isNull()).drop("reason")
-     .select("id", "contact_id", "channel", "notes", "received_at")
-     .write.mode("append").parquet(clean_path))
-    return spark.read.parquet(clean_path)
+    commit(spark, rows.where(F.col("reason").isNotNull()).select(*columns, "reason"),
+           quarantine_path)
+    commit(spark, rows.where(F.col("reason").isNull()).select(*columns), clean_path)
+    return read_committed(spark, clean_path, SCHEMAS["interactions"])
+
+
+def quarantined_interactions(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Rows the ingest quarantined, with their reason."""
+    schema = StructType(list(SCHEMAS["interactions"].fields) + [StructField("reason", StringType())])
+    return read_committed(spark, quarantine_path, schema)
 
 
 def run_scan_customer_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Tables kept as a log of per-micro-batch changes.
 
-Parquet files cannot be updated in place. A streaming job therefore writes
-the rows each micro-batch changed into partition ``_batch=<id>`` of a change
-log, using dynamic partition overwrite, so re-running a micro-batch after a
-failure replaces its own partition and nothing else. Reading the table takes
+Parquet files cannot be updated in place. A streaming job therefore commits
+the rows each micro-batch changed under that micro-batch's key, with the
+micro-batch number in a ``_batch`` column (``larkspur.sources.commits``). A
+micro-batch re-run after a failure finds its own commit and writes nothing
+twice; an attempt stopped half-way is never read. Reading the table takes
 the newest row per key (a group-limited window, reduced on the map side).
 """
 
@@ -16,25 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from larkspur.operators.relational import latest_per_key
-from larkspur.session import is_file, path_exists
+from larkspur.session import is_file
+from larkspur.sources.commits import commit, read_committed
 
 BATCH = "_batch"
 
 
 def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as its own partition, replacing an earlier attempt."""
-    (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+    """Commit one micro-batch's rows under its number, once."""
+    commit(rows.sparkSession, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), path,
+           f"{batch_id:012d}")
 
 
 def read_changes(spark: SparkSession, path: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
     """All logged rows (with their ``_batch``), optionally only those of earlier micro-batches."""
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    changes = spark.read.schema(full).parquet(path)
+    changes = read_committed(spark, path, full)
     return changes if before is None else changes.where(F.col(BATCH) < before)
 
 

@@ -3,7 +3,7 @@
 Both jobs process each micro-batch with ``foreachBatch`` and keep their own
 state as change logs (``larkspur.streaming.changelog``): a micro-batch reads
 the logs of earlier micro-batches only, so running it again after a failure
-computes the same rows and overwrites its own partitions. The target table
+computes the same rows and skips what it had already committed. The target table
 (leads or contacts) is the stored table overlaid with the newest logged row
 per id.
 """
@@ -98,27 +98,30 @@ def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFr
     when complete: once rows with a later loaded_at have arrived, or, with
     ``final``, at the end of the feed. Complete batches apply in order of
     (loaded_at, batch_id) to the contacts as left by earlier micro-batches,
-    under the rules of ``upsert_contacts``.
+    under the rules of ``upsert_contacts``. Logs are keyed 2 * batch_id, and
+    the end-of-feed step after micro-batch b is keyed 2 * b + 1, so it sorts
+    between b and the micro-batch that may follow when the feed resumes.
     """
+    seq = 2 * batch_id + (1 if final else 0)
     if rows is not None:
-        write_changes(rows, f"{target}/staged", batch_id)
-    staged = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"], before=batch_id + 1)
-    done = read_changes(spark, f"{target}/verdicts", VERDICTS, before=batch_id).select("batch_id")
+        write_changes(rows, f"{target}/staged", seq)
+    staged = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"], before=seq + 1)
+    done = read_changes(spark, f"{target}/verdicts", VERDICTS, before=seq).select("batch_id")
     pending = staged.drop(BATCH).join(done, "batch_id", "left_anti")
     if not final:
         newest = staged.agg(F.max("loaded_at")).first()[0]
         pending = pending.where(F.col("loaded_at") < F.lit(newest)) if newest else pending.limit(0)
     pending = pending.checkpoint()
     current = overlay(contacts, current_rows(spark, f"{target}/contact_changes", CONTACTS, ["id"],
-                                             before=batch_id), "id")
+                                             before=seq), "id")
     merged, _, _ = M.upsert_contacts(current, pending)
     verdicts = M.contact_batch_verdicts(pending)
     accepted = pending.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                             "batch_id", "left_semi")
     changed = merged.join(accepted.select("email").distinct(), "email", "left_semi")
-    write_changes(changed, f"{target}/contact_changes", batch_id)
+    write_changes(changed, f"{target}/contact_changes", seq)
     write_changes(verdicts.select("batch_id", "loaded_at", "rows", "reason"),
-                  f"{target}/verdicts", batch_id)
+                  f"{target}/verdicts", seq)
 
 
 def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_path: str,
@@ -134,7 +137,7 @@ def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_pat
          f"{target}/checkpoint")
     last = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"]).agg(
         F.max(BATCH)).first()[0]
-    merge_contact_imports(spark, contacts, None, target, (last or 0) + 1, final=True)
+    merge_contact_imports(spark, contacts, None, target, (last or 0) // 2, final=True)
     return current_contacts(spark, contacts, target)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larkspur.operators import maintenance as M
 from larkspur.plans import load as L
 from larkspur.plans.reference_sql import reference_sql
+from larkspur.sources.commits import read_table_once
 from larkspur.sources.tables import Crm
 from tests.conftest import data_root, duck, rows_of, same_rows, sql_rows
 
@@ -93,7 +94,7 @@ def test_ingest_rerun_neither_loses_nor_repeats(spark, tmp_path):
     whole = L.ingest_interactions(spark, crm.interactions, crm.contacts, clean, quarantine)
     again = L.ingest_interactions(spark, crm.interactions, crm.contacts, clean, quarantine)
     assert whole.count() == whole.select("id").distinct().count() == again.count()
-    held = spark.read.parquet(quarantine)
+    held = L.quarantined_interactions(spark, quarantine)
     assert held.count() == held.select("id").distinct().count()
     assert set(r.reason for r in held.select("reason").distinct().collect()) == {
         "unknown_contact", "bad_channel"}
@@ -114,7 +115,7 @@ def test_clustered_tables_keep_rows_and_narrow_lookups(spark, tmp_path):
         "customer_orders": 8, "interactions": 8, "leads": 8})
     crm = Crm.load(spark, root)
     for name, key, _ in L.CLUSTERED:
-        written = spark.read.parquet(str(tmp_path / name))
+        written = read_table_once(spark, str(tmp_path / name))
         assert same_rows(rows_of(written), rows_of(getattr(crm, name)))
         files = written.select(F.input_file_name().alias("f"), key).groupBy("f").agg(
             F.min(key).alias("lo"), F.max(key).alias("hi")).collect()

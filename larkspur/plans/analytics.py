@@ -167,6 +167,28 @@ def stage_transition_counts(moves: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("contact_id").alias("contacts")))
 
 
+def stage_dwell_times(moves: DataFrame) -> DataFrame:
+    """How long contacts stay in a stage before their next valid move.
+
+    Per contact, valid moves are taken in order of (moved_at, move_id); each
+    move ends the stay in the stage set by the move before it. Per stage:
+    stays (ended stays), contacts making them, and the total and longest
+    stay, each stay counted in whole seconds (rounded down). The predecessor is found with the same
+    range-partitioned helper as ``stage_transition_counts``.
+    """
+    valid = (moves.where(F.col("new_stage").isin(list(LEAD_STAGES)))
+             .select("contact_id", "moved_at", "move_id",
+                     F.struct("new_stage", "moved_at").alias("_entered")))
+    steps = previous_in_order(valid, "contact_id", ["moved_at", "move_id"], "_entered", "_prev")
+    micros = F.unix_micros(F.col("moved_at")) - F.unix_micros(F.col("_prev.moved_at"))
+    seconds = F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return (steps.where(F.col("_prev").isNotNull())
+            .select(F.col("_prev.new_stage").alias("stage"), "contact_id", seconds.alias("_s"))
+            .groupBy("stage")
+            .agg(F.count(F.lit(1)).alias("stays"), F.countDistinct("contact_id").alias("contacts"),
+                 F.sum("_s").alias("total_dwell_seconds"), F.max("_s").alias("max_dwell_seconds")))
+
+
 # --- data quality ----------------------------------------------------------------------
 
 def namesake_contacts(contacts: DataFrame) -> DataFrame:
@@ -255,6 +277,10 @@ def run_stage_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return stage_transition_counts(Crm.load(spark, root).stage_moves)
 
 
+def run_stage_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    return stage_dwell_times(Crm.load(spark, root).stage_moves)
+
+
 def run_namesake_contacts(spark: SparkSession, root: str) -> DataFrame:
     return namesake_contacts(Crm.load(spark, root).contacts)
 

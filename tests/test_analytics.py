@@ -21,6 +21,7 @@ REPORTS = {
     "revenue_by_customer_status": A.run_revenue_by_customer_status,
     "customer_cohorts": A.run_customer_cohorts,
     "stage_transition_counts": A.run_stage_transition_counts,
+    "stage_dwell_times": A.run_stage_dwell_times,
     "namesake_contacts": A.run_namesake_contacts,
     "email_case_collisions": A.run_email_case_collisions,
     "import_batch_verdicts": A.run_import_batch_verdicts,

@@ -43,18 +43,25 @@ def upsert_contacts_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame
 
 
 def insert_leads_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
-    """Add leads from imports; appends them to ``target``/leads; returns the added rows."""
+    """Add leads from imports; writes the added rows and the leads table with them
+    under ``target``; returns the added rows."""
     added, rejected = M.insert_leads_by_email(crm.leads, crm.lead_imports, crm.contacts)
     materialize(spark, rejected, f"{target}/rejected_lead_batches")
-    return materialize(spark, added, f"{target}/leads_added").drop("batch_id")
+    added = materialize(spark, added, f"{target}/leads_added").drop("batch_id")
+    materialize(spark, crm.leads.unionByName(added.select(*M.LEAD_COLUMNS)), f"{target}/leads")
+    return added
 
 
 def insert_orders_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
-    """Add orders from imports; appends them to ``target``/orders; returns the added rows."""
+    """Add orders from imports; writes the added rows and customer_orders with them
+    under ``target``; returns the added rows."""
     added, rejected = M.insert_orders_by_email(crm.customer_orders, crm.order_imports,
                                                crm.contacts, crm.customers)
     materialize(spark, rejected, f"{target}/rejected_order_batches")
-    return materialize(spark, added, f"{target}/orders_added").drop("batch_id")
+    added = materialize(spark, added, f"{target}/orders_added").drop("batch_id")
+    materialize(spark, crm.customer_orders.unionByName(added.select(*M.ORDER_COLUMNS)),
+                f"{target}/customer_orders")
+    return added
 
 
 def apply_stage_moves_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
@@ -65,9 +72,13 @@ def apply_stage_moves_job(spark: SparkSession, crm: Crm, target: str) -> DataFra
 
 def promote_won_leads_job(spark: SparkSession, crm: Crm, target: str,
                           now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Promote won leads; writes the added customers and the customers table with them."""
     added, skipped = M.promote_won_leads(crm.leads, crm.customers, crm.contacts, as_utc(now))
     materialize(spark, skipped, f"{target}/skipped_won_leads")
-    return materialize(spark, added, f"{target}/customers_added")
+    added = materialize(spark, added, f"{target}/customers_added")
+    materialize(spark, crm.customers.unionByName(added.select(*M.CUSTOMER_COLUMNS)),
+                f"{target}/customers")
+    return added
 
 
 # --- the ordered load -----------------------------------------------------------------

@@ -149,3 +149,24 @@ def test_insert_rows_refuses_a_bad_batch_whole(spark):
         M.insert_rows(leads, batch, "leads", now)
     fine = M.insert_rows(leads, batch.where("lead_score = 'Hot'"), "leads", now).collect()
     assert [(r.id, r.stage, r.created_at is not None) for r in fine] == [(1, "New", True)]
+
+
+def test_promotion_rerun_adds_nothing(spark, tmp_path):
+    import datetime as dt
+    crm = Crm.load(spark, data_root("odd"))
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    added, _ = M.promote_won_leads(crm.leads, crm.customers, crm.contacts, now)
+    added = L.materialize(spark, added, str(tmp_path / "added"))
+    grown = crm.customers.unionByName(added.select(*M.CUSTOMER_COLUMNS))
+    again, _ = M.promote_won_leads(crm.leads, grown, crm.contacts, now)
+    assert added.count() > 0 and again.count() == 0
+
+
+def test_insert_jobs_rerun_append_nothing_twice(spark, tmp_path):
+    crm = Crm.load(spark, data_root("sf0.01"))
+    target = str(tmp_path / "run")
+    first = rows_of(L.insert_leads_job(spark, crm, target))
+    again = rows_of(L.insert_leads_job(spark, crm, target))
+    table = read_table_once(spark, f"{target}/leads")
+    assert first and sorted(first) == sorted(again)
+    assert table.count() == crm.leads.count() + len(first)

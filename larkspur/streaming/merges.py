@@ -1,11 +1,13 @@
 """Streaming merges of the stage-move and contact-import feeds.
 
-Both jobs process each micro-batch with ``foreachBatch`` and keep their own
-state as change logs (``larkspur.streaming.changelog``): a micro-batch reads
-the logs of earlier micro-batches only, so running it again after a failure
-computes the same rows and skips what it had already committed. The target table
-(leads or contacts) is the stored table overlaid with the newest logged row
-per id.
+Both jobs process each micro-batch with ``foreachBatch`` and log the rows
+they change (``larkspur.streaming.changelog``); the target table (leads or
+contacts) is the stored table overlaid with the newest logged row per id.
+Stage moves keep the last move per contact in Spark's state store. Contact
+imports must judge each import batch whole, so they keep the staged rows and
+verdicts in logs: a micro-batch reads the logs of earlier micro-batches only,
+so running it again after a failure computes the same rows and skips what it
+had already committed.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from larkspur.operators import maintenance as M
 from larkspur.operators.relational import latest_per_key
-from larkspur.schema import SCHEMAS
+from larkspur.schema import LEAD_STAGES, SCHEMAS
 from larkspur.session import run_dir
 from larkspur.sources.tables import read_table, table_path
 from larkspur.streaming.changelog import (BATCH, current_rows, overlay, read_changes,
@@ -31,40 +33,19 @@ VERDICTS = StructType([StructField("batch_id", LongType()), StructField("loaded_
                        StructField("rows", LongType()), StructField("reason", StringType())])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 # --- stage moves ----------------------------------------------------------------------
 
-def _later(a: str, b: str) -> F.Column:
-    """Whether move struct ``a`` comes after ``b`` by (moved_at, move_id)."""
-    return (F.col(f"{a}.moved_at") > F.col(f"{b}.moved_at")) | (
-        (F.col(f"{a}.moved_at") == F.col(f"{b}.moved_at")) & (F.col(f"{a}.move_id") > F.col(f"{b}.move_id")))
-
-
-def merge_stage_moves(spark: SparkSession, leads: DataFrame, moves: DataFrame, target: str,
-                      batch_id: int) -> None:
-    """Merge one micro-batch of stage moves into the leads change log.
-
-    The batch's last valid move per contact replaces the contact's logged
-    last move only when it is later by (moved_at, move_id), so a late move
-    never overrides one already applied; the leads of contacts whose last
-    move changed are logged with the new stage and updated_at.
-    """
-    write_changes(M.stage_move_rejections(moves), f"{target}/rejected_moves", batch_id)
-    fresh = M.last_valid_moves(moves).select("contact_id", "new_stage", "moved_at", "move_id")
-    known = (current_rows(spark, f"{target}/last_moves", LAST_MOVES, ["contact_id"], before=batch_id)
-             .join(fresh.select("contact_id"), "contact_id", "left_semi"))
-    both = (fresh.select("contact_id", F.struct("moved_at", "move_id", "new_stage").alias("n"))
-            .join(known.select("contact_id", F.struct("moved_at", "move_id", "new_stage").alias("o")),
-                  "contact_id", "left"))
-    changed = (both.where(F.col("o").isNull() | _later("n", "o"))
-               .select("contact_id", F.col("n.new_stage").alias("new_stage"),
-                       F.col("n.moved_at").alias("moved_at"), F.col("n.move_id").alias("move_id")))
-    changed = changed.checkpoint()
+def merge_last_moves(leads: DataFrame, last_moves: DataFrame, target: str, batch_id: int) -> None:
+    """Log the new last move of each contact in this micro-batch, and its leads."""
+    changed = last_moves.select("contact_id", F.col("_m.new_stage").alias("new_stage"),
+                                F.col("_m.moved_at").alias("moved_at"),
+                                F.col("_m.move_id").alias("move_id")).checkpoint()
     write_changes(changed, f"{target}/last_moves", batch_id)
     touched = leads.join(changed.select("contact_id"), "contact_id", "left_semi")
     write_changes(M.apply_moves(touched, changed), f"{target}/lead_changes", batch_id)
@@ -72,10 +53,24 @@ def merge_stage_moves(spark: SparkSession, leads: DataFrame, moves: DataFrame, t
 
 def stream_stage_moves(spark: SparkSession, leads: DataFrame, moves_path: str, target: str,
                        files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the stage-move feed to ``leads`` as it arrives; returns the resulting leads."""
+    """Apply the stage-move feed to ``leads`` as it arrives; returns the resulting leads.
+
+    The last valid move per contact is a streaming maximum of (moved_at,
+    move_id), kept in the state store, so a late move never overrides a later
+    one already applied. In update mode each micro-batch sees only contacts
+    whose maximum it touched, and logs those contacts' leads with the new
+    stage and updated_at. Rejected moves are logged by a second, stateless
+    query over the same feed.
+    """
     feed = stream_table(spark, moves_path, SCHEMAS["stage_moves"], files_per_trigger)
-    _run(feed, lambda batch, batch_id: merge_stage_moves(spark, leads, batch, target, batch_id),
-         f"{target}/checkpoint")
+    last = (feed.where(F.col("new_stage").isin(list(LEAD_STAGES))).groupBy("contact_id")
+            .agg(F.max(F.struct("moved_at", "move_id", "new_stage")).alias("_m")))
+    _run(last, lambda batch, batch_id: merge_last_moves(leads, batch, target, batch_id),
+         f"{target}/checkpoint", mode="update")
+    rejected = M.stage_move_rejections(feed)
+    _run(rejected,
+         lambda batch, batch_id: write_changes(batch, f"{target}/rejected_moves", batch_id),
+         f"{target}/checkpoint_rejected")
     return current_leads(spark, leads, target)
 
 
@@ -84,6 +79,11 @@ def current_leads(spark: SparkSession, leads: DataFrame, target: str) -> DataFra
     return overlay(leads, changes, "id")
 
 
+def last_moves(spark: SparkSession, target: str) -> DataFrame:
+    """The last applied move of every contact the feed has moved."""
+    return current_rows(spark, f"{target}/last_moves", LAST_MOVES, ["contact_id"])
+
+
 def rejected_moves(spark: SparkSession, target: str) -> DataFrame:
     return read_changes(spark, f"{target}/rejected_moves", MOVE_REJECTS).drop(BATCH)
 

@@ -63,3 +63,24 @@ def test_each_rule_finds_planted_faults(spark):
     }
     with pytest.raises(integrity.IntegrityError, match="one_to_one"):
         integrity.enforce(integrity.validate(tables))
+
+
+def test_write_guard_writes_nothing_on_a_violation(spark, tmp_path):
+    contacts = spark.createDataFrame([(1, "A", "a@x"), (2, "B", "b@x")],
+                                     "id bigint, name string, email string")
+    interactions = spark.createDataFrame([(10, 1, "Email"), (11, 2, None)],
+                                         "id bigint, contact_id bigint, channel string")
+    leads = spark.createDataFrame([(5, 1, "Hot", "Won")],
+                                  "id bigint, contact_id bigint, lead_score string, stage string")
+    customers = spark.createDataFrame([(7, 1, "Active")], "id bigint, contact_id bigint, status string")
+    orders = spark.createDataFrame([(20, 7, "0.00", "Paid")],
+                                   "id bigint, customer_id bigint, amount string, status string"
+                                   ).withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+    clean = {"contacts": contacts, "interactions": interactions, "leads": leads,
+             "customers": customers, "customer_orders": orders}
+    C.validate_and_write(spark, clean, str(tmp_path / "ok"), str(tmp_path / "ok_report"))
+    assert (tmp_path / "ok" / "customer_orders").exists()
+    broken = dict(clean, leads=leads.withColumn("stage", F.lit("won")))
+    with pytest.raises(integrity.IntegrityError, match="allowed_values"):
+        C.validate_and_write(spark, broken, str(tmp_path / "bad"), str(tmp_path / "bad_report"))
+    assert not (tmp_path / "bad").exists() and (tmp_path / "bad_report").exists()

@@ -136,7 +136,8 @@ def upsert_contacts(contacts: DataFrame, imports: DataFrame) -> tuple[DataFrame,
 
     Returns (resulting contacts, rejected batches with reason, added contacts).
     """
-    verdicts = contact_batch_verdicts(imports)
+    # One small row per batch, kept so the verdicts are computed once.
+    verdicts = contact_batch_verdicts(imports).checkpoint()
     rejected = verdicts.where(F.col("reason").isNotNull())
     accepted = imports.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                             "batch_id", "left_semi")
@@ -183,6 +184,7 @@ def insert_leads_by_email(leads: DataFrame, imports: DataFrame,
     Returns (added leads with their import row_id and batch_id, rejected batches).
     """
     rows, verdicts = lead_batch_verdicts(imports, contacts)
+    verdicts = verdicts.checkpoint()
     good = rows.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                      "batch_id", "left_semi")
     added = assign_ids(good, _batch_order(), next_id_base(leads)).select(
@@ -222,6 +224,7 @@ def insert_orders_by_email(orders: DataFrame, imports: DataFrame, contacts: Data
     Returns (added orders with import row_id and batch_id, rejected batches).
     """
     rows, verdicts = order_batch_verdicts(imports, contacts, customers)
+    verdicts = verdicts.checkpoint()
     good = rows.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                      "batch_id", "left_semi")
     added = assign_ids(good, _batch_order(), next_id_base(orders)).select(

@@ -120,12 +120,22 @@ def load_crm(spark: SparkSession, crm: Crm, target: str,
     orders = materialize(spark, orders_in.unionByName(added_orders.select(*M.ORDER_COLUMNS)),
                          f"{target}/customer_orders")
 
-    counts = [("contacts", contacts, contacts.count() - contacts_in.count()),
-              ("leads", leads, added_leads.count()),
-              ("customers", customers, added_customers.count()),
-              ("customer_orders", orders, added_orders.count())]
-    summary = [(name, table.count(), added) for name, table, added in counts]
-    return spark.createDataFrame(summary, "table_name string, row_count bigint, rows_added bigint")
+    # Row counts of the written tables and steps, in one job over their footers;
+    # eight small rows reach the driver.
+    parts = [("contacts", contacts, contacts_in), ("leads", leads, added_leads),
+             ("customers", customers, added_customers), ("customer_orders", orders, added_orders)]
+    counted = None
+    for name, table, other in parts:
+        for kind, frame in (("rows", table), ("other", other)):
+            one = frame.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
+            counted = one if counted is None else counted.unionByName(one)
+    n = {(r.table_name, r.kind): r.n for r in counted.collect()}
+    summary = [(name, n[(name, "rows")],
+                n[(name, "rows")] - n[(name, "other")] if name == "contacts" else n[(name, "other")])
+               for name, _, _ in parts]
+    return spark.createDataFrame(summary,
+                                 "table_name string, row_count bigint, rows_added bigint")
 
 
 # --- entry points taking (spark, root) ---------------------------------------------------

@@ -22,6 +22,10 @@ from larkspur.sources.commits import commit, read_committed
 
 BATCH = "_batch"
 
+# Files per micro-batch when the caller names no limit: a backlog is worked
+# off in bounded micro-batches rather than one that holds all of it.
+FILES_PER_TRIGGER = 1000
+
 
 def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
     """Commit one micro-batch's rows under its number, once."""
@@ -56,9 +60,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     A table stored as one file is read through its folder with a file-name
     filter, since a file stream watches a folder.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER))
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)

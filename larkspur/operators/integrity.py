@@ -130,16 +130,45 @@ def check_unique_email(contacts: DataFrame, contact_imports: DataFrame) -> DataF
     return stored.unionByName(batches)
 
 
+def row_rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """not_null, allowed_values and range violations, one pass over each table.
+
+    Every row rule of a table is one flag in the same projection; the flags
+    that fire are exploded into report rows. Output: table_name, rule,
+    row_id, column_name, value (text; null for not_null).
+    """
+    parts = []
+    for table in STORED_TABLES:
+        flags = [("not_null", c, F.col(c).isNull(), F.lit(None).cast("string"))
+                 for c in REQUIRED.get(table, ())]
+        flags += [("allowed_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)),
+                   F.col(c).cast("string"))
+                  for c, allowed in ALLOWED_VALUES.get(table, {}).items()]
+        if table == "customer_orders":
+            flags.append(("range", "amount", F.col("amount") < 0, F.col("amount").cast("string")))
+        if not flags:
+            continue
+        hits = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                                               value.alias("value")))
+                         for rule, col, cond, value in flags])
+        exploded = (tables[table].select(F.col("id").alias("row_id"), hits.alias("_hits"))
+                    .select("row_id", F.explode("_hits").alias("_hit"))
+                    .where(F.col("_hit").isNotNull())
+                    .select(F.lit(table).alias("table_name"), F.col("_hit.rule").alias("rule"),
+                            "row_id", F.col("_hit.column_name").alias("column_name"),
+                            F.col("_hit.value").alias("value")))
+        parts.append(_once(exploded, table))
+    return _union(parts)
+
+
 def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every rule over the five stored tables, in one shape.
 
     Columns: table_name, rule, row_id, column_name, value (the offending value
-    as text; null for not_null).
+    as text; null for not_null). Row rules take one pass per table; key and
+    reference rules aggregate.
     """
-    text = F.col("value").cast("string")
-    not_null = check_not_null(tables).select(
-        "table_name", F.lit("not_null").alias("rule"), "row_id", "column_name",
-        F.lit(None).cast("string").alias("value"))
+    rows = row_rule_violations(tables)
     primary = check_primary_key(tables).select(
         "table_name", F.lit("primary_key").alias("rule"), "row_id",
         F.lit("id").alias("column_name"), F.col("row_id").cast("string").alias("value"))
@@ -152,14 +181,7 @@ def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
                   .select(F.lit("customers").alias("table_name"), F.lit("one_to_one").alias("rule"),
                           F.col("id").alias("row_id"), F.lit("contact_id").alias("column_name"),
                           F.col("contact_id").cast("string").alias("value")))
-    allowed = check_allowed_values(tables).select(
-        "table_name", F.lit("allowed_values").alias("rule"), "row_id", "column_name",
-        text.alias("value"))
-    ranged = check_amount_range(tables["customer_orders"]).select(
-        F.lit("customer_orders").alias("table_name"), F.lit("range").alias("rule"),
-        F.col("id").alias("row_id"), F.lit("amount").alias("column_name"),
-        F.col("amount").cast("string").alias("value"))
-    return _union([not_null, primary, foreign, one_to_one, allowed, ranged])
+    return _union([rows, primary, foreign, one_to_one])
 
 
 def violation_counts(violations: DataFrame) -> dict[str, int]:

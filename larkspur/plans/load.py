@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larkspur.operators import maintenance as M
 from larkspur.operators.layout import cluster_by_key, partitions_for
 from larkspur.session import DEFAULT_NOW, as_utc, content_bytes, run_dir
-from larkspur.sources.commits import commit, read_committed, write_table_once
+from larkspur.sources.commits import commit, committed, read_committed, write_table_once
 from larkspur.sources.tables import Crm, strict_scan, table_path
 from larkspur.schema import SCHEMAS
 
@@ -83,59 +83,75 @@ def promote_won_leads_job(spark: SparkSession, crm: Crm, target: str,
 
 # --- the ordered load -----------------------------------------------------------------
 
+def _step(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table committed at ``path``; ``build()`` runs only when there is none yet.
+
+    ``build`` writes the step's side outputs (rejected rows) before returning
+    the table, so a committed table means the whole step is done.
+    """
+    folder, key = path.rstrip("/").rsplit("/", 1)
+    done = committed(spark, folder, key)
+    return spark.read.parquet(done) if done else write_table_once(spark, build(), path)
+
+
 def load_crm(spark: SparkSession, crm: Crm, target: str,
              now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Upsert contacts, add leads, apply stage moves, promote won leads, add orders.
 
     Each step reads the tables as left by the steps before it and is written
-    (parents before children) before the next starts. Output: table_name,
-    row_count, rows_added for contacts, leads, customers and customer_orders.
+    (parents before children) before the next starts; a rerun with the same
+    target skips the steps already committed. Output: table_name, row_count,
+    rows_added for contacts, leads, customers and customer_orders.
     """
     now = as_utc(now)
     contacts_in, leads_in = crm.contacts, crm.leads
     customers_in, orders_in = crm.customers, crm.customer_orders
 
-    contacts_new, rejected_contacts, _ = M.upsert_contacts(contacts_in, crm.contact_imports)
-    materialize(spark, rejected_contacts, f"{target}/rejected/contact_batches")
-    contacts = materialize(spark, contacts_new, f"{target}/contacts")
-
-    added_leads, rejected_leads = M.insert_leads_by_email(leads_in, crm.lead_imports, contacts)
-    materialize(spark, rejected_leads, f"{target}/rejected/lead_batches")
-    added_leads = materialize(spark, added_leads, f"{target}/steps/leads_added")
-    leads_all = leads_in.unionByName(added_leads.select(*M.LEAD_COLUMNS))
-    leads_moved, rejected_moves = M.apply_stage_moves(leads_all, crm.stage_moves)
-    materialize(spark, rejected_moves, f"{target}/rejected/stage_moves")
-    leads = materialize(spark, leads_moved, f"{target}/leads")
-
-    added_customers, skipped = M.promote_won_leads(leads, customers_in, contacts, now)
-    materialize(spark, skipped, f"{target}/rejected/won_leads")
-    added_customers = materialize(spark, added_customers, f"{target}/steps/customers_added")
-    customers = materialize(spark, customers_in.unionByName(
-        added_customers.select(*M.CUSTOMER_COLUMNS)), f"{target}/customers")
-
-    added_orders, rejected_orders = M.insert_orders_by_email(orders_in, crm.order_imports,
-                                                             contacts, customers)
-    materialize(spark, rejected_orders, f"{target}/rejected/order_batches")
-    added_orders = materialize(spark, added_orders, f"{target}/steps/orders_added")
-    orders = materialize(spark, orders_in.unionByName(added_orders.select(*M.ORDER_COLUMNS)),
-                         f"{target}/customer_orders")
-
-    # Row counts of the written tables and steps, in one job over their footers;
-    # eight small rows reach the driver.
-    parts = [("contacts", contacts, contacts_in), ("leads", leads, added_leads),
-             ("customers", customers, added_customers), ("customer_orders", orders, added_orders)]
+    def upsert():
+        merged, rejected, _ = M.upsert_contacts(contacts_in, crm.contact_imports)
+        materialize(spark, rejected, f"{target}/rejected/contact_batches")
+        return merged
+
+    contacts = _step(spark, f"{target}/contacts", upsert)
+
+    def leads_step():
+        added, rejected = M.insert_leads_by_email(leads_in, crm.lead_imports, contacts)
+        materialize(spark, rejected, f"{target}/rejected/lead_batches")
+        moved, rejected_moves = M.apply_stage_moves(
+            leads_in.unionByName(added.select(*M.LEAD_COLUMNS)), crm.stage_moves)
+        materialize(spark, rejected_moves, f"{target}/rejected/stage_moves")
+        return moved
+
+    leads = _step(spark, f"{target}/leads", leads_step)
+
+    def promote():
+        added, skipped = M.promote_won_leads(leads, customers_in, contacts, now)
+        materialize(spark, skipped, f"{target}/rejected/won_leads")
+        return customers_in.unionByName(added.select(*M.CUSTOMER_COLUMNS))
+
+    customers = _step(spark, f"{target}/customers", promote)
+
+    def orders_step():
+        added, rejected = M.insert_orders_by_email(orders_in, crm.order_imports, contacts, customers)
+        materialize(spark, rejected, f"{target}/rejected/order_batches")
+        return orders_in.unionByName(added.select(*M.ORDER_COLUMNS))
+
+    orders = _step(spark, f"{target}/customer_orders", orders_step)
+
+    # Every step only adds rows, so rows_added is the growth of each table.
+    # One job counts the eight tables; eight small rows reach the driver.
+    parts = [("contacts", contacts, contacts_in), ("leads", leads, leads_in),
+             ("customers", customers, customers_in), ("customer_orders", orders, orders_in)]
     counted = None
-    for name, table, other in parts:
-        for kind, frame in (("rows", table), ("other", other)):
+    for name, table, before in parts:
+        for kind, frame in (("after", table), ("before", before)):
             one = frame.agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
             counted = one if counted is None else counted.unionByName(one)
     n = {(r.table_name, r.kind): r.n for r in counted.collect()}
-    summary = [(name, n[(name, "rows")],
-                n[(name, "rows")] - n[(name, "other")] if name == "contacts" else n[(name, "other")])
+    summary = [(name, n[(name, "after")], n[(name, "after")] - n[(name, "before")])
                for name, _, _ in parts]
-    return spark.createDataFrame(summary,
-                                 "table_name string, row_count bigint, rows_added bigint")
+    return spark.createDataFrame(summary, "table_name string, row_count bigint, rows_added bigint")
 
 
 # --- entry points taking (spark, root) ---------------------------------------------------

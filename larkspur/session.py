@@ -67,19 +67,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be checked with os."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
     jvm = spark.sparkContext._jvm
@@ -96,14 +83,6 @@ def content_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record finished steps)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
-
-
 def as_utc(value: str | dt.datetime) -> dt.datetime:
     """Parse a timestamp parameter; naive values are taken as UTC."""
     if isinstance(value, str):
@@ -115,5 +94,5 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
 
 DEFAULT_NOW = as_utc("2026-07-01 00:00:00")
 
-__all__ = ["build_session", "work_dir", "run_dir", "path_exists", "touch", "as_utc",
-           "DEFAULT_NOW", "RECOMMENDED_CONF", "local_path", "content_bytes", "is_file"]
+__all__ = ["build_session", "work_dir", "run_dir", "as_utc", "DEFAULT_NOW", "RECOMMENDED_CONF",
+           "content_bytes", "is_file"]

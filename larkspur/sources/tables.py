@@ -2,8 +2,9 @@
 
 Tables are read under their declared schema, so column pruning and filter
 pushdown reach the Parquet scan and a renamed or retyped column is caught
-before any row is read (``strict_scan``). Writes always go to a new location:
-Parquet tables are never updated in place.
+before any row is read (``strict_scan``). Jobs write their results to new
+locations (``larkspur.sources.commits``); stored tables are never updated in
+place.
 """
 
 from __future__ import annotations
@@ -54,9 +55,6 @@ def strict_scan(spark: SparkSession, path: str, declared: StructType) -> DataFra
     return spark.read.schema(declared).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table to a new location (never over its own input)."""
-    df.write.mode(mode).parquet(path)
 
 
 @dataclass

@@ -31,8 +31,10 @@ def assign_ids(df: DataFrame, order: Sequence[Column], base: int, column: str =
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint())
-    sizes = (laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
-             .orderBy("_part").collect())
+    # One row per partition; they are put in partition order on the driver.
+    sizes = sorted(laid_out.groupBy("_part")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect(),
+                   key=lambda row: row["_part"])
     offsets, running = [], base
     for row in sizes:
         offsets.append((row["_part"], running - row["first"]))

@@ -21,7 +21,7 @@ def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first whole row per key under ``order`` (PostgreSQL's DISTINCT ON).
+    """The first whole row per key under ``order`` (the DISTINCT ON idiom of SQL).
 
     Planned as a row_number window with a group limit of 1, which Spark runs on
     both sides of the shuffle, so each map task forwards at most one row per key.

@@ -62,3 +62,15 @@ def test_heavy_hitters_exact_enough(spark, folder):
     for cid, est in got.items():
         assert abs(est - counts[cid]) <= 0.1 * counts[cid]
     assert 1 in got
+
+
+def test_heavy_hitters_on_spread_out_rows(spark):
+    # Made-up log: 2,000 contacts with one interaction each, contact 7 with
+    # 60 more spread over every partition, contact 9 with 20 more, each with
+    # copies of every row; the share puts the bound between 9 and 7.
+    rows = [(i, i) for i in range(2000)]
+    rows += [(10_000 + j, 7) for j in range(60)] + [(20_000 + j, 9) for j in range(20)]
+    log = spark.createDataFrame(rows + rows, "id bigint, contact_id bigint").repartition(8)
+    got = {r.contact_id: r.interactions_estimate
+           for r in S.approx_heavy_hitter_contacts(log, share=0.02).collect()}
+    assert got == {7: 61.0}

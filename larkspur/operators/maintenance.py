@@ -112,6 +112,26 @@ def insert_rows(table: DataFrame, batch: DataFrame, name: str, now: dt.datetime,
     return table.unionByName(added.select(*[f.name for f in SCHEMAS[name].fields]))
 
 
+def update_where(table: DataFrame, cond: Column, assignments: dict[str, Column],
+                 now: dt.datetime, stamp: str | None = "updated_at") -> DataFrame:
+    """Set columns on the rows matching ``cond``; stamp them with ``now``.
+
+    ``cond`` and the new values are taken on the old row, as one UPDATE
+    statement does; every matched row is stamped even when no value changes,
+    and rows that do not match keep all values. No match is no change.
+    """
+    matched = F.coalesce(cond, F.lit(False))
+    columns = []
+    for name in table.columns:
+        if name in assignments:
+            columns.append(F.when(matched, assignments[name]).otherwise(F.col(name)).alias(name))
+        elif name == stamp:
+            columns.append(F.when(matched, F.lit(now)).otherwise(F.col(name)).alias(name))
+        else:
+            columns.append(F.col(name))
+    return table.select(*columns)
+
+
 # --- contacts ---------------------------------------------------------------------
 
 def contact_batch_verdicts(imports: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
+
+from larkspur.functions.money import rounded_mean
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -120,3 +123,17 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
     return (within.join(F.broadcast(carried), "_part", "left")
             .withColumn(alias, F.when(F.col("_first"), carry).otherwise(F.col("_prev_inner")))
             .drop("_part", "_prev_inner", "_first", "_carry"))
+
+
+def exact_means(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group: total, count and mean of a numeric column, the mean rounded to cents exactly.
+
+    Nulls are skipped. A text column is refused before any job runs, rather
+    than cast row by row and failing (or silently nulling) at run time.
+    """
+    kind = df.schema[column].dataType
+    if not isinstance(kind, (DecimalType, IntegralType)):
+        raise TypeError(f"cannot average {column} of type {kind.simpleString()}")
+    value = F.col(column).cast("decimal(20,2)") if isinstance(kind, IntegralType) else F.col(column)
+    return (df.groupBy(*keys).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+            .withColumn("mean", rounded_mean(F.col("total"), F.col("n"))))

@@ -62,3 +62,33 @@ def test_no_orders_gives_empty_reports_without_errors(spark):
     assert R.above_average_orders_ranked(empty).count() == 0
     assert R.order_vs_average(empty).count() == 0
     assert R.above_average_orders(empty).count() == 0
+
+
+def test_mean_of_a_text_column_is_refused_up_front(spark):
+    import pytest
+    from larkspur.operators.relational import exact_means
+    leads = spark.createDataFrame([(1, "Hot")], "contact_id bigint, lead_score string")
+    with pytest.raises(TypeError, match="lead_score"):
+        exact_means(leads, ["contact_id"], "lead_score")
+    orders = orders_of(spark, [(1, 1, None, "1.00", "Paid", None, None),
+                               (2, 1, None, "2.01", "Paid", None, None),
+                               (3, 1, None, None, "Paid", None, None)])
+    row = exact_means(orders, ["customer_id"], "amount").first()
+    assert (row.n, row.total, row.mean) == (2, Decimal("3.01"), Decimal("1.51"))
+
+
+def test_update_where_stamps_every_matched_row(spark):
+    from larkspur.operators import maintenance as M
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    leads = spark.createDataFrame([(1, 3, "New", t), (2, 3, "Won", t), (3, 4, "New", t)],
+                                  "id bigint, contact_id bigint, stage string, updated_at timestamp")
+    moved = M.update_where(leads, F.col("contact_id") == 3, {"stage": F.lit("Won")}, now)
+    out = {r.id: (r.stage, r.updated_at.replace(tzinfo=dt.timezone.utc)) for r in moved.collect()}
+    assert out == {1: ("Won", now), 2: ("Won", now), 3: ("New", t)}
+    unchanged = M.update_where(leads, F.col("contact_id") == 5, {"stage": F.lit("Lost")}, now)
+    assert sorted(rows_of_leads(unchanged)) == sorted(rows_of_leads(leads))
+
+
+def rows_of_leads(df):
+    return [tuple(r) for r in df.collect()]

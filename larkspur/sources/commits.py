@@ -56,8 +56,8 @@ def commit(spark: SparkSession, df: DataFrame, folder: str, key: str | None = No
     return committed(spark, folder, key)
 
 
-def committed_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The committed attempt folder of every key under ``folder``, in key order."""
+def committed_keys(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Every committed key under ``folder`` with its committed attempt folder."""
     pattern, fs = _fs(spark, f"{folder}/*/{COMMITS}/*")
     found = fs.globStatus(pattern) or []
     best: dict[str, tuple[str, str]] = {}
@@ -67,7 +67,20 @@ def committed_folders(spark: SparkSession, folder: str) -> list[str]:
         key, name = key_dir.getName(), attempt.getName()
         if key not in best or name < best[key][1]:
             best[key] = (key_dir.toString(), name)
-    return [f"{best[k][0]}/{best[k][1]}" for k in sorted(best)]
+    return {k: f"{where}/{name}" for k, (where, name) in best.items()}
+
+
+def committed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The committed attempt folder of every key under ``folder``, in key order."""
+    keys = committed_keys(spark, folder)
+    return [keys[k] for k in sorted(keys)]
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The union of committed folders under one schema (empty when there are none)."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_committed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

@@ -6,6 +6,12 @@ micro-batch number in a ``_batch`` column (``larkspur.sources.commits``). A
 micro-batch re-run after a failure finds its own commit and writes nothing
 twice; an attempt stopped half-way is never read. Reading the table takes
 the newest row per key (a group-limited window, reduced on the map side).
+
+So that reading does not grow with the age of a stream, a state log is
+compacted now and then: the newest row per key up to micro-batch b is
+committed as ``snapshot-b``, and readers take the latest snapshot plus the
+micro-batches after it. Nothing is deleted; older keys are simply no longer
+read.
 """
 
 from __future__ import annotations
@@ -18,9 +24,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from larkspur.operators.relational import latest_per_key
 from larkspur.session import is_file
-from larkspur.sources.commits import commit, read_committed
+from larkspur.sources.commits import commit, committed_keys, read_paths
 
 BATCH = "_batch"
+SNAPSHOT = "snapshot-"
+
+# Micro-batches between compactions of a state log.
+COMPACT_EVERY = 64
 
 # Files per micro-batch when the caller names no limit: a backlog is worked
 # off in bounded micro-batches rather than one that holds all of it.
@@ -33,19 +43,48 @@ def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
            f"{batch_id:012d}")
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
+
+
+def _batches(keys: dict[str, str], after: int, before: int | None) -> list[str]:
+    return [path for key, path in sorted(keys.items())
+            if not key.startswith(SNAPSHOT) and after < int(key)
+            and (before is None or int(key) < before)]
+
+
 def read_changes(spark: SparkSession, path: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
     """All logged rows (with their ``_batch``), optionally only those of earlier micro-batches."""
-    full = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
-    changes = read_committed(spark, path, full)
-    return changes if before is None else changes.where(F.col(BATCH) < before)
+    return read_paths(spark, _batches(committed_keys(spark, path), -1, before), _with_batch(schema))
+
+
+def _current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+             before: int | None) -> DataFrame:
+    committed = committed_keys(spark, path)
+    snapshots = sorted(int(k[len(SNAPSHOT):]) for k in committed if k.startswith(SNAPSHOT)
+                       and (before is None or int(k[len(SNAPSHOT):]) < before))
+    upto = snapshots[-1] if snapshots else -1
+    paths = [committed[f"{SNAPSHOT}{upto:012d}"]] if snapshots else []
+    changes = read_paths(spark, paths + _batches(committed, upto, before), _with_batch(schema))
+    return latest_per_key(changes, list(keys), [F.col(BATCH).desc()])
 
 
 def current_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
                  before: int | None = None) -> DataFrame:
-    """The newest logged row of every key."""
-    changes = read_changes(spark, path, schema, before)
-    return latest_per_key(changes, list(keys), [F.col(BATCH).desc()]).drop(BATCH)
+    """The newest logged row of every key (of micro-batches before ``before``, if given)."""
+    return _current(spark, path, schema, keys, before).drop(BATCH)
+
+
+def compaction_due(batch_id: int, every: int = COMPACT_EVERY) -> bool:
+    """Whether micro-batch ``batch_id`` ends a run of ``every`` micro-batches (0: never)."""
+    return bool(every) and batch_id % every == every - 1
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+            upto: int) -> None:
+    """Commit the newest row per key of the micro-batches up to ``upto`` as a snapshot."""
+    commit(spark, _current(spark, path, schema, keys, upto + 1), path, f"{SNAPSHOT}{upto:012d}")
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:

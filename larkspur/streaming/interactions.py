@@ -20,7 +20,8 @@ from larkspur.operators import maintenance as M
 from larkspur.schema import SCHEMAS
 from larkspur.session import run_dir
 from larkspur.sources.tables import read_table, table_path
-from larkspur.streaming.changelog import current_rows, read_changes, stream_table, write_changes
+from larkspur.streaming.changelog import (COMPACT_EVERY, compact, compaction_due, current_rows,
+                                          read_changes, stream_table, write_changes)
 
 COUNTS = StructType([StructField("contact_id", LongType()), StructField("interactions", LongType())])
 LATEST = StructType([StructField("contact_id", LongType()), StructField("id", LongType()),
@@ -30,6 +31,16 @@ HOURLY = StructType([StructField("hour_start", TimestampType()), StructField("ch
 QUARANTINE = StructType(list(SCHEMAS["interactions"].fields) + [StructField("reason", StringType())])
 
 
+def _state_log(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+               every: int):
+    """A micro-batch handler that logs changed rows and compacts the log now and then."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, path, batch_id)
+        if compaction_due(batch_id, every):
+            compact(spark, path, schema, keys, batch_id)
+    return handle
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
@@ -38,18 +49,20 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> N
 
 
 def stream_interaction_counts(spark: SparkSession, landed: str, target: str,
-                              files_per_trigger: int | None = None) -> DataFrame:
+                              files_per_trigger: int | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running distinct interaction count per contact_id; returns the current counts."""
     log = stream_table(spark, landed, SCHEMAS["interactions"], files_per_trigger)
     counts = (log.select("id", "contact_id").dropDuplicates(["id"])
               .groupBy("contact_id").agg(F.count(F.lit(1)).alias("interactions")))
-    _run(counts, lambda batch, batch_id: write_changes(batch, f"{target}/counts", batch_id),
+    _run(counts, _state_log(spark, f"{target}/counts", COUNTS, ["contact_id"], compact_every),
          f"{target}/checkpoint")
     return current_rows(spark, f"{target}/counts", COUNTS, ["contact_id"])
 
 
 def stream_last_interaction(spark: SparkSession, landed: str, target: str,
-                            files_per_trigger: int | None = None) -> DataFrame:
+                            files_per_trigger: int | None = None,
+                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Newest interaction per contact_id (null time newest, ties to the higher id).
 
     The state per contact is the maximum of (time is null, time, id), so a
@@ -61,20 +74,22 @@ def stream_last_interaction(spark: SparkSession, landed: str, target: str,
               .agg(F.max(newest).alias("_m"))
               .select("contact_id", F.col("_m.id").alias("id"), F.col("_m.channel").alias("channel"),
                       F.col("_m.received_at").alias("received_at")))
-    _run(latest, lambda batch, batch_id: write_changes(batch, f"{target}/latest", batch_id),
+    _run(latest, _state_log(spark, f"{target}/latest", LATEST, ["contact_id"], compact_every),
          f"{target}/checkpoint")
     return current_rows(spark, f"{target}/latest", LATEST, ["contact_id"])
 
 
 def stream_hourly_channel_counts(spark: SparkSession, landed: str, target: str,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None,
+                                 compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Distinct interactions per UTC hour and stored channel; late rows update old hours."""
     log = stream_table(spark, landed, SCHEMAS["interactions"], files_per_trigger)
     hourly = (log.where(F.col("received_at").isNotNull())
               .select("id", "channel", "received_at").dropDuplicates(["id"])
               .groupBy(utc_hour_start(F.col("received_at")).alias("hour_start"), "channel")
               .agg(F.count(F.lit(1)).alias("interactions")))
-    _run(hourly, lambda batch, batch_id: write_changes(batch, f"{target}/hourly", batch_id),
+    _run(hourly, _state_log(spark, f"{target}/hourly", HOURLY, ["hour_start", "channel"],
+                            compact_every),
          f"{target}/checkpoint")
     return current_rows(spark, f"{target}/hourly", HOURLY, ["hour_start", "channel"])
 

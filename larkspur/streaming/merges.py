@@ -21,8 +21,9 @@ from larkspur.operators.relational import latest_per_key
 from larkspur.schema import LEAD_STAGES, SCHEMAS
 from larkspur.session import run_dir
 from larkspur.sources.tables import read_table, table_path
-from larkspur.streaming.changelog import (BATCH, current_rows, overlay, read_changes,
-                                          stream_table, write_changes)
+from larkspur.streaming.changelog import (BATCH, COMPACT_EVERY, compact, compaction_due,
+                                          current_rows, overlay, read_changes, stream_table,
+                                          write_changes)
 
 LEADS = StructType([f for f in SCHEMAS["leads"].fields])
 CONTACTS = StructType([f for f in SCHEMAS["contacts"].fields])
@@ -41,7 +42,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
 
 # --- stage moves ----------------------------------------------------------------------
 
-def merge_last_moves(leads: DataFrame, last_moves: DataFrame, target: str, batch_id: int) -> None:
+def merge_last_moves(leads: DataFrame, last_moves: DataFrame, target: str, batch_id: int,
+                     compact_every: int = COMPACT_EVERY) -> None:
     """Log the new last move of each contact in this micro-batch, and its leads."""
     changed = last_moves.select("contact_id", F.col("_m.new_stage").alias("new_stage"),
                                 F.col("_m.moved_at").alias("moved_at"),
@@ -49,10 +51,15 @@ def merge_last_moves(leads: DataFrame, last_moves: DataFrame, target: str, batch
     write_changes(changed, f"{target}/last_moves", batch_id)
     touched = leads.join(changed.select("contact_id"), "contact_id", "left_semi")
     write_changes(M.apply_moves(touched, changed), f"{target}/lead_changes", batch_id)
+    if compaction_due(batch_id, compact_every):
+        spark = leads.sparkSession
+        compact(spark, f"{target}/last_moves", LAST_MOVES, ["contact_id"], batch_id)
+        compact(spark, f"{target}/lead_changes", LEADS, ["id"], batch_id)
 
 
 def stream_stage_moves(spark: SparkSession, leads: DataFrame, moves_path: str, target: str,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply the stage-move feed to ``leads`` as it arrives; returns the resulting leads.
 
     The last valid move per contact is a streaming maximum of (moved_at,
@@ -65,7 +72,8 @@ def stream_stage_moves(spark: SparkSession, leads: DataFrame, moves_path: str, t
     feed = stream_table(spark, moves_path, SCHEMAS["stage_moves"], files_per_trigger)
     last = (feed.where(F.col("new_stage").isin(list(LEAD_STAGES))).groupBy("contact_id")
             .agg(F.max(F.struct("moved_at", "move_id", "new_stage")).alias("_m")))
-    _run(last, lambda batch, batch_id: merge_last_moves(leads, batch, target, batch_id),
+    _run(last, lambda batch, batch_id: merge_last_moves(leads, batch, target, batch_id,
+                                                        compact_every),
          f"{target}/checkpoint", mode="update")
     rejected = M.stage_move_rejections(feed)
     _run(rejected,
@@ -91,7 +99,8 @@ def rejected_moves(spark: SparkSession, target: str) -> DataFrame:
 # --- contact imports ------------------------------------------------------------------
 
 def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFrame | None,
-                          target: str, batch_id: int, final: bool = False) -> None:
+                          target: str, batch_id: int, final: bool = False,
+                          compact_every: int = COMPACT_EVERY) -> None:
     """Stage one micro-batch of import rows and apply every import batch now complete.
 
     An import batch may be split over micro-batches, so it is judged only
@@ -122,10 +131,13 @@ def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFr
     write_changes(changed, f"{target}/contact_changes", seq)
     write_changes(verdicts.select("batch_id", "loaded_at", "rows", "reason"),
                   f"{target}/verdicts", seq)
+    if not final and compaction_due(batch_id, compact_every):
+        compact(spark, f"{target}/contact_changes", CONTACTS, ["id"], seq)
 
 
 def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_path: str,
-                           target: str, files_per_trigger: int | None = None) -> DataFrame:
+                           target: str, files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply the contact-import feed to ``contacts`` as it arrives; returns the result.
 
     After the available input is consumed, the batches still open (those
@@ -133,7 +145,8 @@ def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_pat
     """
     feed = stream_table(spark, imports_path, SCHEMAS["contact_imports"], files_per_trigger)
     _run(feed, lambda batch, batch_id: merge_contact_imports(spark, contacts, batch, target,
-                                                             batch_id),
+                                                             batch_id,
+                                                             compact_every=compact_every),
          f"{target}/checkpoint")
     last = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"]).agg(
         F.max(BATCH)).first()[0]

@@ -52,9 +52,14 @@ def test_interaction_streams_survive_a_restart(spark, tmp_path):
     crm, everything, pieces = interaction_pieces(spark, tmp_path)
     landing = tmp_path / "landing"
     jobs = {
-        "counts": lambda: SI.stream_interaction_counts(spark, str(landing), str(tmp_path / "c"), 1),
-        "latest": lambda: SI.stream_last_interaction(spark, str(landing), str(tmp_path / "l"), 1),
-        "hourly": lambda: SI.stream_hourly_channel_counts(spark, str(landing), str(tmp_path / "h"), 1),
+        # Logs are compacted after every second micro-batch, so reads mix
+        # snapshots and later micro-batches.
+        "counts": lambda: SI.stream_interaction_counts(spark, str(landing), str(tmp_path / "c"), 1,
+                                                       compact_every=2),
+        "latest": lambda: SI.stream_last_interaction(spark, str(landing), str(tmp_path / "l"), 1,
+                                                     compact_every=2),
+        "hourly": lambda: SI.stream_hourly_channel_counts(spark, str(landing), str(tmp_path / "h"),
+                                                          1, compact_every=2),
         "ingest": lambda: SI.stream_ingest_interactions(spark, str(landing), crm.contacts,
                                                         str(tmp_path / "i"), 1),
     }
@@ -87,9 +92,9 @@ def test_stage_move_stream_with_late_moves(spark, tmp_path):
     pieces = land_in_pieces(crm.stage_moves, tmp_path / "pieces", 4, ["move_id"])
     landing, target = tmp_path / "landing", str(tmp_path / "t")
     feed(pieces, landing, 2)
-    SM.stream_stage_moves(spark, crm.leads, str(landing), target, 1)
+    SM.stream_stage_moves(spark, crm.leads, str(landing), target, 1, compact_every=2)
     feed(pieces, landing, 4)
-    got = SM.stream_stage_moves(spark, crm.leads, str(landing), target, 1)
+    got = SM.stream_stage_moves(spark, crm.leads, str(landing), target, 1, compact_every=2)
     expected, rejected = M.apply_stage_moves(crm.leads, crm.stage_moves)
     assert same_rows(rows_of(got), rows_of(expected))
     assert same_rows(rows_of(SM.rejected_moves(spark, target)), rows_of(rejected))
@@ -102,9 +107,9 @@ def test_contact_import_stream_judges_split_batches_whole(spark, tmp_path):
                             ["loaded_at", "batch_id", "row_id"])
     landing, target = tmp_path / "landing", str(tmp_path / "t")
     feed(pieces, landing, 3)
-    SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1)
+    SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1, compact_every=2)
     feed(pieces, landing, 7)
-    got = SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1)
+    got = SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1, compact_every=2)
     expected, rejected, _ = M.upsert_contacts(crm.contacts, crm.contact_imports)
     assert same_rows(rows_of(got), rows_of(expected))
     assert sorted(r.batch_id for r in SM.rejected_batches(spark, target).collect()) == sorted(
@@ -128,3 +133,24 @@ def test_stream_matches_reference_sql(spark, name):
     cols, expected = sql_rows(duck(root), reference_sql(name))
     assert df.columns == cols
     assert same_rows(rows_of(df), expected)
+
+
+def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
+    from larkspur.streaming import changelog as CL
+    from pyspark.sql.types import LongType, StructField, StructType
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    path = str(tmp_path / "log")
+    for batch in range(7):
+        rows = spark.createDataFrame([(k, batch * 10 + k) for k in range(batch % 3, 5)], schema)
+        CL.write_changes(rows, path, batch)
+        if CL.compaction_due(batch, 3):
+            CL.compact(spark, path, schema, ["k"], batch)
+    full = CL.read_changes(spark, path, schema)
+    expected = {(r.k, r.v) for r in CL.latest_per_key(full, ["k"], [F.col(CL.BATCH).desc()]).collect()}
+    assert {(r.k, r.v) for r in CL.current_rows(spark, path, schema, ["k"]).collect()} == expected
+    for before in range(8):
+        upto = {(r.k, r.v) for r in CL.current_rows(spark, path, schema, ["k"], before).collect()}
+        part = CL.read_changes(spark, path, schema, before)
+        assert upto == {(r.k, r.v) for r in CL.latest_per_key(
+            part, ["k"], [F.col(CL.BATCH).desc()]).collect()}
+    assert full.count() == sum(5 - b % 3 for b in range(7))

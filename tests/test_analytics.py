@@ -1,7 +1,6 @@
 """Breakdown reports against their reference SQL, and the skew-safe previous-row helper."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from larkspur.operators.relational import previous_in_order
 from larkspur.plans import analytics as A

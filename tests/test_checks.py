@@ -32,6 +32,7 @@ def test_check_matches_reference_sql(spark, name, folder):
 
 
 def test_each_rule_finds_planted_faults(spark):
+    # Made-up tables with one deliberate fault per rule.
     contacts = spark.createDataFrame(
         [(1, "A", "a@x"), (2, None, "b@x"), (2, "C", "c@x")], "id bigint, name string, email string")
     interactions = spark.createDataFrame(
@@ -66,6 +67,7 @@ def test_each_rule_finds_planted_faults(spark):
 
 
 def test_write_guard_writes_nothing_on_a_violation(spark, tmp_path):
+    # Made-up clean tables; the broken copy gets an off-list stage.
     contacts = spark.createDataFrame([(1, "A", "a@x"), (2, "B", "b@x")],
                                      "id bigint, name string, email string")
     interactions = spark.createDataFrame([(10, 1, "Email"), (11, 2, None)],

@@ -43,6 +43,8 @@ def test_upsert_twice_changes_nothing(spark, tmp_path):
 
 
 def test_upsert_rules_on_small_batches(spark):
+    # Made-up contact and import batches: a match, a spaced email, a batch
+    # with one email twice (rejected) and a later batch for the spaced email.
     contacts = spark.createDataFrame(
         [(1, "Ann", "ann@x", "Old Co", "01", None, None)],
         "id bigint, name string, email string, company string, phone string, "

@@ -59,14 +59,30 @@ def read_changes(spark: SparkSession, path: str, schema: StructType,
     return read_paths(spark, _batches(committed_keys(spark, path), -1, before), _with_batch(schema))
 
 
-def _current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
-             before: int | None) -> DataFrame:
+def since_snapshot(spark: SparkSession, path: str, schema: StructType,
+                   snapshots_before: int | None, batches_before: int | None) -> DataFrame:
+    """The latest snapshot before ``snapshots_before`` and the micro-batches after it.
+
+    Micro-batches are taken up to, not including, ``batches_before``; None
+    lifts either limit. Rows keep their ``_batch``.
+    """
     committed = committed_keys(spark, path)
     snapshots = sorted(int(k[len(SNAPSHOT):]) for k in committed if k.startswith(SNAPSHOT)
-                       and (before is None or int(k[len(SNAPSHOT):]) < before))
+                       and (snapshots_before is None or int(k[len(SNAPSHOT):]) < snapshots_before))
     upto = snapshots[-1] if snapshots else -1
     paths = [committed[f"{SNAPSHOT}{upto:012d}"]] if snapshots else []
-    changes = read_paths(spark, paths + _batches(committed, upto, before), _with_batch(schema))
+    return read_paths(spark, paths + _batches(committed, upto, batches_before), _with_batch(schema))
+
+
+def snapshot(spark: SparkSession, rows: DataFrame, path: str, upto: int) -> None:
+    """Commit ``rows`` as the snapshot of the log up to micro-batch ``upto``, once."""
+    commit(spark, rows.withColumn(BATCH, F.lit(upto).cast("bigint")), path,
+           f"{SNAPSHOT}{upto:012d}")
+
+
+def _current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+             before: int | None) -> DataFrame:
+    changes = since_snapshot(spark, path, schema, before, before)
     return latest_per_key(changes, list(keys), [F.col(BATCH).desc()])
 
 
@@ -84,7 +100,7 @@ def compaction_due(batch_id: int, every: int = COMPACT_EVERY) -> bool:
 def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
             upto: int) -> None:
     """Commit the newest row per key of the micro-batches up to ``upto`` as a snapshot."""
-    commit(spark, _current(spark, path, schema, keys, upto + 1), path, f"{SNAPSHOT}{upto:012d}")
+    snapshot(spark, _current(spark, path, schema, keys, upto + 1).drop(BATCH), path, upto)
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:

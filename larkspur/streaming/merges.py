@@ -20,10 +20,11 @@ from larkspur.operators import maintenance as M
 from larkspur.operators.relational import latest_per_key
 from larkspur.schema import LEAD_STAGES, SCHEMAS
 from larkspur.session import run_dir
+from larkspur.sources.commits import committed_keys
 from larkspur.sources.tables import read_table, table_path
 from larkspur.streaming.changelog import (BATCH, COMPACT_EVERY, compact, compaction_due,
-                                          current_rows, overlay, read_changes, stream_table,
-                                          write_changes)
+                                          current_rows, overlay, read_changes, since_snapshot,
+                                          snapshot, stream_table, write_changes)
 
 LEADS = StructType([f for f in SCHEMAS["leads"].fields])
 CONTACTS = StructType([f for f in SCHEMAS["contacts"].fields])
@@ -112,15 +113,25 @@ def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFr
     between b and the micro-batch that may follow when the feed resumes.
     """
     seq = 2 * batch_id + (1 if final else 0)
+    staged_path = f"{target}/staged"
     if rows is not None:
-        write_changes(rows, f"{target}/staged", seq)
-    staged = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"], before=seq + 1)
-    done = read_changes(spark, f"{target}/verdicts", VERDICTS, before=seq).select("batch_id")
-    pending = staged.drop(BATCH).join(done, "batch_id", "left_anti")
-    if not final:
-        newest = staged.agg(F.max("loaded_at")).first()[0]
-        pending = pending.where(F.col("loaded_at") < F.lit(newest)) if newest else pending.limit(0)
-    pending = pending.checkpoint()
+        write_changes(rows, staged_path, seq)
+    # Rows not judged yet: the snapshot an earlier micro-batch left, plus the
+    # rows staged since, so the read does not grow with the feed's history.
+    staged = since_snapshot(spark, staged_path, SCHEMAS["contact_imports"], seq, seq + 1).drop(BATCH)
+    judged = read_changes(spark, f"{target}/verdicts", VERDICTS, before=seq)
+    pending = staged.join(judged.select("batch_id"), "batch_id", "left_anti")
+    if final:
+        closable, remaining = pending, pending.limit(0)
+    else:
+        newest = (staged.select("loaded_at").unionByName(judged.select("loaded_at"))
+                  .agg(F.max("loaded_at")).first()[0])
+        if newest is None:
+            closable, remaining = pending.limit(0), pending
+        else:
+            closable = pending.where(F.col("loaded_at") < F.lit(newest))
+            remaining = pending.where(F.col("loaded_at") >= F.lit(newest))
+    pending = closable.checkpoint()
     current = overlay(contacts, current_rows(spark, f"{target}/contact_changes", CONTACTS, ["id"],
                                              before=seq), "id")
     merged, _, _ = M.upsert_contacts(current, pending)
@@ -131,6 +142,7 @@ def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFr
     write_changes(changed, f"{target}/contact_changes", seq)
     write_changes(verdicts.select("batch_id", "loaded_at", "rows", "reason"),
                   f"{target}/verdicts", seq)
+    snapshot(spark, remaining, staged_path, seq)
     if not final and compaction_due(batch_id, compact_every):
         compact(spark, f"{target}/contact_changes", CONTACTS, ["id"], seq)
 
@@ -148,9 +160,8 @@ def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_pat
                                                              batch_id,
                                                              compact_every=compact_every),
          f"{target}/checkpoint")
-    last = read_changes(spark, f"{target}/staged", SCHEMAS["contact_imports"]).agg(
-        F.max(BATCH)).first()[0]
-    merge_contact_imports(spark, contacts, None, target, (last or 0) // 2, final=True)
+    staged = [int(k) for k in committed_keys(spark, f"{target}/staged") if k.isdigit()]
+    merge_contact_imports(spark, contacts, None, target, max(staged, default=0) // 2, final=True)
     return current_contacts(spark, contacts, target)
 
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.session import checkpoint
+
 MAX_ROUNDS = 200
 
 
@@ -73,11 +75,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     current = (edges.where(F.col("a") != F.col("b"))
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-               .distinct().checkpoint())
+               .distinct())
+    current = checkpoint(current)
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint()
+        current = checkpoint(_small_star(_large_star(current)))
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     members = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.session import checkpoint
+
 
 def next_id_base(table: DataFrame, column: str = "id") -> int:
     """The largest existing id (0 for an empty table); new ids go above it."""
@@ -27,10 +29,9 @@ def assign_ids(df: DataFrame, order: Sequence[Column], base: int, column: str =
     """Number the rows base+1, base+2, ... following ``order`` (which must be total)."""
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint())
+    laid_out = checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()))
     # One row per partition; they are put in partition order on the driver.
     sizes = sorted(laid_out.groupBy("_part")
                    .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect(),

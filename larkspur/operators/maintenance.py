@@ -25,6 +25,7 @@ from larkspur.operators.relational import distinct_by_id, latest_per_key
 from larkspur.schema import (ALLOWED_VALUES, CHANNELS, DEFAULT_CUSTOMER_STATUS, DEFAULTS, LEAD_SCORES,
                              LEAD_STAGES, MONEY, NOW, REQUIRED, SCHEMAS, TODAY,
                              ORDER_STATUSES)
+from larkspur.session import checkpoint
 
 CONTACT_COLUMNS = ("id", "name", "email", "company", "phone", "created_at", "updated_at")
 LEAD_COLUMNS = ("id", "contact_id", "lead_score", "stage", "source", "created_at", "updated_at")
@@ -157,7 +158,7 @@ def upsert_contacts(contacts: DataFrame, imports: DataFrame) -> tuple[DataFrame,
     Returns (resulting contacts, rejected batches with reason, added contacts).
     """
     # One small row per batch, kept so the verdicts are computed once.
-    verdicts = contact_batch_verdicts(imports).checkpoint()
+    verdicts = checkpoint(contact_batch_verdicts(imports))
     rejected = verdicts.where(F.col("reason").isNotNull())
     accepted = imports.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                             "batch_id", "left_semi")
@@ -204,7 +205,7 @@ def insert_leads_by_email(leads: DataFrame, imports: DataFrame,
     Returns (added leads with their import row_id and batch_id, rejected batches).
     """
     rows, verdicts = lead_batch_verdicts(imports, contacts)
-    verdicts = verdicts.checkpoint()
+    verdicts = checkpoint(verdicts)
     good = rows.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                      "batch_id", "left_semi")
     added = assign_ids(good, _batch_order(), next_id_base(leads)).select(
@@ -244,7 +245,7 @@ def insert_orders_by_email(orders: DataFrame, imports: DataFrame, contacts: Data
     Returns (added orders with import row_id and batch_id, rejected batches).
     """
     rows, verdicts = order_batch_verdicts(imports, contacts, customers)
-    verdicts = verdicts.checkpoint()
+    verdicts = checkpoint(verdicts)
     good = rows.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
                      "batch_id", "left_semi")
     added = assign_ids(good, _batch_order(), next_id_base(orders)).select(

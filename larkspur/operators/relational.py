@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from larkspur.functions.money import rounded_mean
+from larkspur.session import checkpoint
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -111,9 +112,8 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [key, *order]
-    laid = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ordered])
-            .withColumn("_part", F.spark_partition_id())
-            .checkpoint())
+    laid = checkpoint(df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ordered])
+                      .withColumn("_part", F.spark_partition_id()))
     inner = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     within = (laid.withColumn("_prev_inner", F.lag(value).over(inner))
               .withColumn("_first", F.row_number().over(inner) == 1))

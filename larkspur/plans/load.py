@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from larkspur.operators import maintenance as M
 from larkspur.operators.layout import cluster_by_key, partitions_for
-from larkspur.session import DEFAULT_NOW, as_utc, content_bytes, run_dir
+from larkspur.session import DEFAULT_NOW, as_utc, checkpoint, content_bytes, run_dir
 from larkspur.sources.commits import commit, committed, read_committed, write_table_once
 from larkspur.sources.tables import Crm, strict_scan, table_path
 from larkspur.schema import SCHEMAS
@@ -209,7 +209,7 @@ def ingest_interactions(spark: SparkSession, landed: DataFrame, contacts: DataFr
     rows = M.classify_interactions(landed, contacts)
     for done, schema in ((clean_path, SCHEMAS["interactions"]), (quarantine_path, held_schema)):
         rows = rows.join(read_committed(spark, done, schema).select("id"), "id", "left_anti")
-    rows = rows.checkpoint()
+    rows = checkpoint(rows)
     commit(spark, rows.where(F.col("reason").isNotNull()).select(*columns, "reason"),
            quarantine_path)
     commit(spark, rows.where(F.col("reason").isNull()).select(*columns), clean_path)

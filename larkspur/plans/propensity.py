@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.text import strip_edges
 from larkspur.operators.relational import distinct_by_id
+from larkspur.session import checkpoint
 from larkspur.sources.tables import Crm
 
 CLOSED = ("Won", "Lost")
@@ -112,6 +113,6 @@ def score_open_leads(model: PipelineModel, features: DataFrame) -> DataFrame:
 def run_lead_win_propensity(spark: SparkSession, root: str) -> DataFrame:
     crm = Crm.load(spark, root)
     features = lead_features(crm.leads, crm.interactions, crm.customers, crm.customer_orders)
-    features = features.checkpoint()
+    features = checkpoint(features)
     fitted = fit_propensity(features)
     return score_open_leads(fitted.model, features)

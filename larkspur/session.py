@@ -11,7 +11,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = dt.timezone.utc
 
@@ -62,6 +62,12 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared work folder (set from the session first)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
@@ -94,5 +100,5 @@ def as_utc(value: str | dt.datetime) -> dt.datetime:
 
 DEFAULT_NOW = as_utc("2026-07-01 00:00:00")
 
-__all__ = ["build_session", "work_dir", "run_dir", "as_utc", "DEFAULT_NOW", "RECOMMENDED_CONF",
+__all__ = ["build_session", "work_dir", "run_dir", "checkpoint", "as_utc", "DEFAULT_NOW", "RECOMMENDED_CONF",
            "content_bytes", "is_file"]

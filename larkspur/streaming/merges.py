@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from larkspur.operators import maintenance as M
 from larkspur.operators.relational import latest_per_key
 from larkspur.schema import LEAD_STAGES, SCHEMAS
-from larkspur.session import run_dir
+from larkspur.session import checkpoint, run_dir
 from larkspur.sources.commits import committed_keys
 from larkspur.sources.tables import read_table, table_path
 from larkspur.streaming.changelog import (BATCH, COMPACT_EVERY, compact, compaction_due,
@@ -46,9 +46,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
 def merge_last_moves(leads: DataFrame, last_moves: DataFrame, target: str, batch_id: int,
                      compact_every: int = COMPACT_EVERY) -> None:
     """Log the new last move of each contact in this micro-batch, and its leads."""
-    changed = last_moves.select("contact_id", F.col("_m.new_stage").alias("new_stage"),
-                                F.col("_m.moved_at").alias("moved_at"),
-                                F.col("_m.move_id").alias("move_id")).checkpoint()
+    changed = checkpoint(last_moves.select("contact_id", F.col("_m.new_stage").alias("new_stage"),
+                                           F.col("_m.moved_at").alias("moved_at"),
+                                           F.col("_m.move_id").alias("move_id")))
     write_changes(changed, f"{target}/last_moves", batch_id)
     touched = leads.join(changed.select("contact_id"), "contact_id", "left_semi")
     write_changes(M.apply_moves(touched, changed), f"{target}/lead_changes", batch_id)
@@ -131,7 +131,7 @@ def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFr
         else:
             closable = pending.where(F.col("loaded_at") < F.lit(newest))
             remaining = pending.where(F.col("loaded_at") >= F.lit(newest))
-    pending = closable.checkpoint()
+    pending = checkpoint(closable)
     current = overlay(contacts, current_rows(spark, f"{target}/contact_changes", CONTACTS, ["id"],
                                              before=seq), "id")
     merged, _, _ = M.upsert_contacts(current, pending)

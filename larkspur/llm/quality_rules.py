@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import packed_texts, unpacked
 from larkspur.llm.words import SpanHashes, Words, flat_bytes, mix, slices, words
 
 BUCKET_BITS = 16
@@ -41,7 +42,7 @@ def gram_buckets(data: np.ndarray, bits: int = BUCKET_BITS) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for part in slices(batches):
+    for part in slices(unpacked(batches)):
         data, offsets = flat_bytes(part.column("text"))
         trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
         buckets = gram_buckets(data)
@@ -58,7 +59,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     beforehand, reach the driver. Without trusted documents every ratio is 0.
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
-    marked = docs.join(trusted, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    marked = packed_texts(docs).join(trusted, "doc_id", "left").select("packed", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     rows = (marked.mapInArrow(_count_grams, "bucket long, corpus long, target long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
     counts = np.ones((2, 1 << BUCKET_BITS))

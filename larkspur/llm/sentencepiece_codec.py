@@ -120,22 +120,25 @@ class PieceTransducer:
                 j += 1
 
     def shortest_path(self, word: str) -> list[str]:
-        """Pieces of least total cost from the start to the end of a word that pieces cover."""
-        best: list[tuple[float, str, int] | None] = [(0.0, "", 0)] + [None] * len(word)
+        """Pieces of least total cost from the start to the end of a word that pieces cover.
+
+        The arcs let exactly one path reach each place in the word, so the first
+        one found is the cheapest and places are settled from left to right.
+        """
+        ids, arcs, joins, longest = self.ids, self.arcs, self.joins, self.longest
+        last: list[str | None] = [""] + [None] * len(word)
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                before, piece = best[start], word[start:end]
-                if before is None or piece not in self.ids or (start and not self.joins(before[1], piece)):
-                    continue
-                cost = before[0] + self.cost[piece]
-                if best[end] is None or cost < best[end][0]:
-                    best[end] = (cost, piece, start)
-        if best[-1] is None:
-            return self.merges(word)
+            for start in range(end - longest if end > longest else 0, end):
+                piece = word[start:end]
+                if piece in ids:
+                    before = last[start]
+                    if not start or (before is not None and (arcs.get((before, piece)) or joins(before, piece))):
+                        last[end] = piece
+                        break
         path, at = [], len(word)
         while at:
-            path.append(best[at][1])
-            at = best[at][2]
+            path.append(last[at])
+            at -= len(last[at])
         return path[::-1]
 
     def word_ids(self, word: str) -> tuple[int, ...]:
@@ -150,6 +153,9 @@ class PieceTransducer:
 
     def _covered(self, word: str) -> Iterator[tuple[str, bool]]:
         """Split a word where single characters are no pieces; those go through byte fallback."""
+        if self.ids.keys() >= set(word):
+            yield word, True
+            return
         start = 0
         for i, char in enumerate(word):
             if char not in self.ids:
@@ -163,8 +169,10 @@ class PieceTransducer:
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        if any(self.normal_form(c) != c for c in set(text)):
-            text = "".join(map(self.normal_form, text))
+        for char in set(text):
+            form = self.normal_form(char)
+            if form != char:  # normal forms stay as they are, so the order does not matter
+                text = text.replace(char, form)
         if self.prefix:
             text = SPACE + text
         out: list[int] = []

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.words import SpanHashes, byte_hashes, flat_bytes, slices, sliding_min, words
 
-# Minimisers with more occurrences than this are spread window by window.
-BUCKET_LIMIT = 2_000
+# One task easily holds this many packed strings (some 25 MB). Minimisers with more
+# occurrences are spread window by window.
+BUCKET_LIMIT = 50_000
 CHUNK_BYTES = 2_000_000
 
 
@@ -249,7 +250,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    return texts.join(digests.join(originals, "digest").select("doc_id", "original"), "doc_id", "left")
+    return texts.join(digests.join(originals, "digest").select("doc_id", "original"), "doc_id")
 
 
 def merged(ends: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -188,6 +188,20 @@ def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents that contain no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Pipeline stage: the documents that contain no benchmark item, filtered where they lie."""
+    clean = docs
+    for items in item_blocks(spark.read.parquet(f"{folder}/benchmark.parquet")):
+        if len(items.seeds):
+            clean = clean.mapInArrow(_without_leaks(rare_seeds(docs, items)), docs.schema)
+    return clean
+
+
+def _without_leaks(items: Items):
+    search = _search(items, MIN_SCORE)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            leaks = [x for found in search([part]) for x in found.column("doc_id").to_pylist()]
+            yield part.filter(pc.invert(pc.is_in(part.column("doc_id"), pa.array(leaks, part.column("doc_id").type))))
+
+    return keep

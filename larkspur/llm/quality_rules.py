@@ -146,6 +146,12 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the documents that the rules keep."""
-    kept = judge_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Pipeline stage: the documents that the rules keep, filtered where they lie."""
+    measure = _measure(log_ratios(docs, spark.read.parquet(f"{folder}/labels.parquet")), MIN_SCORE)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for verdict in measure([part]):
+                yield part.filter(verdict.column("kept"))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -29,7 +29,8 @@ from larkspur.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
+KEPT_ARCS = 300_000
 NEVER = float("inf")
 
 _compiled: dict[str, PieceTransducer] = {}
@@ -102,6 +103,8 @@ class PieceTransducer:
         known = self.arcs.get((left, right))
         if known is not None:
             return known
+        if len(self.arcs) >= KEPT_ARCS:
+            self.arcs.clear()
         before, after = self.history(left), self.history(right)
         i = j = 0
         while True:

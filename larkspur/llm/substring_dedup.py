@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import unpacked
 from larkspur.llm.windows import WindowKind, first_copies, merged, repeated_ranges, symbols
 
 PASSAGES = WindowKind(width=50, gram=6, of_words=True, across=True)
@@ -33,7 +34,7 @@ def window_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.nd
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             rows = []
             for doc_id, text, original, spans in zip(*(batch.column(c).to_pylist() for c in
                                                        ("doc_id", "text", "original", "spans"))):
@@ -48,12 +49,12 @@ def _cut(width: int):
                 kept = b" ".join(kept + found[at:])
                 rows.append((doc_id, len(found), sum(z - a for a, z in merged(gone)),
                              hashlib.sha256(kept).hexdigest(), kept.decode()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(),
-                                                             pa.string()))],
-                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]) if rows else None
+                [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return lambda batches: (b for b in cut(batches) if b is not None)
+    return cut
 
 
 def remove_repeated_passages(docs: DataFrame, kind: WindowKind = PASSAGES) -> DataFrame:
@@ -66,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, kind: WindowKind = PASSAGES) -> Da
     empty result.
     """
     texts = first_copies(docs)
-    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "text")
+    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "packed")
     found = (repeated_ranges(originals, kind, window_labels).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return texts.join(found, "doc_id", "left").mapInArrow(

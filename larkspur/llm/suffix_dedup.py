@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import unpacked
 from larkspur.llm.windows import WindowKind, first_copies, merged, repeated_ranges
 from larkspur.llm.words import flat_bytes
 
@@ -61,7 +62,7 @@ def refined_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.n
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             rows = []
             for doc_id, text, original, spans in zip(*(batch.column(c).to_pylist() for c in
                                                        ("doc_id", "text", "original", "spans"))):
@@ -76,11 +77,10 @@ def _cut(width: int):
                 kept = b"".join(kept + [data[at:]])
                 rows.append((doc_id, len(data), sum(z - a for a, z in gone), len(gone),
                              hashlib.sha256(kept).hexdigest(), kept))
-            if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
     return cut
 
@@ -96,7 +96,7 @@ def remove_repeated_strings(docs: DataFrame, kind: WindowKind = STRINGS) -> Data
     an empty result.
     """
     texts = first_copies(docs)
-    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "text")
+    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "packed")
     found = (repeated_ranges(originals, kind, refined_labels).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return texts.join(found, "doc_id", "left").mapInArrow(

@@ -2,8 +2,8 @@
 
 A word is a maximal run of bytes other than space and 0x09-0x0D; in UTF-8
 these bytes never occur inside a longer character, so words can be cut on
-bytes. Every function here works on one slice of a record batch, a few
-megabytes of text at a time, whatever the batch size of the session.
+bytes. Every function here works on one slice of a record batch, half a
+megabyte of text at a time, whatever the batch size of the session.
 
 Spans are hashed with a polynomial over mixed 64-bit values modulo 2**64.
 From one running sum the hash of any span follows in constant time.
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2 ** 64)

@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import packed_texts, unpacked
 from larkspur.llm.words import SpanHashes, byte_hashes, flat_bytes, slices, sliding_min, words
 
 # One task easily holds this many packed strings (some 25 MB). Minimisers with more
@@ -87,7 +86,7 @@ def _count_minimisers(kind: WindowKind) -> Callable:
     """Per text and minimiser, at how many places it is one: (key, doc_id, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(unpacked(batches)):
+        for part in slices(batches):
             grams, low, rows = _minimisers(symbols(part.column("text"), kind), kind)
             if not len(low):
                 continue
@@ -131,7 +130,7 @@ def _pack(kind: WindowKind) -> Callable:
     """One packed string per run: (key, doc_id, start, piece)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(unpacked(batches)):
+        for part in slices(batches):
             s, found, keys = _runs(part, kind, "keys")
             if len(found):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
@@ -148,7 +147,7 @@ def _spread(kind: WindowKind) -> Callable:
     """One row per window of a very frequent minimiser: (window, doc_id, start)."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(unpacked(batches)):
+        for part in slices(batches):
             s, found, _ = _runs(part, kind, "hot_keys")
             if len(found):
                 total = found[:, 2]
@@ -220,7 +219,7 @@ def _judge(kind: WindowKind, classes: Callable) -> Callable:
 def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable) -> DataFrame:
     """Ranges (doc_id, start, end) of symbols covered by windows that an earlier place has too.
 
-    ``texts`` has doc_id and packed, the compressed text. ``classes(pieces, kind)`` labels the windows
+    ``texts`` has doc_id and text. ``classes(pieces, kind)`` labels the windows
     of packed strings so that equal windows, and only they, share a label.
     """
     counted = texts.mapInArrow(_count_minimisers(kind), "key long, doc_id long, n int")
@@ -232,11 +231,11 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable) -> Da
             .agg(F.collect_list(F.when(~F.col("hot"), F.col("key"))).alias("keys"),
                  F.collect_list(F.when(F.col("hot"), F.col("key"))).alias("hot_keys")))
     marked = texts.join(keys, "doc_id", "left")
-    packed = (marked.where(F.size("keys") > 0).select("doc_id", "packed", "keys")
+    packed = (marked.where(F.size("keys") > 0).select("doc_id", "text", "keys")
               .mapInArrow(_pack(kind), "key long, doc_id long, start long, piece binary"))
     in_buckets = (packed.repartition("key").sortWithinPartitions("key")
                   .mapInArrow(_judge(kind, classes), "doc_id long, start long, end long"))
-    single = (marked.where(F.size("hot_keys") > 0).select("doc_id", "packed", "hot_keys")
+    single = (marked.where(F.size("hot_keys") > 0).select("doc_id", "text", "hot_keys")
               .mapInArrow(_spread(kind), "window long, doc_id long, start long"))
     leaders = single.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("leader"))
     later = (F.col("doc_id") > F.col("leader.doc_id") if kind.across
@@ -247,11 +246,12 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable) -> Da
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
-    """Every text (null: empty) with the smallest doc_id that has exactly the same one: (doc_id, packed, original)."""
+    """Every text (null: empty) with the smallest doc_id that has exactly the same one: (doc_id, text, original)."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    return packed_texts(texts).join(digests.join(originals, "digest").select("doc_id", "original"), "doc_id")
+    # Every later join of the texts has this shape, so that Spark moves them once and reuses the exchange.
+    return texts.join(digests.join(originals, "digest").select("doc_id", "original"), "doc_id")
 
 
 def merged(ends: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -4,10 +4,10 @@ Both jobs process each micro-batch with ``foreachBatch`` and log the rows
 they change (``larkspur.streaming.changelog``); the target table (leads or
 contacts) is the stored table overlaid with the newest logged row per id.
 Stage moves keep the last move per contact in Spark's state store. Contact
-imports must judge each import batch whole, so they keep the staged rows and
-verdicts in logs: a micro-batch reads the logs of earlier micro-batches only,
-so running it again after a failure computes the same rows and skips what it
-had already committed.
+imports must judge each import batch whole, so they keep all staged rows and
+the verdicts in logs: a micro-batch reads no log of a later one, so running it
+again after a failure computes the same rows and skips what it had already
+committed.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from larkspur.operators import maintenance as M
+from larkspur.operators.ids import assign_ids, next_id_base
 from larkspur.operators.relational import latest_per_key
 from larkspur.schema import LEAD_STAGES, SCHEMAS
 from larkspur.session import checkpoint, run_dir
-from larkspur.sources.commits import committed_keys
 from larkspur.sources.tables import read_table, table_path
 from larkspur.streaming.changelog import (BATCH, COMPACT_EVERY, compact, compaction_due,
-                                          current_rows, overlay, read_changes, since_snapshot,
-                                          snapshot, stream_table, write_changes)
+                                          current_rows, overlay, read_changes, stream_table,
+                                          write_changes)
 
 LEADS = StructType([f for f in SCHEMAS["leads"].fields])
 CONTACTS = StructType([f for f in SCHEMAS["contacts"].fields])
@@ -99,81 +99,74 @@ def rejected_moves(spark: SparkSession, target: str) -> DataFrame:
 
 # --- contact imports ------------------------------------------------------------------
 
-def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFrame | None,
-                          target: str, batch_id: int, final: bool = False,
+def merge_contact_imports(spark: SparkSession, contacts: DataFrame, rows: DataFrame,
+                          target: str, batch_id: int,
                           compact_every: int = COMPACT_EVERY) -> None:
-    """Stage one micro-batch of import rows and apply every import batch now complete.
-
-    An import batch may be split over micro-batches, so it is judged only
-    when complete: once rows with a later loaded_at have arrived, or, with
-    ``final``, at the end of the feed. Complete batches apply in order of
-    (loaded_at, batch_id) to the contacts as left by earlier micro-batches,
-    under the rules of ``upsert_contacts``. Logs are keyed 2 * batch_id, and
-    the end-of-feed step after micro-batch b is keyed 2 * b + 1, so it sorts
-    between b and the micro-batch that may follow when the feed resumes.
+    """Stage one micro-batch of import rows and bring the contacts they touch up to date.
+
+    Every import batch with new rows is judged again on all its rows so far, so
+    it may arrive in pieces and at any time. The contacts named in those batches
+    are then worked out anew from the stored contacts and every accepted row, in
+    order of (loaded_at, batch_id); contacts added before keep their ids. A
+    contact that only a now rejected batch had added is logged with a null name,
+    which removes it.
     """
-    seq = 2 * batch_id + (1 if final else 0)
-    staged_path = f"{target}/staged"
-    if rows is not None:
-        write_changes(rows, staged_path, seq)
-    # Rows not judged yet: the snapshot an earlier micro-batch left, plus the
-    # rows staged since, so the read does not grow with the feed's history.
-    staged = since_snapshot(spark, staged_path, SCHEMAS["contact_imports"], seq, seq + 1).drop(BATCH)
-    judged = read_changes(spark, f"{target}/verdicts", VERDICTS, before=seq)
-    pending = staged.join(judged.select("batch_id"), "batch_id", "left_anti")
-    if final:
-        closable, remaining = pending, pending.limit(0)
-    else:
-        newest = (staged.select("loaded_at").unionByName(judged.select("loaded_at"))
-                  .agg(F.max("loaded_at")).first()[0])
-        if newest is None:
-            closable, remaining = pending.limit(0), pending
-        else:
-            closable = pending.where(F.col("loaded_at") < F.lit(newest))
-            remaining = pending.where(F.col("loaded_at") >= F.lit(newest))
-    pending = checkpoint(closable)
-    current = overlay(contacts, current_rows(spark, f"{target}/contact_changes", CONTACTS, ["id"],
-                                             before=seq), "id")
-    merged, _, _ = M.upsert_contacts(current, pending)
-    verdicts = M.contact_batch_verdicts(pending)
-    accepted = pending.join(verdicts.where(F.col("reason").isNull()).select("batch_id"),
-                            "batch_id", "left_semi")
-    changed = merged.join(accepted.select("email").distinct(), "email", "left_semi")
-    write_changes(changed, f"{target}/contact_changes", seq)
-    write_changes(verdicts.select("batch_id", "loaded_at", "rows", "reason"),
-                  f"{target}/verdicts", seq)
-    snapshot(spark, remaining, staged_path, seq)
-    if not final and compaction_due(batch_id, compact_every):
-        compact(spark, f"{target}/contact_changes", CONTACTS, ["id"], seq)
+    staged_path, changes_path = f"{target}/staged", f"{target}/contact_changes"
+    write_changes(rows, staged_path, batch_id)
+    logged = read_changes(spark, staged_path, SCHEMAS["contact_imports"], before=batch_id + 1)
+    touched = checkpoint(logged.where(F.col(BATCH) == batch_id).select("batch_id").distinct())
+    staged = logged.drop(BATCH)
+    again = checkpoint(staged.join(touched, "batch_id", "left_semi"))
+    write_changes(M.contact_batch_verdicts(again).select("batch_id", "loaded_at", "rows", "reason"),
+                  f"{target}/verdicts", batch_id)
+    rejected = _latest_verdicts(spark, target, batch_id + 1).where(F.col("reason").isNotNull())
+    emails = again.where(F.col("email").isNotNull()).select("email").distinct()
+    accepted = (staged.join(emails, "email", "left_semi")
+                .join(rejected.select("batch_id"), "batch_id", "left_anti"))
+    stored = contacts.join(emails, "email", "left_semi")
+    merged = checkpoint(M.upsert_contacts(stored, accepted)[0])
+    given = current_rows(spark, changes_path, CONTACTS, ["id"], before=batch_id)
+    earlier = given.join(contacts.select("email"), "email", "left_anti")
+    new = merged.join(stored.select("email"), "email", "left_anti")
+    known = new.drop("id").join(earlier.select("email", "id"), "email")
+    fresh = new.withColumnRenamed("id", "_order").join(earlier.select("email"), "email", "left_anti")
+    base = max(next_id_base(contacts), next_id_base(given))
+    gone = (earlier.join(emails, "email", "left_semi").join(new.select("email"), "email", "left_anti")
+            .withColumn("name", F.lit(None).cast("string")))
+    columns = [f.name for f in CONTACTS.fields]
+    changed = merged.join(stored.select("email"), "email", "left_semi").select(columns)
+    for more in (known, assign_ids(fresh, [F.col("_order")], base), gone):
+        changed = changed.unionByName(more.select(columns))
+    write_changes(changed, changes_path, batch_id)
+    if compaction_due(batch_id, compact_every):
+        compact(spark, changes_path, CONTACTS, ["id"], batch_id)
+
+
+def _latest_verdicts(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    verdicts = read_changes(spark, f"{target}/verdicts", VERDICTS, before=before)
+    return latest_per_key(verdicts, ["batch_id"], [F.col(BATCH).desc()]).drop(BATCH)
 
 
 def stream_upsert_contacts(spark: SparkSession, contacts: DataFrame, imports_path: str,
                            target: str, files_per_trigger: int | None = None,
                            compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Apply the contact-import feed to ``contacts`` as it arrives; returns the result.
-
-    After the available input is consumed, the batches still open (those
-    with the newest loaded_at) are applied as the end of the feed.
-    """
+    """Apply the contact-import feed to ``contacts`` as it arrives; returns the result."""
     feed = stream_table(spark, imports_path, SCHEMAS["contact_imports"], files_per_trigger)
     _run(feed, lambda batch, batch_id: merge_contact_imports(spark, contacts, batch, target,
                                                              batch_id,
                                                              compact_every=compact_every),
          f"{target}/checkpoint")
-    staged = [int(k) for k in committed_keys(spark, f"{target}/staged") if k.isdigit()]
-    merge_contact_imports(spark, contacts, None, target, max(staged, default=0) // 2, final=True)
     return current_contacts(spark, contacts, target)
 
 
 def current_contacts(spark: SparkSession, contacts: DataFrame, target: str) -> DataFrame:
+    """The stored contacts under the logged changes, without contacts logged as removed."""
     changes = current_rows(spark, f"{target}/contact_changes", CONTACTS, ["id"])
-    return overlay(contacts, changes, "id")
+    return overlay(contacts, changes.where(F.col("name").isNotNull()), "id")
 
 
 def rejected_batches(spark: SparkSession, target: str) -> DataFrame:
-    verdicts = read_changes(spark, f"{target}/verdicts", VERDICTS)
-    latest = latest_per_key(verdicts, ["batch_id"], [F.col(BATCH).desc()]).drop(BATCH)
-    return latest.where(F.col("reason").isNotNull())
+    return _latest_verdicts(spark, target).where(F.col("reason").isNotNull())
 
 
 # --- entry points taking (spark, root) -----------------------------------------------------

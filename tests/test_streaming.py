@@ -100,22 +100,42 @@ def test_stage_move_stream_with_late_moves(spark, tmp_path):
     assert same_rows(rows_of(SM.rejected_moves(spark, target)), rows_of(rejected))
 
 
-def test_contact_import_stream_judges_split_batches_whole(spark, tmp_path):
-    crm = Crm.load(spark, data_root("odd"))
-    # Seven pieces over six import batches: at least one batch spans two pieces.
-    pieces = land_in_pieces(crm.contact_imports, tmp_path / "pieces", 7,
-                            ["loaded_at", "batch_id", "row_id"])
+def without_ids(df):
+    return rows_of(df.drop("id"))
+
+
+def test_contact_import_stream_takes_split_and_late_batches(spark, tmp_path):
+    """Accepted batches in pieces, mixed up and over two runs end as the batch job leaves them."""
+    crm = Crm.load(spark, data_root("sf0.01"))
+    expected, rejected, added = M.upsert_contacts(crm.contacts, crm.contact_imports)
+    assert added.count() > 0
+    # Pieces by row number cut every batch and bring older batches after newer ones.
     landing, target = tmp_path / "landing", str(tmp_path / "t")
-    feed(pieces, landing, 3)
-    SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1, compact_every=2)
-    feed(pieces, landing, 7)
-    got = SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1, compact_every=2)
-    expected, rejected, _ = M.upsert_contacts(crm.contacts, crm.contact_imports)
-    assert same_rows(rows_of(got), rows_of(expected))
+    for run in (0, 1):
+        for piece in (run, run + 2):
+            (crm.contact_imports.where(F.col("row_id") % 4 == piece).coalesce(1)
+             .write.mode("append").parquet(str(landing)))
+        got = SM.stream_upsert_contacts(spark, crm.contacts, str(landing), target, 1, compact_every=2)
+    assert same_rows(without_ids(got), without_ids(expected))
+    assert got.select("id").distinct().count() == got.count()
     assert sorted(r.batch_id for r in SM.rejected_batches(spark, target).collect()) == sorted(
         r.batch_id for r in rejected.collect())
 
 
+def test_contact_import_stream_withdraws_a_batch_found_faulty_later(spark, tmp_path):
+    # Made-up import rows: batch 1 looks fine until its second piece repeats an email.
+    contacts = spark.createDataFrame([], SM.CONTACTS)
+    landing, target = tmp_path / "landing", str(tmp_path / "t")
+    sizes = []
+    for row_id, batch_id, name in ((1, 1, "Uma"), (2, 2, "Kai"), (3, 1, "Uma again")):
+        email = "uma@x" if batch_id == 1 else "kai@x"
+        spark.sql(f"""SELECT {row_id}L row_id, {batch_id}L batch_id, '{name}' name, '{email}' email,
+                      'Co' company, '1' phone, TIMESTAMP'2024-01-0{batch_id} 00:00:00' loaded_at"""
+                  ).write.mode("append").parquet(str(landing))
+        sizes.append(SM.stream_upsert_contacts(spark, contacts, str(landing), target).count())
+    assert sizes == [1, 2, 1]
+
+
 STREAMS = {
     "stream_interaction_counts": SI.run_stream_interaction_counts,
     "stream_last_interaction": SI.run_stream_last_interaction,

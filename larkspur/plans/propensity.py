@@ -2,12 +2,11 @@
 
 Closed leads (stage Won or Lost) train a logistic regression with Spark ML;
 open leads (New, Contacted or Qualified) are scored with the chance of
-ending as Won. Features are built with DataFrame aggregates per contact, so
-the large tables are reduced before the join:
+ending as Won. Features are facts known when the lead was created:
 
 * the lead's score and its source, trimmed and lower-cased, as categories;
-* the contact's distinct interactions and channels, and its other leads;
-* whether the contact is a customer, its orders and paid total.
+* the contact's distinct interactions and channels, and its earlier leads;
+* whether the contact was a customer already, its orders and their total.
 
 Categories are hashed (``FeatureHasher``), so no vocabulary of free-text
 sources is gathered on the driver. The held-out split is by a hash of the
@@ -34,14 +33,14 @@ from larkspur.sources.tables import Crm
 CLOSED = ("Won", "Lost")
 OPEN = ("New", "Contacted", "Qualified")
 CATEGORIES = ["lead_score", "source_key"]
-NUMBERS = ["log_interactions", "channels", "other_leads", "is_customer", "log_orders", "log_paid"]
-HASH_FEATURES = 1 << 12
+NUMBERS = ["log_interactions", "channels", "earlier_leads", "was_customer", "log_orders", "log_ordered"]
+HASH_FEATURES = 1 << 18
 HOLDOUT_BUCKETS = 5   # one bucket of five is held out
 
 
 @dataclass
 class Propensity:
-    """A fitted model with its area under the ROC curve on held-out closed leads."""
+    """A model fitted on all closed leads, and the area under the ROC curve of a trial fit on held-out ones."""
 
     model: PipelineModel
     holdout_auc: float
@@ -49,38 +48,44 @@ class Propensity:
     holdout_rows: int
 
 
+def _before(leads: DataFrame, events: DataFrame, at: str, *measures: Column) -> DataFrame:
+    """Aggregates, per lead, over its contact's events dated before the lead was created."""
+    dated = events.withColumnRenamed("id", "event_id").withColumnRenamed(at, "_at")
+    return (leads.select("id", "contact_id", F.col("created_at").alias("_created"))
+            .join(dated, "contact_id").where(F.col("_at") < F.col("_created"))
+            .groupBy("id").agg(*measures))
+
+
 def lead_features(leads: DataFrame, interactions: DataFrame, customers: DataFrame,
                   orders: DataFrame) -> DataFrame:
-    """One row per lead with its id, contact_id, stage, label (Won = 1) and features."""
-    touch = (distinct_by_id(interactions).groupBy("contact_id")
-             .agg(F.count(F.lit(1)).alias("n_interactions"),
-                  F.countDistinct("channel").alias("channels")))
-    per_customer = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.when(F.col("status") == "Paid", F.col("amount"))).alias("paid"))
-    buyer = (customers.select(F.col("id").alias("customer_id"), "contact_id")
-             .join(per_customer, "customer_id", "left")
-             .groupBy("contact_id")
-             .agg(F.sum(F.coalesce("orders", F.lit(0))).alias("orders"),
-                  F.sum(F.coalesce("paid", F.lit(0))).alias("paid"))
-             .withColumn("is_customer", F.lit(1.0)))
-    lead_counts = leads.groupBy("contact_id").agg(F.count(F.lit(1)).alias("_leads"))
-    source = F.coalesce(F.lower(strip_edges(F.col("source"))), F.lit("(none)"))
-    return (leads.select("id", "contact_id", "stage", "lead_score", source.alias("source_key"))
-            .join(touch, "contact_id", "left")
-            .join(buyer, "contact_id", "left")
-            .join(lead_counts, "contact_id", "left")
-            .select("id", "contact_id", "stage",
-                    F.coalesce("lead_score", F.lit("(none)")).alias("lead_score"), "source_key",
-                    F.log1p(F.coalesce("n_interactions", F.lit(0)).cast("double"))
-                    .alias("log_interactions"),
-                    F.coalesce("channels", F.lit(0)).cast("double").alias("channels"),
-                    (F.col("_leads") - 1).cast("double").alias("other_leads"),
-                    F.coalesce("is_customer", F.lit(0.0)).alias("is_customer"),
-                    F.log1p(F.coalesce("orders", F.lit(0)).cast("double")).alias("log_orders"),
-                    F.log1p(F.greatest(F.coalesce("paid", F.lit(0)).cast("double"), F.lit(0.0)))
-                    .alias("log_paid"),
-                    (F.col("stage") == "Won").cast("double").alias("label")))
+    """One row per lead with its id, contact_id, stage, label (Won = 1) and features.
+
+    Only what was known when the lead was created counts: winning a lead makes its
+    contact a customer, so anything later would give away the outcome.
+    """
+    touch = _before(leads, distinct_by_id(interactions).select("id", "contact_id", "channel", "received_at"),
+                    "received_at", F.count(F.lit(1)).alias("interactions"),
+                    F.countDistinct("channel").alias("channels"))
+    others = _before(leads, leads.select("id", "contact_id", "created_at"), "created_at",
+                     F.count(F.lit(1)).alias("earlier_leads"))
+    buyer = _before(leads, customers.select("id", "contact_id", "created_at"), "created_at",
+                    F.lit(1.0).alias("was_customer"))
+    owned = orders.select("id", "customer_id", "created_at", "amount").join(
+        customers.select(F.col("id").alias("customer_id"), "contact_id"), "customer_id")
+    bought = _before(leads, owned, "created_at", F.count(F.lit(1)).alias("orders"),
+                     F.sum("amount").alias("ordered"))
+    features = leads
+    for facts in (touch, others, buyer, bought):
+        features = features.join(facts, "id", "left")
+    number = lambda name: F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return features.select(
+        "id", "contact_id", "stage", F.coalesce("lead_score", F.lit("(none)")).alias("lead_score"),
+        F.coalesce(F.lower(strip_edges(F.col("source"))), F.lit("(none)")).alias("source_key"),
+        F.log1p(number("interactions")).alias("log_interactions"), number("channels").alias("channels"),
+        number("earlier_leads").alias("earlier_leads"), number("was_customer").alias("was_customer"),
+        F.log1p(number("orders")).alias("log_orders"),
+        F.log1p(F.greatest(number("ordered"), F.lit(0.0))).alias("log_ordered"),
+        (F.col("stage") == "Won").cast("double").alias("label"))
 
 
 def _holdout() -> Column:
@@ -88,7 +93,7 @@ def _holdout() -> Column:
 
 
 def fit_propensity(features: DataFrame) -> Propensity:
-    """Train on closed leads outside the held-out bucket; report the held-out AUC."""
+    """Fit on all closed leads; report the AUC of a trial fit on a held-out bucket."""
     closed = features.where(F.col("stage").isin(list(CLOSED)))
     train, test = closed.where(~_holdout()), closed.where(_holdout())
     pipeline = Pipeline(stages=[
@@ -96,10 +101,10 @@ def fit_propensity(features: DataFrame) -> Propensity:
                       outputCol="features", numFeatures=HASH_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
+    trial = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(test))
-    return Propensity(model, float(auc), train.count(), test.count())
+        trial.transform(test))
+    return Propensity(pipeline.fit(closed), float(auc), train.count(), test.count())
 
 
 def score_open_leads(model: PipelineModel, features: DataFrame) -> DataFrame:

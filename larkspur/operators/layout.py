@@ -15,11 +15,13 @@ import math
 from pyspark.sql import DataFrame
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A small table is split into this many key ranges too, so that a lookup can skip most of it.
+MIN_FILES = 16
 
 
 def partitions_for(size_bytes: int, target: int = TARGET_FILE_BYTES) -> int:
-    """Number of output files for a table of ``size_bytes`` (at least one)."""
-    return max(1, math.ceil(size_bytes / target))
+    """Number of output files for a table of ``size_bytes``."""
+    return max(MIN_FILES, math.ceil(size_bytes / target))
 
 
 def cluster_by_key(df: DataFrame, key: str, tiebreak: str, partitions: int) -> DataFrame:

@@ -9,6 +9,7 @@ place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from larkspur.schema import SCHEMAS
 
+# Footers read at the same time.
+FOOTER_JOBS = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -46,17 +50,19 @@ def schema_problems(stored: StructType, declared: StructType) -> list[str]:
 def strict_scan(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Check a stored table's schema against the declared one, then read it.
 
-    Only the Parquet footers are read for the check; it fails on a missing
-    column or a column of another type, before any row is read.
+    The footer of every file is checked, each by a Spark task of its own, since
+    a column can be absent from some files only. It fails on a missing column or
+    one of another type, before any row is read.
     """
-    problems = schema_problems(spark.read.parquet(path).schema, declared)
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTER_JOBS) as jobs:
+        for file, schema in zip(files, jobs.map(lambda f: spark.read.parquet(f).schema, files)):
+            problems = schema_problems(schema, declared)
+            if problems:
+                raise SchemaMismatch(f"{file}: " + "; ".join(problems))
     return spark.read.schema(declared).parquet(path)
 
 
-
-
 @dataclass
 class Crm:
     """The CRM tables of one data set, each a lazily read DataFrame."""

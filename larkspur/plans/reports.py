@@ -59,9 +59,10 @@ def interactions_per_contact(contacts: DataFrame, interactions: DataFrame) -> Da
 
 
 def silent_contacts(contacts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Names none of whose contacts has an interaction."""
-    return (interactions_per_contact(contacts, interactions)
-            .where(F.col("interaction_count") == 0))
+    """Names none of whose contacts has an interaction; only contact ids leave the log."""
+    seen = distinct_keys(interactions, "contact_id", "id").withColumn("seen", F.lit(1))
+    return (contacts.select("id", "name").join(seen, "id", "left").groupBy("name")
+            .agg(F.count("seen").alias("interaction_count")).where(F.col("interaction_count") == 0))
 
 
 def engaged_contacts(contacts: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -108,8 +109,10 @@ def lead_overview(leads: DataFrame, contacts: DataFrame, interactions: DataFrame
 def neglected_leads(leads: DataFrame, contacts: DataFrame, interactions: DataFrame,
                     scores: Sequence[str] = ("Hot", "Warm")) -> DataFrame:
     """Lead groups of the chosen scores with no interactions (any stage)."""
-    chosen = leads.where(F.col("lead_score").isin(list(scores)))
-    return (_lead_groups(chosen, contacts, interactions)
+    seen = distinct_keys(interactions, "contact_id", "contact_id").withColumn("seen", F.lit(1))
+    return (leads.where(F.col("lead_score").isin(list(scores)))
+            .join(_contact_names(contacts), "contact_id").join(seen, "contact_id", "left")
+            .groupBy("name", "lead_score", "stage").agg(F.count("seen").alias("interaction_count"))
             .where(F.col("interaction_count") == 0))
 
 
@@ -224,11 +227,10 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customer_order_counts_joined(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders per customer as a left join and a group, zeros included."""
-    left = customers.select("id", "contact_id")
-    right = orders.select(F.col("customer_id").alias("id"), F.col("id").alias("order_id"))
-    return (left.join(right, "id", "left").groupBy("id", "contact_id")
-            .agg(F.count("order_id").alias("order_count")))
+    """Orders per customer as a group and a left join, zeros included."""
+    counts = orders.groupBy(F.col("customer_id").alias("id")).agg(F.count("id").alias("n"))
+    return (customers.select("id", "contact_id").join(counts, "id", "left")
+            .select("id", "contact_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count")))
 
 
 def _customer_means(orders: DataFrame) -> DataFrame:

@@ -50,15 +50,16 @@ def approx_distinct_contacts_per_channel_day(interactions: DataFrame) -> DataFra
     join on the small-group keys, then a distinct count), so any group with
     up to 100 distinct contacts gets its exact count.
     """
-    keyed = interactions.select(utc_date(F.col("received_at")).alias("day"), "channel",
-                                "contact_id")
-    sketched = (keyed.groupBy("day", "channel")
+    # One struct per group: within it, unlike in a join on columns, null equals null.
+    group = F.struct(utc_date(F.col("received_at")).alias("day"), "channel")
+    keyed = interactions.select(group.alias("group"), "contact_id")
+    sketched = (keyed.groupBy("group")
                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", HLL_LG_K)).alias("_est")))
-    small = sketched.where(F.col("_est") <= EXACT_BELOW).select("day", "channel")
-    exact = (keyed.join(small, ["day", "channel"], "left_semi")
-             .groupBy("day", "channel").agg(F.countDistinct("contact_id").alias("_exact")))
-    return (sketched.join(exact, ["day", "channel"], "left")
-            .select("day", "channel",
+    small = sketched.where(F.col("_est") <= EXACT_BELOW).select("group")
+    exact = (keyed.join(small, "group", "left_semi")
+             .groupBy("group").agg(F.countDistinct("contact_id").alias("_exact")))
+    return (sketched.join(exact, "group", "left")
+            .select("group.day", "group.channel",
                     F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
                     .alias("contacts_estimate")))
 

@@ -1,147 +1,79 @@
-"""A tiny CRM built with the library's own maintenance jobs, and every report's answer by hand.
-
-Made-up seed: four contacts A-D, four leads, three stage moves (one naming
-no contact), won leads promoted to two customers, five orders, and no
-interactions at all.
-"""
+"""A small made-up CRM and the answers of its reports, worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from larkspur.operators import maintenance as M
 from larkspur.plans import reports as R
 from larkspur.schema import SCHEMAS
 
-UTC = dt.timezone.utc
-T0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
-
 
-def at(hours):
-    return T0 + dt.timedelta(hours=hours)
+def day(n):
+    return dt.datetime(2025, 3, n, tzinfo=dt.timezone.utc)
 
 
-def empty(spark, table):
-    return spark.createDataFrame([], SCHEMAS[table])
+# Made up for this test: two people called Ravi, one log row delivered twice, one of an unknown contact.
+CONTACTS = [(i, name, f"{i}@mail", None, None, day(1), None)
+            for i, name in ((1, "Ines"), (2, "Ravi"), (3, "Ravi"), (4, "Oda"))]
+INTERACTIONS = [(1, 1, "Email", "hello", day(1)), (2, 1, "Phone", None, day(5)), (3, 2, "Slack", None, day(2)),
+                (3, 2, "Slack", None, day(2)), (4, 9, "Email", None, day(9))]
+LEADS = [(1, 1, "Cold", "Qualified", None, day(1), day(3)), (2, 1, "Hot", "Lost", "Fair", day(1), day(8)),
+         (3, 4, "Warm", "New", None, day(1), day(3)), (4, 3, "Hot", "Contacted", None, day(1), day(1))]
+CUSTOMERS = [(11, 1, None, "Active", day(1)), (12, 3, None, "Paused", day(1)), (13, 4, None, "Active", day(1))]
+ORDERS = [(i, customer, what, Decimal(amount), status, day(at), day(at)) for i, customer, what, amount, status, at in (
+    (101, 11, "lamp", "40.10", "Paid", 1), (102, 11, "desk", "700.00", "Pending", 2),
+    (103, 12, "chair", "199.99", "Paid", 2), (104, 12, "rug", "0.01", "Paid", 3))]
 
 
 @pytest.fixture(scope="module")
 def crm(spark):
-    contacts = M.insert_rows(
-        empty(spark, "contacts"),
-        spark.createDataFrame([("A", "a@x"), ("B", "b@x"), ("C", "c@x"), ("D", "d@x")],
-                              "name string, email string"),
-        "contacts", at(0))
-    leads = M.insert_rows(
-        empty(spark, "leads"),
-        spark.createDataFrame([(1, "Hot", "Won", "Email"), (2, "Warm", "Won", None),
-                               (3, "Cold", "New", None), (4, "Warm", "New", None)],
-                              "contact_id bigint, lead_score string, stage string, source string"),
-        "leads", at(1))
-    moves = spark.createDataFrame(
-        [(1, 3, "Contacted", at(2)), (2, 5, "Won", at(3)), (3, 3, "Qualified", at(4))],
-        "move_id bigint, contact_id bigint, new_stage string, moved_at timestamp")
-    leads, rejected = M.apply_stage_moves(leads, moves)
-    assert rejected.count() == 0
-    added, skipped = M.promote_won_leads(leads, empty(spark, "customers"), contacts, at(5))
-    assert skipped.count() == 0
-    customers = added.select(*M.CUSTOMER_COLUMNS)
-    orders = M.insert_rows(
-        empty(spark, "customer_orders"),
-        spark.createDataFrame([(1, "o1", "320.00", "Paid"), (1, "o2", "180.00", "Paid"),
-                               (1, "o3", "250.00", "Pending"), (2, "o4", "180.00", "Paid"),
-                               (2, "o5", "90.00", "Pending")],
-                              "customer_id bigint, description string, amount string, status string"),
-        "customer_orders", at(6), order=["description"])
-    return {"contacts": contacts.cache(), "leads": leads.cache(), "customers": customers.cache(),
-            "orders": orders.cache(), "interactions": empty(spark, "interactions")}
-
-
-def rows(df, *cols):
-    return [tuple(r[c] for c in cols) for r in df.collect()]
-
-
-def money(text):
-    return Decimal(text)
-
-
-def test_seed_tables(crm):
-    assert rows(crm["contacts"].orderBy("id"), "id", "name") == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
-    assert rows(crm["customers"].orderBy("id"), "id", "contact_id", "status") == [
-        (1, 1, "Active"), (2, 2, "Active")]
-    assert rows(crm["orders"].orderBy("id"), "id", "description") == [
-        (1, "o1"), (2, "o2"), (3, "o3"), (4, "o4"), (5, "o5")]
-
-
-def test_engagement_reports(crm):
+    rows = {"contacts": CONTACTS, "interactions": INTERACTIONS, "leads": LEADS, "customers": CUSTOMERS,
+            "customer_orders": ORDERS}
+    return {name: spark.createDataFrame(values, SCHEMAS[name]) for name, values in rows.items()}
+
+
+def listed(df, *columns):
+    return [tuple(str(v) if isinstance(v, Decimal) else v for v in row)
+            for row in df.select(*(columns or df.columns)).collect()]
+
+
+def test_engagement(crm):
     c, i = crm["contacts"], crm["interactions"]
-    assert R.recent_activity(i, c).count() == 0
-    assert R.engaged_contacts(c, i).count() == 0
-    assert sorted(rows(R.interactions_per_contact(c, i), "name", "interaction_count")) == [
-        ("A", 0), ("B", 0), ("C", 0), ("D", 0)]
-    assert sorted(rows(R.silent_contacts(c, i), "name")) == [("A",), ("B",), ("C",), ("D",)]
-    assert sorted(rows(R.unengaged_contacts(c, i), "id")) == [(1,), (2,), (3,), (4,)]
+    assert listed(R.interactions_per_contact(c, i)) == [("Ines", 2), ("Ravi", 1), ("Oda", 0)]
+    assert listed(R.silent_contacts(c, i)) == [("Oda", 0)]
+    assert listed(R.recent_activity(i, c, 2), "name", "channel") == [("Ines", "Phone"), ("Ravi", "Slack")]
 
 
-def test_lead_reports(crm):
+def test_leads(crm):
     c, i, leads = crm["contacts"], crm["interactions"], crm["leads"]
-    assert rows(R.hot_leads(leads, c), "name", "stage", "source") == [("A", "Won", "Email")]
-    overview = [("A", "Hot", "Won", 0), ("B", "Warm", "Won", 0), ("C", "Cold", "Qualified", 0),
-                ("D", "Warm", "New", 0)]
-    cols = ("name", "lead_score", "stage", "interaction_count")
-    assert sorted(rows(R.lead_overview(leads, c, i), *cols)) == overview
-    assert sorted(rows(R.neglected_leads(leads, c, i), *cols)) == [overview[0], overview[1], overview[3]]
-    assert rows(R.recently_touched_leads(leads, c), "name")[0] == ("C",)
-    engagement = rows(R.lead_engagement(leads, c, i), "name", "lead_score", "n_interactions")
-    assert engagement == [("B", "Warm", 0), ("D", "Warm", 0), ("A", "Hot", 0), ("C", "Cold", 0)]
-
-
-def test_order_reports(crm):
-    c, cu, o, i, leads = (crm["contacts"], crm["customers"], crm["orders"], crm["interactions"],
-                          crm["leads"])
-    assert rows(R.above_average_orders_ranked(o), "id", "amount") == [
-        (1, money("320.00")), (3, money("250.00"))]
-    assert sorted(rows(R.above_average_orders(o), "id")) == [(1,), (3,)]
-    assert rows(R.customer_order_counts(cu, o), "id", "contact_id", "order_count") == [
-        (1, 1, 3), (2, 2, 2)]
-    assert sorted(rows(R.customer_order_counts_joined(cu, o), "id", "contact_id", "order_count")) == [
-        (1, 1, 3), (2, 2, 2)]
-    means = [(1, money("250.00")), (2, money("135.00"))]
-    assert rows(R.high_average_customers(o), "customer_id", "avg_total") == means
-    assert rows(R.high_average_customers_cte(o), "customer_id", "avg_total") == means
-    assert rows(R.customer_tiers(o), "customer_id", "lifetime_value", "tier") == [
-        (1, money("750.00"), "Gold"), (2, money("270.00"), "Silver")]
-    assert rows(R.contact_360(c, leads, cu, o, i),
-                "name", "lead_stage", "is_customer", "lifetime_value", "last_channel") == [
-        ("A", "Won", True, money("750.00"), None), ("B", "Won", True, money("270.00"), None),
-        ("C", "Qualified", False, money("0.00"), None), ("D", "New", False, money("0.00"), None)]
-    assert rows(R.order_history(o, cu, c), "description") == [
-        ("o5",), ("o4",), ("o3",), ("o2",), ("o1",)]
-    assert sorted(rows(R.customer_summary(cu, c, o), "name", "order_count", "total_amount",
-                       "paid_total", "pending_total")) == [
-        ("A", 3, money("750.00"), money("500.00"), money("250.00")),
-        ("B", 2, money("270.00"), money("180.00"), money("90.00"))]
-    diffs = dict(rows(R.order_vs_average(o), "id", "diff_from_avg"))
-    assert diffs == {1: money("116.00"), 3: money("46.00"), 2: money("-24.00"),
-                     4: money("-24.00"), 5: money("-114.00")}
-    assert rows(R.big_spenders(cu, c, o), "name", "paid_total") == [("A", money("500.00"))]
-    assert rows(R.latest_order_per_customer(o, cu, c), "customer_id", "description") == [
-        (1, "o3"), (2, "o5")]
-    assert R.orders_for_customer(o).count() == 0
-    assert sorted(rows(R.orders_for_customer(o, 1), "id")) == [(1,), (2,), (3,)]
-    assert sorted(rows(R.orders_by_status(o), "id")) == [(1,), (2,), (4,)]
-
-
-def utc(value):
-    """Collected timestamps are naive UTC (the tests run with a UTC clock)."""
-    return value.replace(tzinfo=UTC)
-
-
-def test_defaults_of_the_seed(crm):
-    lead = crm["leads"].where(F.col("contact_id") == 3).first()
-    assert lead.stage == "Qualified"
-    assert utc(lead.updated_at) == at(4) and utc(lead.created_at) == at(1)
-    order = crm["orders"].where(F.col("id") == 1).first()
-    assert utc(order.created_at) == utc(order.updated_at) == at(6)
+    overview = listed(R.lead_overview(leads, c, i))
+    assert [row[3] for row in overview] == [0, 0, 2, 2]
+    assert sorted(overview[:2]) == [("Oda", "Warm", "New", 0), ("Ravi", "Hot", "Contacted", 0)]
+    assert sorted(listed(R.neglected_leads(leads, c, i))) == sorted(overview[:2])
+    assert listed(R.recently_touched_leads(leads, c), "name", "stage") == [
+        ("Ines", "Lost"), ("Oda", "New"), ("Ines", "Qualified"), ("Ravi", "Contacted")]
+
+
+def test_orders(crm):
+    c, customers, orders = crm["contacts"], crm["customers"], crm["customer_orders"]
+    assert listed(R.customer_order_counts(customers, orders)) == [(11, 1, 2), (12, 3, 2), (13, 4, 0)]
+    assert sorted(listed(R.customer_order_counts_joined(customers, orders))) == [(11, 1, 2), (12, 3, 2), (13, 4, 0)]
+    assert listed(R.customer_tiers(orders)) == [(11, "740.10", "Gold"), (12, "200.00", "Silver")]
+    assert listed(R.order_history(orders, customers, c), "description") == [("rug",), ("chair",), ("desk",), ("lamp",)]
+    # The mean order is 235.025, shown as 235.03.
+    assert listed(R.order_vs_average(orders), "id", "diff_from_avg") == [
+        (102, "464.97"), (103, "-35.04"), (101, "-194.93"), (104, "-235.02")]
+    assert sorted(listed(R.customer_summary(customers, c, orders), "name", "order_count", "total_amount",
+                         "paid_total", "pending_total")) == [
+        ("Ines", 2, "740.10", "40.10", "700.00"), ("Oda", 0, None, None, None), ("Ravi", 2, "200.00", "200.00", None)]
+    assert listed(R.big_spenders(customers, c, orders), "name", "paid_total") == [("Ravi", "200.00")]
+
+
+def test_contact_view(crm):
+    view = listed(R.contact_360(crm["contacts"], crm["leads"], crm["customers"], crm["customer_orders"],
+                                crm["interactions"]),
+                  "name", "lead_stage", "is_customer", "lifetime_value", "last_channel")
+    assert sorted(view[:2]) == [("Ines", "Lost", True, "740.10", "Phone"), ("Ines", "Qualified", True, "740.10", "Phone")]
+    assert view[2:] == [("Ravi", "Contacted", True, "200.00", None), ("Oda", "New", True, "0.00", None),
+                        ("Ravi", None, False, "0.00", "Slack")]

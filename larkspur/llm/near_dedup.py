@@ -6,9 +6,10 @@ their own number (optimal densification). Documents whose signatures agree on a
 whole band share a bucket. Each bucket compares its members with a few centres,
 those that share most buckets with others, instead of with each other, which
 covers every pair of a small bucket; each candidate is then confirmed on the full
-shingle sets. Members that no centre confirmed stay behind and get twice as many
-centres in the next round, until each bucket is used up, so a bucket that holds
-several groups still yields them all.
+shingle sets. Members that no centre confirmed go on to finer buckets, whose documents
+agree on one more band, until no bucket has two members left. So a bucket that
+holds several groups yields them all, and the pairs compared grow with the number
+of documents, not with the square of a group.
 
 Documents with equal shingle sets are one node from the start.
 """
@@ -31,7 +32,8 @@ BINS = 128
 BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
 MIN_PERCENT = 85
-CENTRES = 3
+CENTRES = 2
+FINER_BUCKETS = 2
 
 _DONORS = (mix(np.arange(BINS * 4096)) >> np.uint64(57)).astype(np.int64).reshape(4096, BINS)
 
@@ -104,12 +106,20 @@ def _confirm(min_percent: int):
     return confirm
 
 
-def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _finer(rest: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of each bucket by a further band: each of the next few after ``band`` gives a bucket of its own."""
+    steps = F.array(*[F.lit(i + 1) for i in range(FINER_BUCKETS)])
+    place = (F.col("band") + F.col("step")) % BANDS
+    return (rest.join(nodes, "node").withColumn("step", F.explode(steps))
+            .select(F.xxhash64("bucket", F.get("bands", place)).alias("bucket"), place.alias("band"), "node", "weight"))
+
+
+def _links(members: DataFrame, nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Confirmed links between the nodes of every bucket, found through its centres."""
-    found, centres = None, CENTRES
+    found = None
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-        centre = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
+        centre = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
                   .select("bucket", F.col("node").alias("centre")))
         pairs = members.select("bucket", "node").join(centre, "bucket").select(
             "bucket", "node", "centre", F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
@@ -121,10 +131,9 @@ def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         found = links if found is None else found.unionByName(links)
         settled = (pairs.where("a = b").select("bucket", "node")
                    .unionByName(pairs.join(links, ["a", "b"]).select("bucket", "node")).distinct())
-        rest = members.join(settled, ["bucket", "node"], "left_anti")
+        rest = _finer(members.join(settled, ["bucket", "node"], "left_anti"), nodes)
         crowded = rest.groupBy("bucket").count().where("count > 1").select("bucket")
         members = stored(rest.join(crowded, "bucket"), "near_members")
-        centres *= 2
     return found
 
 
@@ -142,18 +151,18 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     sketches = stored(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, whole long, bands array<long>"),
                       "near_sketches")
     nodes = sketches.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    exploded = nodes.select("node", F.explode("bands").alias("bucket"))
+    exploded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     sizes = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(exploded.join(sizes, "bucket"), "near_buckets")
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = shared.select("bucket", "node").join(weights, "node")
+    members = shared.select("bucket", "band", "node").join(weights, "node")
     result = sketches.join(nodes.drop("bands"), ["whole", "n_shingles"])
     if shared.isEmpty():
         return result.select("doc_id", "n_shingles", F.col("node").alias("component_id"),
                              (F.col("node") == F.col("doc_id")).alias("kept"))
     sets = stored(texts.join(weights.select(F.col("node").alias("doc_id")), "doc_id")
                   .mapInArrow(_full_sets, "doc_id long, shingles binary"), "near_sets")
-    groups = connected_components(_links(members, sets, min_percent)).select("node", "root")
+    groups = connected_components(_links(members, nodes.select("node", "bands"), sets, min_percent)).select("node", "root")
     component = F.coalesce("root", "node")
     return (result.join(groups, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

@@ -40,8 +40,10 @@ _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
 _STRANGE = re.compile("[" + "".join(map(re.escape, _LOOKALIKES)) + "]")
 _SPELLED = re.compile(rf"\b{_DIGIT}(?:[ ,-]+{_DIGIT})+\b", re.I)
 _BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(at|dot|punkt|point)[ ]?[\])}>][ ]?", re.I)
-_SAID = re.compile(r"(?<=[A-Za-z0-9]) (at) (?=[A-Za-z0-9-]+(?: dot |\.)[A-Za-z0-9-])|"
-                   r"(?<=[A-Za-z0-9]) (dot) (?=[A-Za-z]{2,})", re.I)
+# Spelled without brackets, an address must end in a common top-level domain: "at" and "dot" are also plain words.
+_ENDING = r"(?:com|org|net|edu|gov|io|info|de|fr|es|uk)\b"
+_SAID = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ at (?:[A-Za-z0-9-]++ dot )+{_ENDING}", re.I)
+_SAID_ENDING = re.compile(rf"@(?:[A-Za-z0-9-]++(?:\.| dot ))+{_ENDING}", re.I)
 # Cheap signs that a text may hold a disguise; each pattern starts with few possible characters.
 _BRACKET_HINT = re.compile(r"[\[({<][ ]?(?:at|dot|punkt|point)", re.I)
 _DIGIT_HINT = re.compile(rf"[^\w](?=[zotfsen]){_DIGIT}[ ,-]+{_DIGIT}\b")
@@ -129,7 +131,8 @@ def disguised_spans(text: str) -> list[Span]:
         tape.rewrite(_STRANGE, lambda m: _LOOKALIKES[m.group()])
     tape.rewrite(_SPELLED, _spell)
     tape.rewrite(_BRACKETED, lambda m: "@" if m.group(1).lower() == "at" else ".")
-    tape.rewrite(_SAID, lambda m: "@" if m.group(1) else ".")
+    tape.rewrite(_SAID, lambda m: re.sub(" at ", "@", m.group(), flags=re.I))
+    tape.rewrite(_SAID_ENDING, lambda m: re.sub(" dot ", ".", m.group(), flags=re.I))
     return [(kind, tape.source[a][0], tape.source[z - 1][1]) for kind, a, z in plain_spans(tape.text)
             if any(tape.edited[a:z])]
 

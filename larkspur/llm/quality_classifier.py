@@ -148,6 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
     found = sample.repartition(1).mapInArrow(
         _fit, "weights binary, squares binary, slope double, offset double").first()
+    if found is None:  # no labelled document
+        return fit_model([], np.zeros(0, bool))
     return QualityModel(np.frombuffer(found["weights"], np.float32), np.frombuffer(found["squares"], np.float32),
                         found["slope"], found["offset"])
 

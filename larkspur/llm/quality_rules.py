@@ -22,7 +22,8 @@ from larkspur.llm.words import SpanHashes, Words, flat_bytes, mix, slices, words
 
 BUCKET_BITS = 16
 GRAM_BYTES = 4
-MIN_SCORE = -0.1
+MIN_SCORE = -0.3
+PRIOR_GRAMS = 1_000.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -62,12 +63,13 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     marked = packed_texts(docs).join(trusted, "doc_id", "left").select("packed", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     rows = (marked.mapInArrow(_count_grams, "bucket long, corpus long, target long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
-    counts = np.ones((2, 1 << BUCKET_BITS))
-    counts[0][rows["bucket"]] += rows["corpus"]
-    counts[1][rows["bucket"]] += rows["target"]
-    if not len(rows) or not rows["target"].sum():
-        return np.zeros(1 << BUCKET_BITS, np.float32)
-    return (np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())).astype(np.float32)
+    corpus, target = np.ones(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    corpus[rows["bucket"]] += rows["corpus"]
+    target[rows["bucket"]] += rows["target"]
+    common = corpus / corpus.sum()
+    # Smoothed with the corpus's own shares, so that a bucket without evidence counts for nothing.
+    trusted_share = (target + PRIOR_GRAMS * common) / (target.sum() + PRIOR_GRAMS)
+    return (np.log(trusted_share) - np.log(common)).astype(np.float32)
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

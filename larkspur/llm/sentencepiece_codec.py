@@ -29,8 +29,8 @@ from larkspur.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_WORDS = 150_000
-KEPT_ARCS = 300_000
+KEPT_WORDS = 400_000
+KEPT_ARCS = 600_000
 NEVER = float("inf")
 
 _compiled: dict[str, PieceTransducer] = {}

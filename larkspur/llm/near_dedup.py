@@ -3,13 +3,13 @@
 One-permutation hashing: one hash per shingle sorts it into a bin, the smallest
 of each bin is the signature, and empty bins copy a bin chosen by a hash of
 their own number (optimal densification). Documents whose signatures agree on a
-whole band share a bucket. Each bucket compares its members with a few centres,
+whole band share a bucket. Each bucket compares its members with two centres,
 those that share most buckets with others, instead of with each other, which
-covers every pair of a small bucket; each candidate is then confirmed on the full
-shingle sets. Members that no centre confirmed go on to finer buckets, whose documents
-agree on one more band, until no bucket has two members left. So a bucket that
-holds several groups yields them all, and the pairs compared grow with the number
-of documents, not with the square of a group.
+covers every pair of a bucket of up to three. Members of larger buckets also
+meet in finer ones, whose documents agree on two to six bands in a row, so that
+groups mixed in one bucket find centres of their own. Each candidate is then
+confirmed on the full shingle sets. The pairs compared grow with the number of
+documents, not with the square of a group.
 
 Documents with equal shingle sets are one node from the start.
 """
@@ -33,7 +33,7 @@ BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
 MIN_PERCENT = 85
 CENTRES = 2
-FINER_BUCKETS = 2
+FINER_BANDS = (2, 3, 4, 6)
 
 _DONORS = (mix(np.arange(BINS * 4096)) >> np.uint64(57)).astype(np.int64).reshape(4096, BINS)
 
@@ -106,35 +106,26 @@ def _confirm(min_percent: int):
     return confirm
 
 
-def _finer(rest: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Members of each bucket by a further band: each of the next few after ``band`` gives a bucket of its own."""
-    steps = F.array(*[F.lit(i + 1) for i in range(FINER_BUCKETS)])
-    place = (F.col("band") + F.col("step")) % BANDS
-    return (rest.join(nodes, "node").withColumn("step", F.explode(steps))
-            .select(F.xxhash64("bucket", F.get("bands", place)).alias("bucket"), place.alias("band"), "node", "weight"))
-
-
-def _links(members: DataFrame, nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirmed links between the nodes of every bucket, found through its centres."""
-    found = None
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-        centre = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-                  .select("bucket", F.col("node").alias("centre")))
-        pairs = members.select("bucket", "node").join(centre, "bucket").select(
-            "bucket", "node", "centre", F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-        wanted = stored(pairs.where("a < b").select("a", "b").distinct(), "near_pairs")
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
-        links = stored(wanted.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
-                       .mapInArrow(_confirm(min_percent), "a long, b long"), "near_links")
-        found = links if found is None else found.unionByName(links)
-        settled = (pairs.where("a = b").select("bucket", "node")
-                   .unionByName(pairs.join(links, ["a", "b"]).select("bucket", "node")).distinct())
-        rest = _finer(members.join(settled, ["bucket", "node"], "left_anti"), nodes)
-        crowded = rest.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = stored(rest.join(crowded, "bucket"), "near_members")
-    return found
+def _finer(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of every bucket that its centres do not cover pair by pair, in buckets that agree on further bands."""
+    crowded = shared.where(F.col("size") > CENTRES + 1).select("node", "band").join(nodes, "node")
+    around = F.concat("bands", "bands")
+    keys = F.array(*[F.xxhash64(F.lit(depth), "band", F.slice(around, F.col("band") + 1, depth)) for depth in FINER_BANDS])
+    members = crowded.select(F.explode(keys).alias("bucket"), "node")
+    return members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
+
+
+def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Confirmed links between the members and the centres of every bucket."""
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+    centre = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+              .select("bucket", F.col("node").alias("centre")))
+    pairs = (members.select("bucket", "node").join(centre, "bucket").where("node <> centre")
+             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
+    return (stored(pairs, "near_pairs").join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
+            .mapInArrow(_confirm(min_percent), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -155,14 +146,15 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     sizes = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(exploded.join(sizes, "bucket"), "near_buckets")
     weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = shared.select("bucket", "band", "node").join(weights, "node")
+    members = (shared.select("bucket", "node").unionByName(_finer(shared, nodes.select("node", "bands")))
+               .join(weights, "node"))
     result = sketches.join(nodes.drop("bands"), ["whole", "n_shingles"])
     if shared.isEmpty():
         return result.select("doc_id", "n_shingles", F.col("node").alias("component_id"),
                              (F.col("node") == F.col("doc_id")).alias("kept"))
     sets = stored(texts.join(weights.select(F.col("node").alias("doc_id")), "doc_id")
                   .mapInArrow(_full_sets, "doc_id long, shingles binary"), "near_sets")
-    groups = connected_components(_links(members, nodes.select("node", "bands"), sets, min_percent)).select("node", "root")
+    groups = connected_components(_links(members, sets, min_percent)).select("node", "root")
     component = F.coalesce("root", "node")
     return (result.join(groups, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

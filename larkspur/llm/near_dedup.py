@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import stored
-from larkspur.llm.words import SpanHashes, mix, slices, words
+from larkspur.llm.storage import packed_texts, stored
+from larkspur.llm.words import SLICE_BYTES, SpanHashes, mix, slices, words
 from larkspur.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -84,24 +85,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        yield pa.record_batch({"doc_id": part.column("doc_id"),
-                               "shingles": pa.array([s.tobytes() for s in shingle_sets(part.column("text"))],
-                                                    pa.binary())})
-
-
 def _confirm(min_percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        release = zstandard.ZstdDecompressor().decompress
+        for part in slices(batches, "left", SLICE_BYTES // 4):
+            a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
+            packed = dict(zip(a + b, part.column("left").to_pylist() + part.column("right").to_pylist()))
+            texts = pa.record_batch({"node": list(packed), "text": [release(x).decode() for x in packed.values()]})
+            sets = {node: shingles for some in slices([texts])
+                    for node, shingles in zip(some.column("node").to_pylist(), shingle_sets(some.column("text")))}
             keep = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = 0
-                if 100 * min(len(a), len(b)) >= min_percent * max(len(a), len(b)):
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= min_percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for left, right in zip(map(sets.get, a), map(sets.get, b)):
+                both = len(np.intersect1d(left, right, assume_unique=True))
+                keep.append(both > 0 and 100 * both >= min_percent * (len(left) + len(right) - both))
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirm
 
@@ -115,16 +112,23 @@ def _finer(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
 
 
-def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirmed links between the members and the centres of every bucket."""
+def _candidates(members: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of a member and a centre of one bucket; sets too unequal in size to be similar enough are left out."""
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
     centre = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-              .select("bucket", F.col("node").alias("centre")))
-    pairs = (members.select("bucket", "node").join(centre, "bucket").where("node <> centre")
-             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set"))
-    return (stored(pairs, "near_pairs").join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set")
+              .select("bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("n_centre")))
+    alike = 100 * F.least("n_shingles", "n_centre") >= min_percent * F.greatest("n_shingles", "n_centre")
+    return (members.join(centre, "bucket").where((F.col("node") != F.col("centre")) & alike)
+            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough. Texts travel compressed, a third the size of their sets."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    packed = stored(packed_texts(texts).join(ends, "doc_id"), "near_texts")
+    left = packed.select(F.col("doc_id").alias("a"), F.col("packed").alias("left"))
+    right = packed.select(F.col("doc_id").alias("b"), F.col("packed").alias("right"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
             .mapInArrow(_confirm(min_percent), "a long, b long"))
 
 
@@ -145,16 +149,16 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     exploded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     sizes = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(exploded.join(sizes, "bucket"), "near_buckets")
-    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = (shared.select("bucket", "node").unionByName(_finer(shared, nodes.select("node", "bands")))
-               .join(weights, "node"))
     result = sketches.join(nodes.drop("bands"), ["whole", "n_shingles"])
     if shared.isEmpty():
         return result.select("doc_id", "n_shingles", F.col("node").alias("component_id"),
                              (F.col("node") == F.col("doc_id")).alias("kept"))
-    sets = stored(texts.join(weights.select(F.col("node").alias("doc_id")), "doc_id")
-                  .mapInArrow(_full_sets, "doc_id long, shingles binary"), "near_sets")
-    groups = connected_components(_links(members, sets, min_percent)).select("node", "root")
+    weights = (shared.groupBy("node").agg(F.sum("size").alias("weight"))
+               .join(nodes.select("node", "n_shingles"), "node"))
+    members = (shared.select("bucket", "node").unionByName(_finer(shared, nodes.select("node", "bands")))
+               .join(weights, "node"))
+    pairs = stored(_candidates(members, min_percent), "near_pairs")
+    groups = connected_components(_links(pairs, texts, min_percent)).select("node", "root")
     component = F.coalesce("root", "node")
     return (result.join(groups, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

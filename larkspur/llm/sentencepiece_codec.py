@@ -189,6 +189,11 @@ class PieceTransducer:
             out += path
         return out
 
+    def forget(self) -> None:
+        """Drop the paths and arcs kept so far; the compiled model stays."""
+        self.paths.clear()
+        self.arcs.clear()
+
     def decode(self, ids: list[int]) -> str:
         """The text of a path's output; bytes that form no character become U+FFFD."""
         data = b"".join(map(self.output.__getitem__, ids))
@@ -228,6 +233,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 "doc_id": part.column("doc_id"), "n_tokens": counts,
                 "round_trip": [codec.decode(i) == t for i, t in zip(ids, texts)],
                 "token_ids": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), flat)})
+        codec.forget()  # the worker process outlives the task
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, round_trip boolean, token_ids array<int>")

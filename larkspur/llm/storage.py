@@ -8,6 +8,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from larkspur.llm.words import slices
 from larkspur.session import run_dir
 
 
@@ -27,19 +28,19 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "packed": pa.array(
-                [press((t or "").encode()) for t in batch.column("text").to_pylist()], pa.binary())})
+        for part in slices(batches):
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "packed": pa.array(
+                [press((t or "").encode()) for t in part.column("text").to_pylist()], pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with the column packed turned back into text, a few hundred rows at a time."""
+    """Batches with the column packed turned back into text, a hundred rows at a time."""
     release = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
+        for at in range(0, batch.num_rows, 100):
+            part = batch.slice(at, 100)
             where = part.schema.get_field_index("packed")
             yield part.set_column(where, "text", pa.array(
                 [release(t.as_buffer()).decode() for t in part.column("packed")], pa.string()))

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import packed_texts, unpacked
 from larkspur.llm.words import SpanHashes, Words, flat_bytes, mix, slices, words
 
 BUCKET_BITS = 16
 GRAM_BYTES = 4
 MIN_SCORE = -0.3
 PRIOR_GRAMS = 1_000.0
+TRUSTED_DOCUMENTS = 100_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -43,7 +43,7 @@ def gram_buckets(data: np.ndarray, bits: int = BUCKET_BITS) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for part in slices(unpacked(batches)):
+    for part in slices(batches):
         data, offsets = flat_bytes(part.column("text"))
         trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
         buckets = gram_buckets(data)
@@ -53,14 +53,24 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": seen, "corpus": totals[0][seen], "target": totals[1][seen]})
 
 
+def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """doc_id of the documents labelled 1, or an even share of about ``most`` of them, chosen by hash, if there are more."""
+    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    return trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(trusted.count(), 1))) < most)
+
+
 def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted documents over its share in all of them.
 
-    Both are counted over all documents; only the bucket totals, a number fixed
-    beforehand, reach the driver. Without trusted documents every ratio is 0.
+    The corpus's shares are counted over all documents. The trusted ones are fitted
+    on at most about ``TRUSTED_DOCUMENTS`` labelled documents, so that their ids can be
+    sent to the texts instead of shuffling all texts to find them. Only the bucket
+    totals, a number fixed beforehand, reach the driver. Without trusted documents
+    every ratio is 0.
     """
-    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
-    marked = packed_texts(docs).join(trusted, "doc_id", "left").select("packed", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    trusted = F.broadcast(trusted_sample(labels).withColumn("trusted", F.lit(True)))
+    marked = (docs.select(F.col("doc_id").cast("long"), "text").join(trusted, "doc_id", "left")
+              .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     rows = (marked.mapInArrow(_count_grams, "bucket long, corpus long, target long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
     corpus, target = np.ones(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)

@@ -33,14 +33,3 @@ def packed_texts(docs: DataFrame) -> DataFrame:
                 [press((t or "").encode()) for t in part.column("text").to_pylist()], pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
-
-
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with the column packed turned back into text, a hundred rows at a time."""
-    release = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for at in range(0, batch.num_rows, 100):
-            part = batch.slice(at, 100)
-            where = part.schema.get_field_index("packed")
-            yield part.set_column(where, "text", pa.array(
-                [release(t.as_buffer()).decode() for t in part.column("packed")], pa.string()))

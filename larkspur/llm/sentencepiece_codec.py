@@ -31,6 +31,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 KEPT_WORDS = 400_000
 KEPT_ARCS = 600_000
+KEPT_HEADS = 200_000
+HEAD = 6
 NEVER = float("inf")
 
 _compiled: dict[str, PieceTransducer] = {}
@@ -52,7 +54,9 @@ class PieceTransducer:
         self.unknown = processor.unk_id()
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) or b"\x18\x02" not in model:
             raise ValueError("only BPE models whose pieces stay within a word are supported")
-        self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # by its last two characters, how long a piece can be
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(self.reach.get(piece[-2:], 1), len(piece))
         self.output = [(self.pieces[i].replace(SPACE, " ").encode() if i in set(plain) else b"") for i in ids]
         for value, i in self.bytes.items():
             self.output[i] = bytes([value])
@@ -62,6 +66,7 @@ class PieceTransducer:
         self.arcs: dict[tuple[str, str], bool] = {}
         self.histories: dict[str, list[tuple[float, str, str]]] = {}
         self.paths: dict[str, tuple[int, ...]] = {}
+        self.heads: dict[str, list[str | None]] = {}
 
     def normal_form(self, char: str) -> str:
         """The normaliser's arc for one character, compiled when first needed."""
@@ -126,18 +131,27 @@ class PieceTransducer:
         """Pieces of least total cost from the start to the end of a word that pieces cover.
 
         The arcs let exactly one path reach each place in the word, so the first
-        one found is the cheapest and places are settled from left to right.
+        one found is the cheapest and places are settled from left to right. What
+        was settled for the first characters serves every word that starts with them.
         """
-        ids, arcs, joins, longest = self.ids, self.arcs, self.joins, self.longest
-        last: list[str | None] = [""] + [None] * len(word)
-        for end in range(1, len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
+        ids, arcs, joins, reach = self.ids, self.arcs, self.joins, self.reach
+        head = self.heads.get(word[:HEAD])
+        last: list[str | None] = (head or [""]) + [None] * (len(word) + 1 - len(head or [""]))
+        for end in range(len(head or [""]), len(word) + 1):
+            for start in range(max(end - reach.get(word[max(end - 2, 0):end], 1), 0), end):
                 piece = word[start:end]
                 if piece in ids:
                     before = last[start]
-                    if not start or (before is not None and (arcs.get((before, piece)) or joins(before, piece))):
+                    if start and before is None:
+                        continue
+                    known = not start or arcs.get((before, piece))
+                    if known or (known is None and joins(before, piece)):
                         last[end] = piece
                         break
+        if head is None and len(word) >= HEAD:
+            if len(self.heads) >= KEPT_HEADS:
+                self.heads.clear()
+            self.heads[word[:HEAD]] = last[:HEAD + 1]
         path, at = [], len(word)
         while at:
             path.append(last[at])
@@ -145,6 +159,8 @@ class PieceTransducer:
         return path[::-1]
 
     def word_ids(self, word: str) -> tuple[int, ...]:
+        if not word.startswith(SPACE * 2) and all(map(self.ids.__contains__, word)):
+            return tuple(map(self.ids.__getitem__, self.shortest_path(word)))
         out: list[int] = []
         for text, covered in self._covered(word):
             if covered:
@@ -156,9 +172,6 @@ class PieceTransducer:
 
     def _covered(self, word: str) -> Iterator[tuple[str, bool]]:
         """Split a word where single characters are no pieces; those go through byte fallback."""
-        if self.ids.keys() >= set(word):
-            yield word, True
-            return
         start = 0
         for i, char in enumerate(word):
             if char not in self.ids:
@@ -193,6 +206,7 @@ class PieceTransducer:
         """Drop the paths and arcs kept so far; the compiled model stays."""
         self.paths.clear()
         self.arcs.clear()
+        self.heads.clear()
 
     def decode(self, ids: list[int]) -> str:
         """The text of a path's output; bytes that form no character become U+FFFD."""

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from larkspur.session import checkpoint
 
-MAX_ROUNDS = 200
-
 
 def star_edges(nodes: DataFrame, node: str, key: str) -> DataFrame:
     """Edges (a, b) linking every node that shares a non-null ``key`` to the key's smallest node."""
@@ -67,7 +65,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: (node, root, size), root = smallest node.
 
     ``edges`` has long columns a and b (undirected; self-loops and repeats
@@ -77,12 +75,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct())
     current = checkpoint(current)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = checkpoint(_small_star(_large_star(current)))
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     members = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     roots = members.select(F.col("root").alias("node"), "root").distinct()
     everyone = members.unionByName(roots)

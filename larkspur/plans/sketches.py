@@ -8,8 +8,7 @@ the shuffle is a few kilobytes per group and task, not the rows:
   so small groups are exact and large ones are within the sketch's error;
 * order amount quantiles use Spark's ``percentile_approx`` (a
   Greenwald-Khanna summary) whose answers are amounts that occur;
-* heavy-hitter contacts are found with Spark's frequent-items summary
-  (bounded counters per task) over the rows, whose count bounds the
+* heavy-hitter contacts are found by their number of rows, which bounds the
   distinct count from above, and then counted exactly for the few
   candidates that can reach the share.
 """
@@ -37,10 +36,6 @@ QUANTILE_ACCURACY = 10_000
 TOTAL_LG_K = 18
 TOTAL_MARGIN = 0.02
 
-# Smallest support freqItems accepts; below it (a tiny share, or a log made
-# mostly of copies) candidates come from row counts per contact instead.
-MIN_SUPPORT = 1e-4
-
 
 def approx_distinct_contacts_per_channel_day(interactions: DataFrame) -> DataFrame:
     """Estimated distinct contact_ids per UTC day and stored channel.
@@ -77,32 +72,17 @@ def approx_heavy_hitter_contacts(interactions: DataFrame, share: float = 0.01) -
     """contact_ids holding at least ``share`` of all distinct interactions.
 
     N, the number of distinct ids, comes from one HLL sketch. A contact's
-    rows (copies included) bound its distinct count from above, so every
-    qualifying contact holds more than s = (1 - margin) * share * N / rows of
-    all rows. Spark's frequent-items summary (``freqItems``, the counter
-    algorithm of Karp, Shenker and Papadimitriou) finds every such contact
-    with at most 1/s counters per task, so memory does not grow with the
-    number of contacts; the few candidates are then counted exactly and kept
-    when their count reaches (1 - margin) * share * N. Every contact at or
+    rows (copies included) bound its distinct count from above, so only
+    contacts with at least (1 - margin) * share * N rows are counted exactly.
+    Rows are counted with partial aggregation, which combines a hot contact
+    within each task and spills where contacts are many. Every contact at or
     above share * N is listed, and none below (1 - margin)^2 * share * N.
     """
-    spark = interactions.sparkSession
     ids = interactions.select("contact_id", "id")
-    totals = ids.agg(F.count(F.lit(1)).alias("rows"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg("id", TOTAL_LG_K)).alias("n")).first()
-    rows, n_est = totals["rows"], totals["n"] or 0
-    threshold = (1.0 - TOTAL_MARGIN) * share * n_est
-    # freqItems keeps items above its support strictly; 1% below the bound
-    # keeps a contact exactly at it.
-    support = 0.99 * threshold / rows if rows else 1.0
-    if support >= MIN_SUPPORT:
-        items = ids.freqItems(["contact_id"], min(support, 1.0)).first()[0]
-        # At most 1 / support items: a list of bounded size.
-        candidates = spark.createDataFrame([(int(c),) for c in items if c is not None],
-                                           "contact_id bigint")
-    else:
-        per_contact = ids.groupBy("contact_id").agg(F.count(F.lit(1)).alias("_rows"))
-        candidates = per_contact.where(F.col("_rows") >= F.lit(threshold)).select("contact_id")
+    distinct = ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", TOTAL_LG_K))).first()[0] or 0
+    threshold = (1.0 - TOTAL_MARGIN) * share * distinct
+    candidates = (ids.groupBy("contact_id").agg(F.count(F.lit(1)).alias("_rows"))
+                  .where(F.col("_rows") >= F.lit(threshold)).select("contact_id"))
     exact = (ids.join(candidates, "contact_id", "left_semi")
              .groupBy("contact_id").agg(F.countDistinct("id").alias("_c")))
     return (exact.where(F.col("_c") >= F.lit(threshold))

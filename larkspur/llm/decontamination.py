@@ -1,11 +1,10 @@
 """Find benchmark items, copied or edited, in training documents.
 
-Seeds are four-word sequences of the items. How many documents contain each seed
-is counted over the whole corpus, and every item keeps the rarer half of its own
-seeds, so an item that leaked widely still has some. Where a document contains a
-seed, the words around it are aligned with the item (Smith-Waterman, whole words),
-which bears changed, missing and added words. The benchmark is the query set: it
-is read in blocks of bounded size, and each block is held against all documents.
+Seeds are all four-word sequences of the items. Where a document contains one, the
+words around it are aligned with the item (Smith-Waterman, whole words), which bears
+changed, missing and added words; a copy is found as long as one seed of it is left
+unchanged. The benchmark is the query set: it is read in blocks of bounded size, and
+each block is held against all documents.
 """
 
 from __future__ import annotations
@@ -37,9 +36,6 @@ class Items:
     item: np.ndarray
     place: np.ndarray
 
-    def only(self, keep: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
-
 
 def _seed_hashes(ids: np.ndarray) -> np.ndarray:
     at = np.arange(max(len(ids) - SEED_WORDS + 1, 0))
@@ -85,37 +81,6 @@ def _hits(part: pa.RecordBatch, seeds: np.ndarray):
     return w, rows, at, found[at]
 
 
-def _count_seeds(seeds: np.ndarray):
-    """How many texts of a task contain each seed."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(seeds), np.int64)
-        for part in slices(batches):
-            _, rows, at, hashes = _hits(part, seeds)
-            pairs = np.unique(np.stack([rows[at], np.searchsorted(seeds, hashes)]), axis=1)
-            np.add.at(totals, pairs[1], 1)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"seed": seen, "documents": totals[seen]})
-
-    return count
-
-
-def rare_seeds(texts: DataFrame, items: Items) -> Items:
-    """The items with the rarer half of each one's seeds, by number of documents; ties stay in."""
-    distinct = np.unique(items.seeds)
-    rows = (texts.mapInArrow(_count_seeds(distinct), "seed long, documents long")
-            .groupBy("seed").agg(F.sum("documents").alias("documents")).toPandas())
-    documents = np.zeros(len(distinct))
-    documents[rows["seed"]] = rows["documents"]
-    own = documents[np.searchsorted(distinct, items.seeds)]
-    keep = np.zeros(len(own), bool)
-    order = np.argsort(items.item, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(items.item[order])) + 1):
-        if len(group):
-            keep[group] = own[group] <= np.median(own[group])
-    return items.only(keep)
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best local alignment: its score (match 1, change or gap -1) and where it ends in ``text``."""
     at = np.arange(len(text) + 1)
@@ -142,12 +107,15 @@ def _search(items: Items, min_score: float):
             found, last = {}, None
             for row, item, begin in tried.tolist():
                 own = items.words[item]
-                slack = len(own) // 4 + 2
-                if last is not None and last[:2] == (row, item) and begin - last[2] <= slack // 2:
+                slack = len(own) // 8 + 1
+                if last is not None and last[:2] == (row, item) and begin - last[2] <= slack:
                     continue  # the window tried last covers this place
                 last = (row, item, begin)
-                a = max(begin - slack, int(w.first[row]))
-                z = min(begin + len(own) + 2 * slack, int(w.first[row + 1]))
+                added = int((1 - min_score) * len(own)) + 1  # more added words would cost too much of the score
+                a = max(begin - added, int(w.first[row]))
+                z = min(begin + len(own) + added + slack, int(w.first[row + 1]))
+                if np.isin(own, w.ids[a:z]).sum() < min_score * len(own):
+                    continue  # too few of the item's words are here, in whatever order
                 score, end = align(own, w.ids[a:z])
                 if score >= min_score * len(own) and score > found.get((row, item), (0,))[0]:
                     length, back = align(own[::-1], w.ids[a:a + end][::-1])
@@ -177,7 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     found = docs.sparkSession.createDataFrame([], schema)
     for items in item_blocks(benchmark):
         if len(items.seeds):
-            found = found.unionByName(texts.mapInArrow(_search(rare_seeds(texts, items), min_score), schema))
+            found = found.unionByName(texts.mapInArrow(_search(items, min_score), schema))
     return found
 
 
@@ -192,7 +160,7 @@ def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
     clean = docs
     for items in item_blocks(spark.read.parquet(f"{folder}/benchmark.parquet")):
         if len(items.seeds):
-            clean = clean.mapInArrow(_without_leaks(rare_seeds(docs, items)), docs.schema)
+            clean = clean.mapInArrow(_without_leaks(items), docs.schema)
     return clean
 
 

@@ -126,6 +126,21 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert 0.8 < got[2].score < 1.0
 
 
+def test_copies_with_many_changed_words_are_found(spark):
+    # Made-up items; in each copy 10 to 20 % of the words are changed, evenly spread.
+    items = [prose(n) for n in (16, 39, 59) for _ in range(2)]
+    rows = []
+    for i, (item, changes) in enumerate(zip(items, (2, 3, 5, 7, 7, 11))):
+        copy = list(item)
+        for c in range(changes):
+            copy[(c + 1) * len(item) // (changes + 1)] = f"changed{c}"
+        rows += [(10 * i + n, " ".join(prose(40) + copy + prose(40))) for n in range(3)]
+    rows.append((90, " ".join(prose(20) + items[0])))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
+    assert got == {(doc, doc // 10) for doc, _ in rows[:-1]} | {(90, 0)}
+
+
 def test_personal_data_in_plain_sight_and_in_disguise():
     # Made-up addresses and numbers.
     text = "mail ann.b@mail.example.org or 10.0.0.1, card 4111 1111 1111 1111, +1 (555) 010-9999; not 300.1.1.1"

@@ -3,8 +3,9 @@
 Seeds are all four-word sequences of the items. Where a document contains one, the
 words around it are aligned with the item (Smith-Waterman, whole words), which bears
 changed, missing and added words; a copy is found as long as one seed of it is left
-unchanged. The benchmark is the query set: it is read in blocks of bounded size, and
-each block is held against all documents.
+unchanged. Items of fewer than eight words are too short for that and are found as
+exact copies of the whole item only. The benchmark is the query set: it is read in
+blocks of bounded size, and each block is held against all documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import SpanHashes, slices, words
+from larkspur.llm.words import SpanHashes, Words, slices, words
 
 SEED_WORDS = 4
 MIN_ITEM_WORDS = 8
@@ -28,18 +29,33 @@ BLOCK_BYTES = 16_000_000
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items: word hashes of each, and its seeds sorted by hash with their places."""
+    """A block of benchmark items: word hashes of each, and its seeds sorted by hash with their places.
+
+    ``short`` has, by number of words, the hashes of whole short items, sorted, and which items they are.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def _seed_hashes(ids: np.ndarray, length: int = SEED_WORDS) -> np.ndarray:
+    at = np.arange(max(len(ids) - length + 1, 0))
+    return SpanHashes(ids).of(at, at + length)
 
 
-def _seed_hashes(ids: np.ndarray) -> np.ndarray:
-    at = np.arange(max(len(ids) - SEED_WORDS + 1, 0))
-    return SpanHashes(ids).of(at, at + SEED_WORDS)
+def _short_items(own: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    short = {}
+    for length in range(1, MIN_ITEM_WORDS):
+        which = np.array([i for i, x in enumerate(own) if len(x) == length], np.int64)
+        if len(which):
+            hashes = np.concatenate([_seed_hashes(own[i], length) for i in which])
+            order = np.argsort(hashes, kind="stable")
+            short[length] = hashes[order], which[order]
+    return short
 
 
 def item_block(rows: list[tuple[int, str]]) -> Items:
@@ -51,7 +67,8 @@ def item_block(rows: list[tuple[int, str]]) -> Items:
     order = np.argsort(flat, kind="stable")
     item = np.repeat(np.arange(len(rows)), sizes)
     place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]).astype(np.int64)
-    return Items(np.array([i for i, _ in rows], np.int64), own, flat[order], item[order], place[order])
+    return Items(np.array([i for i, _ in rows], np.int64), own, flat[order], item[order], place[order],
+                 _short_items(own))
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -95,6 +112,20 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _whole(w: Words, rows: np.ndarray, short: dict) -> dict:
+    """The first exact copy of every short item in every text, as (score, share, start, end)."""
+    found = {}
+    for length, (hashes, which) in short.items():
+        here = _seed_hashes(w.ids, length)
+        at = np.flatnonzero(np.isin(here, hashes))
+        at = at[rows[at] == rows[at + length - 1]]
+        low, high = (np.searchsorted(hashes, here[at], side) for side in ("left", "right"))
+        for row, start, a, z in zip(rows[at].tolist(), (at - w.first[rows[at]]).tolist(), low.tolist(), high.tolist()):
+            for item in which[a:z].tolist():
+                found.setdefault((row, item), (length, 1.0, start, start + length))
+    return found
+
+
 def _search(items: Items, min_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -104,7 +135,7 @@ def _search(items: Items, min_score: float):
             start = np.repeat(at, high - low)
             tried = np.stack([rows[start], items.item[entry], start - items.place[entry]], 1)
             tried = tried[np.lexsort(tried.T[::-1])] if len(tried) else tried
-            found, last = {}, None
+            found, last = _whole(w, rows, items.short), None
             for row, item, begin in tried.tolist():
                 own = items.words[item]
                 slack = len(own) // 8 + 1
@@ -137,15 +168,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     Needs doc_id and text, and a benchmark with item_id and text; nulls match
     nothing, other columns are ignored. Returns doc_id, item_id, score (alignment
     score over the item's words, 1 for an exact copy) and the words of the document
-    it spans. Items of fewer than eight words are left out, as they occur by
-    chance. Empty tables give an empty result.
+    it spans. Items of fewer than eight words count only where they stand whole and
+    unchanged. Empty tables give an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, score double, start_word long, end_word long"
     found = docs.sparkSession.createDataFrame([], schema)
     for items in item_blocks(benchmark):
-        if len(items.seeds):
-            found = found.unionByName(texts.mapInArrow(_search(items, min_score), schema))
+        found = found.unionByName(texts.mapInArrow(_search(items, min_score), schema))
     return found
 
 
@@ -159,8 +189,7 @@ def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Pipeline stage: the documents that contain no benchmark item, filtered where they lie."""
     clean = docs
     for items in item_blocks(spark.read.parquet(f"{folder}/benchmark.parquet")):
-        if len(items.seeds):
-            clean = clean.mapInArrow(_without_leaks(items), docs.schema)
+        clean = clean.mapInArrow(_without_leaks(items), docs.schema)
     return clean
 
 

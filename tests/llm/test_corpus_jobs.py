@@ -141,6 +141,16 @@ def test_copies_with_many_changed_words_are_found(spark):
     assert got == {(doc, doc // 10) for doc, _ in rows[:-1]} | {(90, 0)}
 
 
+def test_short_items_are_found_whole(spark):
+    # Made-up questions of one to seven words.
+    items = ["Who wrote Larkspur?", "Larkspur?", "name the seven hills of old Larkspur", "Who wrote Larkspur?", " "]
+    rows = [(1, "so: who wrote larkspur? nobody"), (2, "who wrote a larkspur"), (3, "name the seven hills of old Larkspur"),
+            (4, "name the seven hills of new Larkspur"), (5, "who wrote"), (6, "Larkspur? " * 2)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = [tuple(r) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()]
+    assert sorted(got) == [(1, 0, 1.0, 1, 4), (1, 1, 1.0, 3, 4), (1, 3, 1.0, 1, 4), (3, 2, 1.0, 0, 7), (6, 1, 1.0, 0, 1)]
+
+
 def test_personal_data_in_plain_sight_and_in_disguise():
     # Made-up addresses and numbers.
     text = "mail ann.b@mail.example.org or 10.0.0.1, card 4111 1111 1111 1111, +1 (555) 010-9999; not 300.1.1.1"

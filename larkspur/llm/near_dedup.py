@@ -11,6 +11,12 @@ groups mixed in one bucket find centres of their own. Each candidate is then
 confirmed on the full shingle sets. The pairs compared grow with the number of
 documents, not with the square of a group.
 
+Two documents may be far from every centre but close to each other, as in texts
+that share boilerplate. So members of a large bucket that still holds several
+groups are joined on their rarest shingles: two sets that are similar enough have
+one of these in common (prefix filter), which misses no pair. Members of one group
+are linked already and are not compared again.
+
 Documents with equal shingle sets are one node from the start.
 """
 
@@ -36,6 +42,7 @@ MIN_PERCENT = 85
 CENTRES = 2
 FINER_BANDS = (2, 3, 4, 6)
 FILTER_BITS = 1 << 25
+COUNTER_BITS = 20
 
 _DONORS = (mix(np.arange(BINS * 4096)) >> np.uint64(57)).astype(np.int64).reshape(4096, BINS)
 
@@ -162,6 +169,77 @@ def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
             .mapInArrow(_confirm(min_percent), "a long, b long"))
 
 
+def _ungrouped(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of every bucket that was not compared pair by pair and holds several components."""
+    crowded = shared.where(F.col("size") > CENTRES + 1).select("bucket", "node").join(components, "node")
+    mixed = (crowded.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    return crowded.join(mixed, "bucket").select("node", "n_shingles", "component").distinct()
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(1 << COUNTER_BITS, np.int64)
+    for part in slices(batches):
+        for shingles in shingle_sets(part.column("text")):
+            np.add.at(totals, _counters(shingles), 1)
+    seen = np.flatnonzero(totals)
+    yield pa.record_batch({"counter": seen, "n": totals[seen]})
+
+
+def _rarest(totals: np.ndarray, min_percent: int):
+    """As many of the rarest shingles of each text as a similar set of any size may lack, and one more."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = []
+            for shingles in shingle_sets(part.column("text")):
+                order = np.lexsort((shingles, totals[_counters(shingles)]))
+                most = len(shingles) + min_percent * -len(shingles) // 100 + 1
+                found.append(shingles[order[:most]].view(np.int64))
+            yield pa.record_batch({"node": part.column("doc_id"), "rarest": pa.array(found, pa.list_(pa.int64()))})
+
+    return rarest
+
+
+def _rare_pairs(members: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Every pair of members of different components that may be similar enough, by their rarest shingles.
+
+    All sets are sorted alike, rarest shingle first. The first one that a similar pair
+    has in common lies early in both sets, and earlier still in the smaller one; what
+    follows it bounds how much the two can share. Within a shingle, members of
+    its largest component do not meet each other.
+    """
+    likely = _likely(texts, members.select(F.col("node").alias("doc_id")))
+    # A fixed number of counters, shared by shingles of equal leading bits: any order finds all pairs, a good one few others.
+    rows = (likely.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+            .where("n > 1").select(F.col("counter").cast("int"), F.least("n", F.lit(2 ** 31 - 1)).cast("int").alias("n"))
+            .toPandas())
+    totals = np.zeros(1 << COUNTER_BITS, np.int32)
+    totals[rows["counter"]] = rows["n"]
+    early = stored(likely.mapInArrow(_rarest(totals, min_percent), "node long, rarest array<long>").join(members, "node")
+                   .select("node", "component", "n_shingles", F.posexplode("rarest").alias("place", "shingle")),
+                   "near_rarest")
+    largest = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                       F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("shingle", "largest"))
+    met = early.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
+    first = F.expr(f"place <= n_shingles - ({2 * min_percent} * n_shingles + {99 + min_percent}) div {100 + min_percent}")
+    sides = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    small = met.where(first).select("shingle", F.explode(sides).alias("outside"), F.col("node").alias("a"),
+                                    F.col("component").alias("of_a"), F.col("n_shingles").alias("n_a"),
+                                    F.col("place").alias("at_a"))
+    shared = F.least(F.col("n_a") - F.col("at_a"), F.col("n_shingles") - F.col("place"))
+    fits = ((F.col("of_a") != F.col("component")) & (F.struct("n_a", "a") < F.struct("n_shingles", "node"))
+            & ((100 + min_percent) * shared >= min_percent * (F.col("n_a") + F.col("n_shingles"))))
+    return (small.join(met, ["shingle", "outside"]).where(fits)
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Component of every document in the graph of near-duplicate links.
 
@@ -188,8 +266,16 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
     members = (shared.select("bucket", "node").unionByName(_finer(shared, nodes.select("node", "bands")))
                .join(weights, "node"))
     pairs = stored(_candidates(members, min_percent), "near_pairs")
-    groups = connected_components(_links(pairs, texts, min_percent)).select("node", "root")
+    links = stored(_links(pairs, texts, min_percent), "near_links")
+    groups = connected_components(links).select("node", "root")
     component = F.coalesce("root", "node")
+    components = nodes.select("node", "n_shingles").join(groups, "node", "left").select(
+        "node", "n_shingles", component.alias("component"))
+    members = stored(_ungrouped(shared, components), "near_ungrouped")
+    if not members.isEmpty():
+        more = stored(_rare_pairs(members, texts, min_percent).join(pairs, ["a", "b"], "left_anti"), "near_rare_pairs")
+        if not more.isEmpty():
+            groups = connected_components(links.unionByName(_links(more, texts, min_percent))).select("node", "root")
     return (result.join(groups, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
 

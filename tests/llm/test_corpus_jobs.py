@@ -81,6 +81,26 @@ def shingles(text):
     return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
 
 
+def boilerplate_pairs(groups=400, size=200):
+    """Made-up texts that share most of their words; every two in a row share a little more."""
+    common = prose(size)
+    own = lambda n: [f"own{_random.random()}" for _ in range(n)]
+    texts = []
+    for _ in range(groups):
+        both = own(6)
+        texts += [" ".join(common + both + own(13)) for _ in range(2)]
+    return list(enumerate(texts))
+
+
+def test_similar_pairs_within_boilerplate_are_grouped(spark):
+    rows = boilerplate_pairs()
+    sets = [shingles(t) for _, t in rows]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert alike(0, 1) >= 0.87 and alike(0, 2) < 0.85 and alike(1, 3) < 0.85
+    got = near_dedup.near_duplicate_groups(frame(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = corpus()
     sets, root = {d: shingles(t) for d, t in rows}, {d: d for d, _ in rows}

@@ -39,6 +39,7 @@ BINS = 128
 BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
 MIN_PERCENT = 85
+STAGE_MIN_PERCENT = 80
 CENTRES = 2
 FINER_BANDS = (2, 3, 4, 6)
 FILTER_BITS = 1 << 25
@@ -286,6 +287,6 @@ def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: of each near-duplicate group, the document with the smallest doc_id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    """Pipeline stage: of each group of documents at least 80 % alike, the one with the smallest doc_id."""
+    kept = near_duplicate_groups(docs, STAGE_MIN_PERCENT).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")

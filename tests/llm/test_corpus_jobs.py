@@ -101,6 +101,14 @@ def test_similar_pairs_within_boilerplate_are_grouped(spark):
     assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in rows}
 
 
+def test_stage_drops_copies_that_are_80_percent_alike(spark):
+    base = prose(204)
+    rows = [(1, " ".join(base)), (2, " ".join(base[:186] + prose(18))), (3, " ".join(base[:160] + prose(44)))]
+    alike = lambda a, b: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    assert 0.8 <= alike(rows[0][1], rows[1][1]) < 0.85 and alike(rows[0][1], rows[2][1]) < 0.8
+    assert {r.doc_id for r in near_dedup.keep_one_of_each_group(spark, frame(spark, rows), "").collect()} == {1, 3}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = corpus()
     sets, root = {d: shingles(t) for d, t in rows}, {d: d for d, _ in rows}

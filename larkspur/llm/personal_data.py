@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from larkspur.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,9 +41,14 @@ _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
 _STRANGE = re.compile("[" + "".join(map(re.escape, _LOOKALIKES)) + "]")
 _SPELLED = re.compile(rf"\b{_DIGIT}(?:[ ,-]+{_DIGIT})+\b", re.I)
 _BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(at|dot|punkt|point)[ ]?[\])}>][ ]?", re.I)
-# Spelled without brackets, an address must end in a common top-level domain: "at" and "dot" are also plain words.
-_ENDING = r"(?:com|org|net|edu|gov|io|info|de|fr|es|uk)\b"
-_SAID = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ at (?:[A-Za-z0-9-]++ dot )+{_ENDING}", re.I)
+# Spelled without brackets, an address must have the whole form "x at y dot z" with a registered top-level domain.
+# "at the dot in" has it too, so after an article or the like only endings that are no plain words count.
+_ENDING = "(?:" + "|".join(sorted(TOP_LEVEL_DOMAINS, key=len, reverse=True)) + r")\b"
+_SURE_ENDING = r"(?:com|org|net|edu|gov|io|info|de|fr|es|uk)\b"
+_ARTICLE = "(?:the|an?|this|that|each|every|any|no|one|another|which|my|your|his|her|its|our|their)"
+_LABELS = "(?:[A-Za-z0-9-]++ dot )+"
+_SAID = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ at "
+                   rf"(?:(?!{_ARTICLE} dot ){_LABELS}{_ENDING}|{_LABELS}{_SURE_ENDING})", re.I)
 _SAID_ENDING = re.compile(rf"@(?:[A-Za-z0-9-]++(?:\.| dot ))+{_ENDING}", re.I)
 # Cheap signs that a text may hold a disguise; each pattern starts with few possible characters.
 _BRACKET_HINT = re.compile(r"[\[({<][ ]?(?:at|dot|punkt|point)", re.I)

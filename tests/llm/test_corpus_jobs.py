@@ -192,6 +192,17 @@ def test_personal_data_in_plain_sight_and_in_disguise():
     assert personal_data.all_spans("9" * 50_000 + "a" * 50_000 + "@") == ([], [])
 
 
+def test_spelled_addresses_under_any_top_level_domain():
+    # Made-up addresses.
+    for address in ("ann at mail dot it", "ann at mail dot ch", "ann at post dot mail dot eu", "ann@mail dot nl",
+                    "ann at mail dot com dot br", "ann at mail dot museum", "ann at the dot com"):
+        text = f"write to {address}, please"
+        assert [text[a:z] for _, a, z in personal_data.disguised_spans(text)] == [address]
+    for prose_text in ("look at the dot in the middle", "draw them one at a time, look at each dot at once",
+                       "we looked at some dot patterns"):
+        assert personal_data.all_spans(prose_text) == ([], [])
+
+
 def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" * 9_000
     pages = [(1, "http://a/ b", long), (2, None, "x"), (3, "http://c", "x"), (4, "http://d", None), (5, "u", ""), (6, "v", "x")]

@@ -16,8 +16,8 @@ import importlib
 
 JOB_MODULES = ("larkspur.plans.reports", "larkspur.plans.analytics", "larkspur.plans.checks",
                "larkspur.plans.load", "larkspur.plans.identity", "larkspur.plans.sketches",
-               "larkspur.plans.propensity", "larkspur.streaming.interactions",
-               "larkspur.streaming.merges")
+               "larkspur.plans.propensity", "larkspur.plans.clean_load", "larkspur.plans.timelines",
+               "larkspur.streaming.interactions", "larkspur.streaming.merges", "larkspur.streaming.orders")
 
 
 def find_job(name: str):

@@ -15,16 +15,17 @@ is done by ``larkspur.plans.load``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.money import fits_money, round_cents
 from larkspur.operators.ids import assign_ids, next_id_base
+from larkspur.operators.inserts import BROKEN, judged
 from larkspur.operators.relational import distinct_by_id, latest_per_key
-from larkspur.schema import (ALLOWED_VALUES, CHANNELS, DEFAULT_CUSTOMER_STATUS, DEFAULTS, LEAD_SCORES,
-                             LEAD_STAGES, MONEY, NOW, REQUIRED, SCHEMAS, TODAY,
-                             ORDER_STATUSES)
+from larkspur.schema import (CHANNELS, DEFAULT_CUSTOMER_STATUS, DEFAULTS, LEAD_SCORES, LEAD_STAGES, MONEY, NOW,
+                             ORDER_STATUSES, SCHEMAS, TODAY)
 from larkspur.session import checkpoint
 
 CONTACT_COLUMNS = ("id", "name", "email", "company", "phone", "created_at", "updated_at")
@@ -63,12 +64,13 @@ class RejectedInsert(ValueError):
     """An insert batch breaks a table rule; nothing of it is written."""
 
 
-def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+def apply_defaults(batch: DataFrame, table: str, now: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     """The batch with every column of ``table`` the batch leaves out filled in.
 
     Omitted columns take the table's default (a constant, ``now`` or the UTC
     date of ``now``) or null; columns the batch names keep their values,
-    explicit nulls included. Output columns follow the declared schema.
+    explicit nulls included. Output columns follow the declared schema, then
+    the batch's own columns named in ``keep``.
     """
     given = set(batch.columns)
     columns = []
@@ -79,38 +81,34 @@ def apply_defaults(batch: DataFrame, table: str, now: dt.datetime) -> DataFrame:
         default = DEFAULTS.get(table, {}).get(field.name)
         value = {NOW: F.lit(now), TODAY: F.lit(now.date())}.get(default, F.lit(default))
         columns.append(value.cast(field.dataType).alias(field.name))
-    return batch.select(*columns)
+    return batch.select(*columns, *keep)
 
 
-def row_rule_violations(rows: DataFrame, table: str) -> DataFrame:
-    """How many rows break each row rule of ``table`` (a required column null, an
-    off-list value, a negative amount): one row, one column per "rule:column"."""
-    checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED.get(table, ())]
-    checks += [("allowed_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)))
-               for c, allowed in ALLOWED_VALUES.get(table, {}).items()]
-    if table == "customer_orders":
-        checks.append(("range", "amount", F.col("amount") < 0))
-    counts = rows.agg(*[F.count(F.when(cond, 1)).alias(f"{rule}:{col}") for rule, col, cond in checks])
-    return counts
+def rows_to_insert(table: DataFrame, batch: DataFrame, name: str, now: dt.datetime,
+                   parents: Mapping[str, DataFrame] | None = None, order: Sequence[str] | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that inserting ``batch`` adds to the table, under all of the table's rules.
 
-
-def insert_rows(table: DataFrame, batch: DataFrame, name: str, now: dt.datetime,
-                order: list[str] | None = None) -> DataFrame:
-    """Append a batch that names some of the table's columns; returns the new table.
-
-    Omitted columns are defaulted, new ids go above every existing id in
-    ``order`` (the batch's columns by default), and the whole batch is refused
-    with ``RejectedInsert`` if any row breaks a row rule; only one row of
-    counts reaches the driver.
+    Omitted columns are defaulted and new ids go above every existing id in
+    ``order`` (the batch's columns by default). The whole batch is refused with
+    ``RejectedInsert`` if any row breaks a rule: a required value missing, an
+    off-list value, a negative amount, a reference to no row of ``parents``, or a
+    unique key that repeats in the batch or is taken. Only counts per rule reach the driver.
     """
-    filled = apply_defaults(batch.drop("id") if "id" in batch.columns else batch, name, now)
-    counts = row_rule_violations(filled, name).first().asDict()
-    broken = {rule: n for rule, n in counts.items() if n}
-    if broken:
-        raise RejectedInsert(", ".join(f"{rule} ({n} rows)" for rule, n in sorted(broken.items())))
+    filled = apply_defaults(batch.drop("id"), name, now, keep)
     keys = [F.col(c).asc_nulls_first() for c in (order or [c for c in batch.columns if c != "id"])]
-    added = assign_ids(filled.drop("id"), keys, next_id_base(table))
-    return table.unionByName(added.select(*[f.name for f in SCHEMAS[name].fields]))
+    added = assign_ids(filled.drop("id"), keys, next_id_base(table)).select(*SCHEMAS[name].names, *keep)
+    broken = (judged(added, name, parents or {}, table).where(F.col(BROKEN).isNotNull())
+              .groupBy(f"{BROKEN}.rule", f"{BROKEN}.column_name").count().collect())
+    if broken:
+        raise RejectedInsert(", ".join(sorted(f"{b.rule}:{b.column_name} ({b['count']} rows)" for b in broken)))
+    return added
+
+
+def insert_rows(table: DataFrame, batch: DataFrame, name: str, now: dt.datetime,
+                parents: Mapping[str, DataFrame] | None = None, order: Sequence[str] | None = None) -> DataFrame:
+    """The table with the rows of ``batch`` added, as ``rows_to_insert`` judges and fills them."""
+    return table.unionByName(rows_to_insert(table, batch, name, now, parents, order))
 
 
 def update_where(table: DataFrame, cond: Column, assignments: dict[str, Column],
@@ -185,6 +183,13 @@ def upsert_contacts(contacts: DataFrame, imports: DataFrame) -> tuple[DataFrame,
     return kept.select(*CONTACT_COLUMNS).unionByName(added), rejected, added
 
 
+def first_new_contacts(contacts: DataFrame, imports: DataFrame) -> DataFrame:
+    """The import rows that insert a contact: the first complete row of every email no contact has."""
+    rows = imports.where(F.col("name").isNotNull() & F.col("email").isNotNull())
+    first = rows.groupBy("email").agg(F.min(F.struct("loaded_at", "row_id", "name", "company", "phone")).alias("first"))
+    return first.join(contacts.select("email"), "email", "left_anti").select("email", "first.*")
+
+
 # --- leads ------------------------------------------------------------------------
 
 def lead_batch_verdicts(imports: DataFrame, contacts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -125,6 +125,32 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
             .drop("_part", "_prev_inner", "_first", "_carry"))
 
 
+def last_known_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, alias: str,
+                        partitions: int | None = None) -> DataFrame:
+    """Each row with the last non-null ``value`` at or before it among the rows of its ``key``.
+
+    This is an as-of join once both sides are in one table: events carry a value,
+    the rows that ask for one carry null, and no pair of them is ever formed.
+    ``order`` must be total within a key. Rows are range-partitioned on (key, order), as
+    in ``previous_in_order``, so a hot key is spread over several tasks; what earlier
+    partitions know reaches later ones as one row per partition.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [key, *order]
+    laid = checkpoint(df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in ordered])
+                      .withColumn("_part", F.spark_partition_id()))
+    sofar = (Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tails = laid.groupBy("_part").agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct(*ordered, value))).alias("_tail"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select("_part", F.max("_tail").over(earlier).alias("_carry"))
+    carry = F.when(F.col("_carry").getField(key) == F.col(key), F.col("_carry").getField(value))
+    return (laid.withColumn("_within", F.last(value, ignorenulls=True).over(sofar))
+            .join(F.broadcast(carried), "_part", "left")
+            .withColumn(alias, F.coalesce("_within", carry)).drop("_part", "_within", "_carry"))
+
+
 def exact_means(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group: total, count and mean of a numeric column, the mean rounded to cents exactly.
 

@@ -9,6 +9,7 @@ from larkspur.operators import integrity
 from larkspur.schema import MAX_MONEY, STORED_TABLES, TOTAL
 from larkspur.functions.money import round_cents
 from larkspur.session import run_dir
+from larkspur.sources.commits import write_table_once
 from larkspur.sources.tables import Crm
 
 
@@ -37,17 +38,30 @@ def write_report(spark: SparkSession, violations: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
+def enforce_rules(spark: SparkSession, tables: dict[str, DataFrame], report: str) -> None:
+    """Write every violation to ``report`` once, and raise ``IntegrityError`` if there is any.
+
+    Besides the rules of ``integrity.validate``, no two contacts may share an email.
+    """
+    contacts = tables["contacts"]
+    repeated = contacts.groupBy("email").count().where("count > 1 AND email IS NOT NULL").select("email")
+    emails = contacts.join(repeated, "email", "left_semi").select(
+        F.lit("contacts").alias("table_name"), F.lit("unique").alias("rule"), F.col("id").alias("row_id"),
+        F.lit("email").alias("column_name"), F.col("email").alias("value"))
+    integrity.enforce(write_table_once(spark, integrity.validate(tables).unionByName(emails), report))
+
+
 def validate_and_write(spark: SparkSession, tables: dict[str, DataFrame], target: str,
                        report: str) -> None:
     """Write the tables under ``target`` only if they keep every rule.
 
     The violation report is written to ``report`` first; any violation fails
-    the load with ``IntegrityError`` naming the rules, and no table is written.
+    the load with ``IntegrityError`` naming the rules, and no table is written. A rerun
+    after a stop goes on with the tables that are not written yet.
     """
-    written = write_report(spark, integrity.validate(tables), report)
-    integrity.enforce(written)
+    enforce_rules(spark, tables, report)
     for name in STORED_TABLES:
-        tables[name].write.parquet(f"{target}/{name}")
+        write_table_once(spark, tables[name], f"{target}/{name}")
 
 
 def run_validate_crm(spark: SparkSession, root: str) -> DataFrame:

@@ -83,7 +83,7 @@ def promote_won_leads_job(spark: SparkSession, crm: Crm, target: str,
 
 # --- the ordered load -----------------------------------------------------------------
 
-def _step(spark: SparkSession, path: str, build) -> DataFrame:
+def table_once(spark: SparkSession, path: str, build) -> DataFrame:
     """The table committed at ``path``; ``build()`` runs only when there is none yet.
 
     ``build`` writes the step's side outputs (rejected rows) before returning
@@ -112,7 +112,7 @@ def load_crm(spark: SparkSession, crm: Crm, target: str,
         materialize(spark, rejected, f"{target}/rejected/contact_batches")
         return merged
 
-    contacts = _step(spark, f"{target}/contacts", upsert)
+    contacts = table_once(spark, f"{target}/contacts", upsert)
 
     def leads_step():
         added, rejected = M.insert_leads_by_email(leads_in, crm.lead_imports, contacts)
@@ -122,21 +122,21 @@ def load_crm(spark: SparkSession, crm: Crm, target: str,
         materialize(spark, rejected_moves, f"{target}/rejected/stage_moves")
         return moved
 
-    leads = _step(spark, f"{target}/leads", leads_step)
+    leads = table_once(spark, f"{target}/leads", leads_step)
 
     def promote():
         added, skipped = M.promote_won_leads(leads, customers_in, contacts, now)
         materialize(spark, skipped, f"{target}/rejected/won_leads")
         return customers_in.unionByName(added.select(*M.CUSTOMER_COLUMNS))
 
-    customers = _step(spark, f"{target}/customers", promote)
+    customers = table_once(spark, f"{target}/customers", promote)
 
     def orders_step():
         added, rejected = M.insert_orders_by_email(orders_in, crm.order_imports, contacts, customers)
         materialize(spark, rejected, f"{target}/rejected/order_batches")
         return orders_in.unionByName(added.select(*M.ORDER_COLUMNS))
 
-    orders = _step(spark, f"{target}/customer_orders", orders_step)
+    orders = table_once(spark, f"{target}/customer_orders", orders_step)
 
     # Every step only adds rows, so rows_added is the growth of each table.
     # One job counts the eight tables; eight small rows reach the driver.

@@ -17,6 +17,7 @@ SAME_RESULT = {
     "stream_ingest_interactions": "ingest_interactions",
     "stream_stage_moves": "apply_stage_moves",
     "stream_upsert_contacts": "upsert_contacts",
+    "stream_insert_orders": "insert_orders_by_email",
 }
 
 

@@ -50,6 +50,11 @@ SCHEMAS: dict[str, StructType] = {
                              ("email", StringType()), ("description", StringType()),
                              ("amount", IMPORT_MONEY), ("status", StringType()),
                              ("loaded_at", TimestampType())),
+    "lead_stage_log": _schema(("change_id", LongType()), ("lead_id", LongType()),
+                              ("old_stage", StringType()), ("new_stage", StringType()),
+                              ("changed_at", TimestampType())),
+    "order_status_reports": _schema(("report_id", LongType()), ("order_id", LongType()),
+                                    ("status", StringType()), ("reported_at", TimestampType())),
 }
 
 # The five stored tables, parents before children.
@@ -78,6 +83,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "customer_orders": ("customer_id", "amount", "status"),
 }
 
+# Columns in which no value may occur twice (besides ids).
+UNIQUE: dict[str, str] = {"contacts": "email", "customers": "contact_id"}
+
 # Foreign keys as (child table, column, parent table); parents are keyed by id.
 REFERENCES: tuple[tuple[str, str, str], ...] = (
     ("interactions", "contact_id", "contacts"),

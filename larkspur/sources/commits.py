@@ -43,14 +43,18 @@ def committed(spark: SparkSession, folder: str, key: str) -> str | None:
     return f"{folder}/{key}/{names[0]}" if names else None
 
 
-def commit(spark: SparkSession, df: DataFrame, folder: str, key: str | None = None) -> str:
-    """Write ``df`` once under ``key`` (a fresh key when None); return the committed folder."""
+def commit(spark: SparkSession, df: DataFrame, folder: str, key: str | None = None,
+           split_by: str | None = None) -> str:
+    """Write ``df`` once under ``key`` (a fresh key when None); return the committed folder.
+
+    ``split_by`` names a column whose values get folders of their own.
+    """
     key = key or _fresh_name()
     done = committed(spark, folder, key)
     if done:
         return done
     attempt = _fresh_name()
-    df.write.parquet(f"{folder}/{key}/{attempt}")
+    (df.write.partitionBy(split_by) if split_by else df.write).parquet(f"{folder}/{key}/{attempt}")
     marker, fs = _fs(spark, f"{folder}/{key}/{COMMITS}/{attempt}")
     fs.create(marker, False).close()
     return committed(spark, folder, key)

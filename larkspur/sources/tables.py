@@ -10,7 +10,7 @@ place.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,4 +79,4 @@ class Crm:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Crm":
-        return cls(**{name: read_table(spark, root, name) for name in SCHEMAS})
+        return cls(**{f.name: read_table(spark, root, f.name) for f in fields(cls)})

@@ -10,7 +10,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ("contacts", "interactions", "leads", "stage_moves", "customers", "customer_orders",
-          "contact_imports", "lead_imports", "order_imports")
+          "contact_imports", "lead_imports", "order_imports", "lead_stage_log", "order_status_reports")
 
 
 def data_root(sf: str = "sf0.01") -> str:

@@ -126,6 +126,27 @@ def test_clustered_tables_keep_rows_and_narrow_lookups(spark, tmp_path):
         assert len(files) > 1 and len(covering) <= 2
 
 
+def people(spark, *ids):
+    return {"contacts": spark.createDataFrame([(i,) for i in ids], "id bigint")}
+
+
+def test_insert_rows_refuses_unknown_parents_and_taken_keys(spark):
+    import datetime as dt
+    now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    customers = spark.createDataFrame([(7, 70)], "id bigint, contact_id bigint").transform(
+        lambda t: M.apply_defaults(t, "customers", now))
+    batch = spark.createDataFrame([(70,), (71,), (71,), (72,), (99,)], "contact_id bigint")
+    with pytest.raises(M.RejectedInsert) as refused:
+        M.insert_rows(customers, batch, "customers", now, people(spark, 70, 71, 72))
+    assert str(refused.value) == "foreign_key:contact_id (1 rows), unique:contact_id (2 rows)"
+    contacts = M.apply_defaults(spark.createDataFrame([(1, "A", "a@x")], "id bigint, name string, email string"),
+                                "contacts", now)
+    again = spark.createDataFrame([("B", "a@x")], "name string, email string")
+    with pytest.raises(M.RejectedInsert, match="unique:email"):
+        M.insert_rows(contacts, again, "contacts", now)
+    assert M.insert_rows(contacts, again.withColumn("email", F.lit("A@x")), "contacts", now).count() == 2
+
+
 def test_insert_rows_defaults_omitted_columns_only(spark):
     import datetime as dt
     now = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -134,7 +155,7 @@ def test_insert_rows_defaults_omitted_columns_only(spark):
         "id bigint, contact_id bigint, since date, status string, created_at timestamp")
     batch = spark.createDataFrame([(71, None), (72, dt.date(2024, 5, 5))],
                                   "contact_id bigint, since date")
-    out = {r.contact_id: r for r in M.insert_rows(customers, batch, "customers", now).collect()}
+    out = {r.contact_id: r for r in M.insert_rows(customers, batch, "customers", now, people(spark, 71, 72)).collect()}
     assert out[71].since is None and out[71].status == "Active"
     assert out[72].since == dt.date(2024, 5, 5) and out[72].id in (8, 9)
     assert {out[71].id, out[72].id} == {8, 9} and out[70].id == 7
@@ -148,8 +169,8 @@ def test_insert_rows_refuses_a_bad_batch_whole(spark):
                                       "updated_at timestamp")
     batch = spark.createDataFrame([(1, "Hot"), (2, "hot")], "contact_id bigint, lead_score string")
     with pytest.raises(M.RejectedInsert, match="allowed_values:lead_score"):
-        M.insert_rows(leads, batch, "leads", now)
-    fine = M.insert_rows(leads, batch.where("lead_score = 'Hot'"), "leads", now).collect()
+        M.insert_rows(leads, batch, "leads", now, people(spark, 1, 2))
+    fine = M.insert_rows(leads, batch.where("lead_score = 'Hot'"), "leads", now, people(spark, 1)).collect()
     assert [(r.id, r.stage, r.created_at is not None) for r in fine] == [(1, "New", True)]
 
 

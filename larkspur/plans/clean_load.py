@@ -79,10 +79,10 @@ def insert_new_contacts(spark: SparkSession, contacts: DataFrame, imports: DataF
             .select("row_id", reason.alias("reason"), "id"))
 
 
-def run_load_clean_crm(spark: SparkSession, root: str) -> DataFrame:
-    return load_clean_crm(spark, stored_tables(Crm.load(spark, root)), run_dir(spark, "load_clean_crm"))
+def run_load_clean_crm(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return load_clean_crm(spark, stored_tables(Crm.load(spark, root)), target or run_dir(spark, "load_clean_crm"))
 
 
-def run_insert_new_contacts(spark: SparkSession, root: str) -> DataFrame:
+def run_insert_new_contacts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return insert_new_contacts(spark, read_table(spark, root, "contacts"), read_table(spark, root, "contact_imports"),
-                               run_dir(spark, "insert_new_contacts"))
+                               target or run_dir(spark, "insert_new_contacts"))

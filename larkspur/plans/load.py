@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larkspur.operators import maintenance as M
 from larkspur.operators.layout import cluster_by_key, partitions_for
 from larkspur.session import DEFAULT_NOW, as_utc, checkpoint, content_bytes, run_dir
-from larkspur.sources.commits import commit, committed, read_committed, write_table_once
+from larkspur.sources.commits import commit, committed, read_committed, read_table_once, write_table_once
 from larkspur.sources.tables import Crm, strict_scan, table_path
 from larkspur.schema import SCHEMAS
 
@@ -43,25 +43,20 @@ def upsert_contacts_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame
 
 
 def insert_leads_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
-    """Add leads from imports; writes the added rows and the leads table with them
-    under ``target``; returns the added rows."""
+    """Add leads from imports: writes the added rows under ``target`` (``with_added`` reads the
+    table they belong to) and returns them."""
     added, rejected = M.insert_leads_by_email(crm.leads, crm.lead_imports, crm.contacts)
     materialize(spark, rejected, f"{target}/rejected_lead_batches")
-    added = materialize(spark, added, f"{target}/leads_added").drop("batch_id")
-    materialize(spark, crm.leads.unionByName(added.select(*M.LEAD_COLUMNS)), f"{target}/leads")
-    return added
+    return materialize(spark, added, f"{target}/leads_added").drop("batch_id")
 
 
 def insert_orders_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
-    """Add orders from imports; writes the added rows and customer_orders with them
-    under ``target``; returns the added rows."""
+    """Add orders from imports: writes the added rows under ``target`` (``with_added`` reads the
+    table they belong to) and returns them."""
     added, rejected = M.insert_orders_by_email(crm.customer_orders, crm.order_imports,
                                                crm.contacts, crm.customers)
     materialize(spark, rejected, f"{target}/rejected_order_batches")
-    added = materialize(spark, added, f"{target}/orders_added").drop("batch_id")
-    materialize(spark, crm.customer_orders.unionByName(added.select(*M.ORDER_COLUMNS)),
-                f"{target}/customer_orders")
-    return added
+    return materialize(spark, added, f"{target}/customer_orders_added").drop("batch_id")
 
 
 def apply_stage_moves_job(spark: SparkSession, crm: Crm, target: str) -> DataFrame:
@@ -72,13 +67,18 @@ def apply_stage_moves_job(spark: SparkSession, crm: Crm, target: str) -> DataFra
 
 def promote_won_leads_job(spark: SparkSession, crm: Crm, target: str,
                           now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Promote won leads; writes the added customers and the customers table with them."""
+    """Promote won leads: writes the added customers under ``target`` and returns them."""
     added, skipped = M.promote_won_leads(crm.leads, crm.customers, crm.contacts, as_utc(now))
     materialize(spark, skipped, f"{target}/skipped_won_leads")
-    added = materialize(spark, added, f"{target}/customers_added")
-    materialize(spark, crm.customers.unionByName(added.select(*M.CUSTOMER_COLUMNS)),
-                f"{target}/customers")
-    return added
+    return materialize(spark, added, f"{target}/customers_added")
+
+
+def with_added(spark: SparkSession, stored: DataFrame, target: str, name: str) -> DataFrame:
+    """The stored table ``name`` followed by the rows that an insert job added under ``target``.
+
+    The added rows are files of their own beside the stored ones, which stay as they are.
+    """
+    return stored.unionByName(read_table_once(spark, f"{target}/{name}_added").select(*stored.columns))
 
 
 # --- the ordered load -----------------------------------------------------------------
@@ -156,41 +156,41 @@ def load_crm(spark: SparkSession, crm: Crm, target: str,
 
 # --- entry points taking (spark, root) ---------------------------------------------------
 
-def run_upsert_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_contacts_job(spark, Crm.load(spark, root), run_dir(spark, "upsert_contacts"))
+def run_upsert_contacts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return upsert_contacts_job(spark, Crm.load(spark, root), target or run_dir(spark, "upsert_contacts"))
 
 
-def run_insert_leads_by_email(spark: SparkSession, root: str) -> DataFrame:
-    return insert_leads_job(spark, Crm.load(spark, root), run_dir(spark, "insert_leads_by_email"))
+def run_insert_leads_by_email(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return insert_leads_job(spark, Crm.load(spark, root), target or run_dir(spark, "insert_leads_by_email"))
 
 
-def run_insert_orders_by_email(spark: SparkSession, root: str) -> DataFrame:
-    return insert_orders_job(spark, Crm.load(spark, root), run_dir(spark, "insert_orders_by_email"))
+def run_insert_orders_by_email(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return insert_orders_job(spark, Crm.load(spark, root), target or run_dir(spark, "insert_orders_by_email"))
 
 
-def run_apply_stage_moves(spark: SparkSession, root: str) -> DataFrame:
-    return apply_stage_moves_job(spark, Crm.load(spark, root), run_dir(spark, "apply_stage_moves"))
+def run_apply_stage_moves(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return apply_stage_moves_job(spark, Crm.load(spark, root), target or run_dir(spark, "apply_stage_moves"))
 
 
-def run_promote_won_leads(spark: SparkSession, root: str) -> DataFrame:
-    return promote_won_leads_job(spark, Crm.load(spark, root), run_dir(spark, "promote_won_leads"))
+def run_promote_won_leads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return promote_won_leads_job(spark, Crm.load(spark, root), target or run_dir(spark, "promote_won_leads"))
 
 
-def run_add_column_with_default(spark: SparkSession, root: str,
+def run_add_column_with_default(spark: SparkSession, root: str, target: str | None = None,
                                 now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Widen customers with updated_at = now and write it to a new location."""
     widened = M.add_column(Crm.load(spark, root).customers, "updated_at", as_utc(now), "timestamp")
-    return materialize(spark, widened, f"{run_dir(spark, 'add_column_with_default')}/customers")
+    return materialize(spark, widened, f"{target or run_dir(spark, 'add_column_with_default')}/customers")
 
 
-def run_load_crm(spark: SparkSession, root: str) -> DataFrame:
-    return load_crm(spark, Crm.load(spark, root), run_dir(spark, "load_crm"))
+def run_load_crm(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return load_crm(spark, Crm.load(spark, root), target or run_dir(spark, "load_crm"))
 
 
-def run_ingest_interactions(spark: SparkSession, root: str) -> DataFrame:
+def run_ingest_interactions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Clean the landed log into a new clean table and a quarantine; return the clean rows."""
     crm = Crm.load(spark, root)
-    target = run_dir(spark, "ingest_interactions")
+    target = target or run_dir(spark, "ingest_interactions")
     return ingest_interactions(spark, crm.interactions, crm.contacts, f"{target}/clean",
                                f"{target}/quarantine")
 
@@ -251,5 +251,5 @@ def cluster_by_foreign_key(spark: SparkSession, root: str, target: str,
     return spark.createDataFrame(summary, "table_name string, row_count bigint")
 
 
-def run_cluster_by_foreign_key(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_by_foreign_key(spark, root, run_dir(spark, "cluster_by_foreign_key"))
+def run_cluster_by_foreign_key(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return cluster_by_foreign_key(spark, root, target or run_dir(spark, "cluster_by_foreign_key"))

@@ -120,7 +120,8 @@ def revenue_by_payment_month(orders: DataFrame, reports: DataFrame) -> DataFrame
                 for name in ("paid", "refunded")}
         return events.join(amounts, "order_id").select(
             utc_month(F.col(f"{column}.reported_at")).alias("month"),
-            *[value.alias(f"{name}_{what}") for name, pair in mine.items() for what, value in zip(("orders", "amount"), pair)])
+            *[value.alias(f"{name}_{what}") for name, pair in mine.items()
+              for what, value in zip(("orders", "amount"), pair)])
 
     both = monthly(paid, "paid").unionByName(monthly(refunded, "refunded"))
     totals = both.groupBy("month").agg(*[F.sum(c).cast(both.schema[c].dataType).alias(c) for c in both.columns[1:]])
@@ -174,10 +175,10 @@ def run_lead_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     return lead_stage_durations(*_tables(spark, root, "leads", "lead_stage_log"))
 
 
-def run_order_status_changes(spark: SparkSession, root: str) -> DataFrame:
+def run_order_status_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Status changes of all orders; refused reports are written with their reason."""
     orders, reports = _tables(spark, root, "customer_orders", "order_status_reports")
-    target = run_dir(spark, "order_status_changes")
+    target = target or run_dir(spark, "order_status_changes")
     write_table_once(spark, refused_reports(orders, reports), f"{target}/refused_reports")
     return order_status_changes(orders, reports)
 

@@ -126,22 +126,22 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
 
 # --- entry points taking (spark, root) -----------------------------------------------------
 
-def run_stream_interaction_counts(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_interaction_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_interaction_counts(spark, table_path(root, "interactions"),
-                                     run_dir(spark, "stream_interaction_counts"))
+                                     target or run_dir(spark, "stream_interaction_counts"))
 
 
-def run_stream_last_interaction(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_last_interaction(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_last_interaction(spark, table_path(root, "interactions"),
-                                   run_dir(spark, "stream_last_interaction"))
+                                   target or run_dir(spark, "stream_last_interaction"))
 
 
-def run_stream_hourly_channel_counts(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_hourly_channel_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_hourly_channel_counts(spark, table_path(root, "interactions"),
-                                        run_dir(spark, "stream_hourly_channel_counts"))
+                                        target or run_dir(spark, "stream_hourly_channel_counts"))
 
 
-def run_stream_ingest_interactions(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_ingest_interactions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_ingest_interactions(spark, table_path(root, "interactions"),
                                       read_table(spark, root, "contacts"),
-                                      run_dir(spark, "stream_ingest_interactions"))
+                                      target or run_dir(spark, "stream_ingest_interactions"))

@@ -171,12 +171,12 @@ def rejected_batches(spark: SparkSession, target: str) -> DataFrame:
 
 # --- entry points taking (spark, root) -----------------------------------------------------
 
-def run_stream_stage_moves(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_stage_moves(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_stage_moves(spark, read_table(spark, root, "leads"),
-                              table_path(root, "stage_moves"), run_dir(spark, "stream_stage_moves"))
+                              table_path(root, "stage_moves"), target or run_dir(spark, "stream_stage_moves"))
 
 
-def run_stream_upsert_contacts(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_upsert_contacts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return stream_upsert_contacts(spark, read_table(spark, root, "contacts"),
                                   table_path(root, "contact_imports"),
-                                  run_dir(spark, "stream_upsert_contacts"))
+                                  target or run_dir(spark, "stream_upsert_contacts"))

@@ -80,6 +80,7 @@ def rejected_batches(spark: SparkSession, target: str) -> DataFrame:
     return reasons.groupBy("batch_id").agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reason"))
 
 
-def run_stream_insert_orders(spark: SparkSession, root: str) -> DataFrame:
+def run_stream_insert_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     crm = {name: read_table(spark, root, name) for name in ("customer_orders", "contacts", "customers")}
-    return stream_insert_orders(spark, crm, table_path(root, "order_imports"), run_dir(spark, "stream_insert_orders"))
+    return stream_insert_orders(spark, crm, table_path(root, "order_imports"),
+                                target or run_dir(spark, "stream_insert_orders"))

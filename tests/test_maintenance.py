@@ -190,6 +190,6 @@ def test_insert_jobs_rerun_append_nothing_twice(spark, tmp_path):
     target = str(tmp_path / "run")
     first = rows_of(L.insert_leads_job(spark, crm, target))
     again = rows_of(L.insert_leads_job(spark, crm, target))
-    table = read_table_once(spark, f"{target}/leads")
+    table = L.with_added(spark, crm.leads, target, "leads")
     assert first and sorted(first) == sorted(again)
-    assert table.count() == crm.leads.count() + len(first)
+    assert table.count() == table.select("id").distinct().count() == crm.leads.count() + len(first)

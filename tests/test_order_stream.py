@@ -10,7 +10,7 @@ from larkspur.streaming import orders as O
 from tests.conftest import data_root, duck, rows_of, same_rows, sql_rows
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_stream_matches_reference_sql(spark, folder):
     root = data_root(folder)
     df = O.run_stream_insert_orders(spark, root)
@@ -24,7 +24,7 @@ def stored(crm):
 
 
 def test_split_batches_and_a_stop_end_as_the_batch_job(spark, tmp_path, monkeypatch):
-    crm = Crm.load(spark, data_root("sf0.01"))
+    crm = Crm.load(spark, data_root("sf0.1"))
     expected, rejected = M.insert_orders_by_email(crm.customer_orders, crm.order_imports, crm.contacts, crm.customers)
     landing, target = str(tmp_path / "landing"), str(tmp_path / "t")
     # Pieces by row number cut every batch; the first run stops after its orders are logged, before its last id is.
@@ -44,6 +44,7 @@ def test_split_batches_and_a_stop_end_as_the_batch_job(spark, tmp_path, monkeypa
                 O.stream_insert_orders(spark, stored(crm), landing, target, 1)
             monkeypatch.undo()
         got = O.stream_insert_orders(spark, stored(crm), landing, target, 1)
+    assert expected.count() and rejected.count()
     assert same_rows(rows_of(got.drop("id")), rows_of(expected.drop("id", "batch_id")))
     assert {r.batch_id: set(r.reason.split(",")) for r in O.rejected_batches(spark, target).collect()} == {
         r.batch_id: set(r.reason.split(",")) for r in rejected.collect()}

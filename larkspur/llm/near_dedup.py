@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import packed_texts, stored
+from larkspur.llm.storage import id_marks, id_place, marked, packed_texts, stored
 from larkspur.llm.words import SLICE_BYTES, SpanHashes, mix, slices, words
 from larkspur.operators.graph import connected_components
 
@@ -42,7 +42,6 @@ MIN_PERCENT = 85
 STAGE_MIN_PERCENT = 80
 CENTRES = 2
 FINER_BANDS = (2, 3, 4, 6)
-FILTER_BITS = 1 << 25
 COUNTER_BITS = 20
 
 _DONORS = (mix(np.arange(BINS * 4096)) >> np.uint64(57)).astype(np.int64).reshape(4096, BINS)
@@ -131,33 +130,11 @@ def _candidates(members: DataFrame, min_percent: int) -> DataFrame:
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
-def _only(places: np.ndarray):
-    """The rows whose place is marked in a bit field."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy()
-            marked = (places[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
-            yield batch.select(["doc_id", "text"]).filter(pa.array(marked.astype(bool)))
-
-    return keep
-
-
 def _likely(texts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Texts that may be among ``ends``, so that most others need not be moved to find out.
-
-    Every id marks one of FILTER_BITS places by its hash. The marks are a fixed 4 MB at
-    most, whatever the number of ids; the more ids, the more other texts pass too, so
-    an exact join has to follow.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    marks = (ends.select(place.alias("place"))
-             .groupBy(F.shiftright("place", 6).alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("marks")).toPandas())
-    places = np.zeros(FILTER_BITS // 64, np.uint64)
-    places[marks["at"].to_numpy(np.int64)] = marks["marks"].to_numpy(np.int64).view(np.uint64)
-    return (texts.where("doc_id is not null").withColumn("place", place)
-            .mapInArrow(_only(places), "doc_id long, text string"))
+    """Texts that may be among ``ends``, so that most others need not be moved to find out."""
+    marks = id_marks(ends)
+    return (texts.where("doc_id is not null").withColumn("place", id_place())
+            .mapInArrow(lambda batches: marked(batches, marks, ["doc_id", "text"]), "doc_id long, text string"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:

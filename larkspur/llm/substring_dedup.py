@@ -14,32 +14,47 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from larkspur.llm.windows import WindowKind, first_copies, merged, repeated_ranges, symbols
+from larkspur.llm.windows import WindowKind, cut_repeats, merged
 
 PASSAGES = WindowKind(width=50, gram=6, of_words=True, across=True)
 
 
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number for every pair of numbers, equal only for equal pairs."""
+    return np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)[1]
+
+
 def window_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place in the row and label of every window of packed word strings."""
-    s = symbols(pieces, kind)
-    counts = np.maximum(np.diff(s.first) - kind.width + 1, 0)
+    """Row, place in the row and label of every window of packed word strings.
+
+    Windows are told apart by their words, not by hashes: words are numbered, then
+    sequences of 2, 4, 8 and more words by the numbers of their halves.
+    """
+    split = [piece.split() for piece in pieces.to_pylist()]
+    sizes = np.array([len(found) for found in split], np.int64)
+    numbers = pa.array([w for found in split for w in found], pa.binary()).dictionary_encode().indices.to_numpy()
+    counts = np.maximum(sizes - kind.width + 1, 0)
     row = np.repeat(np.arange(len(counts)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = s.first[row] + offset
-    return row, offset, s.hashes.of(at, at + kind.width)
+    span = 1
+    while span * 2 <= kind.width:
+        numbers = _paired(numbers[:-span], numbers[span:])
+        span *= 2
+    if span < kind.width:
+        numbers = _paired(numbers[:len(numbers) - (kind.width - span)], numbers[kind.width - span:])
+    return row, offset, numbers[(np.cumsum(sizes) - sizes)[row] + offset]
 
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, original, spans in zip(*(batch.column(c).to_pylist() for c in
-                                                       ("doc_id", "text", "original", "spans"))):
+            for doc_id, text, copy, spans in zip(*(batch.column(c).to_pylist() for c in
+                                                   ("doc_id", "text", "copy", "spans"))):
                 found = text.encode().split()
                 gone = [(s["start"], s["end"]) for s in spans or ()]
-                if original != doc_id and len(found) >= width:
+                if copy and len(found) >= width:
                     gone = [(0, len(found))]
                 kept, at = [], 0
                 for start, end in merged(gone):
@@ -59,18 +74,15 @@ def _cut(width: int):
 def remove_repeated_passages(docs: DataFrame, kind: WindowKind = PASSAGES) -> DataFrame:
     """Per document, its words without those covered by a window that an earlier document has.
 
-    Needs a unique integer doc_id and text (null: no words); other columns are
-    ignored. Returns doc_id, n_words, n_removed, kept_sha256 and kept_text, the
+    Needs an integer doc_id and text (null: no words); other columns are ignored. Rows
+    that are repeated whole are one document and keep a row each; a row without doc_id
+    keeps all its words and takes none from others. Returns doc_id, n_words, n_removed, kept_sha256 and kept_text, the
     kept words joined by single spaces. Texts shorter than a window stay whole,
     as do windows repeated only within one document. An empty table gives an
     empty result.
     """
-    texts = first_copies(docs)
-    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "text")
-    found = (repeated_ranges(originals, kind, window_labels).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(found, "doc_id", "left").mapInArrow(
-        _cut(kind.width), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return cut_repeats(docs, kind, window_labels, _cut(kind.width),
+                       "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
 def run_passage_dedup(spark: SparkSession, folder: str) -> DataFrame:

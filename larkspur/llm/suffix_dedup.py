@@ -16,9 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from larkspur.llm.windows import WindowKind, first_copies, merged, repeated_ranges
+from larkspur.llm.windows import WindowKind, cut_repeats, merged
 from larkspur.llm.words import flat_bytes
 
 STRINGS = WindowKind(width=100, gram=16, of_words=False, across=False)
@@ -63,11 +62,11 @@ def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, original, spans in zip(*(batch.column(c).to_pylist() for c in
-                                                       ("doc_id", "text", "original", "spans"))):
+            for doc_id, text, copy, spans in zip(*(batch.column(c).to_pylist() for c in
+                                                   ("doc_id", "text", "copy", "spans"))):
                 data = text.encode()
                 gone = merged([(s["start"], s["end"]) for s in spans or ()])
-                if original != doc_id and len(data) >= width:
+                if copy and len(data) >= width:
                     gone = [(0, len(data))]
                 kept, at = [], 0
                 for start, end in gone:
@@ -88,19 +87,16 @@ def remove_repeated_strings(docs: DataFrame, kind: WindowKind = STRINGS) -> Data
     """Per document, its UTF-8 bytes without those covered by a 100-byte string that starts earlier too.
 
     Earlier means in a document with a smaller doc_id, or further left in the
-    same one. Needs a unique integer doc_id and text (null: empty); other
-    columns are ignored. Returns doc_id, n_bytes, n_removed, n_spans (removed
+    same one. Needs an integer doc_id and text (null: empty); other columns are
+    ignored. Rows that are repeated whole are one document and keep a row each; a row
+    without doc_id keeps all its bytes and takes none from others. Returns doc_id, n_bytes, n_removed, n_spans (removed
     runs), kept_sha256 and kept_bytes; these are bytes because a cut may fall
     inside a character. Texts under 100 bytes stay whole; an empty table gives
     an empty result.
     """
-    texts = first_copies(docs)
-    originals = texts.where(F.col("original") == F.col("doc_id")).select("doc_id", "text")
-    found = (repeated_ranges(originals, kind, refined_labels).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(found, "doc_id", "left").mapInArrow(
-        _cut(kind.width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-                          "kept_bytes binary")
+    return cut_repeats(docs, kind, refined_labels, _cut(kind.width),
+                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+                       "kept_bytes binary")
 
 
 def run_string_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ minimiser is the smallest hash among its ``gram``-symbol pieces. Equal windows
 have equal minimisers, and consecutive windows mostly share theirs, so a run of
 windows with one minimiser travels as one packed string to that minimiser's
 bucket. Most of a corpus never travels: a first pass counts minimisers, and
-only strings whose minimiser occurs more than once are sent.
+only texts that hold one which occurs more than once are moved.
 
 Texts that are byte for byte equal are settled beforehand by their digest. A
 minimiser that occurs very often (a passage shared by much of the corpus) would
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import id_marks, id_place, marked, stored
 from larkspur.llm.words import SpanHashes, byte_hashes, flat_bytes, slices, sliding_min, words
 
 # One task easily holds this many packed strings (some 25 MB). Minimisers with more
@@ -207,7 +208,9 @@ def _judge(kind: WindowKind, classes: Callable) -> Callable:
             new = np.ones(len(label), bool)
             new[1:] = label[1:] != label[:-1]
             leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            later = docs > docs[leader] if kind.across else ~new
+            later = docs > docs[leader]
+            if not kind.across:
+                later |= (docs == docs[leader]) & (starts > starts[leader])
             docs, starts = docs[later], starts[later]
             order = np.lexsort((starts, docs))
             if len(order):
@@ -216,27 +219,40 @@ def _judge(kind: WindowKind, classes: Callable) -> Callable:
     return judge
 
 
-def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable) -> DataFrame:
+def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (one per doc_id) with their texts; only texts that may be among them are moved."""
+    marks = id_marks(rows)
+    likely = texts.withColumn("place", id_place()).mapInArrow(
+        lambda batches: marked(batches, marks, ["doc_id", "text"]), "doc_id long, text string")
+    return likely.join(rows, "doc_id")
+
+
+def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable, left_out: DataFrame) -> DataFrame:
     """Ranges (doc_id, start, end) of symbols covered by windows that an earlier place has too.
 
-    ``texts`` has doc_id and text. ``classes(pieces, kind)`` labels the windows
-    of packed strings so that equal windows, and only they, share a label.
+    ``texts`` has doc_id and text; those whose doc_id is in ``left_out`` take no part.
+    ``classes(pieces, kind)`` labels the windows of packed strings so that equal windows, and
+    only they, share a label.
     """
-    counted = texts.mapInArrow(_count_minimisers(kind), "key long, doc_id long, n int")
+    counted = stored(texts.mapInArrow(_count_minimisers(kind), "key long, doc_id long, n int")
+                     .join(left_out, "doc_id", "left_anti"), "window_keys")
     repeated = F.col("lo") < F.col("hi") if kind.across else F.col("total") > 1
-    shared = (counted.groupBy("key")
-              .agg(F.sum("n").alias("total"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-              .where(repeated).select("key", (F.col("total") > BUCKET_LIMIT).alias("hot")))
-    keys = (counted.select("key", "doc_id").join(shared, "key").groupBy("doc_id")
-            .agg(F.collect_list(F.when(~F.col("hot"), F.col("key"))).alias("keys"),
-                 F.collect_list(F.when(F.col("hot"), F.col("key"))).alias("hot_keys")))
-    marked = texts.join(keys, "doc_id", "left")
-    packed = (marked.where(F.size("keys") > 0).select("doc_id", "text", "keys")
-              .mapInArrow(_pack(kind), "key long, doc_id long, start long, piece binary"))
+    shared = stored(counted.groupBy("key")
+                    .agg(F.sum("n").alias("total"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+                    .where(repeated).select("key", (F.col("total") > BUCKET_LIMIT).alias("hot")), "window_shared")
+
+    def keys_of(hot: bool, name: str) -> DataFrame:
+        found = counted.select("key", "doc_id").join(shared.where(F.col("hot") == hot), "key")
+        return stored(found.groupBy("doc_id").agg(F.collect_list("key").alias(name)), f"window_{name}")
+
+    packed = _with_text(texts, keys_of(False, "keys")).mapInArrow(
+        _pack(kind), "key long, doc_id long, start long, piece binary")
     in_buckets = (packed.repartition("key").sortWithinPartitions("key")
                   .mapInArrow(_judge(kind, classes), "doc_id long, start long, end long"))
-    single = (marked.where(F.size("hot_keys") > 0).select("doc_id", "text", "hot_keys")
-              .mapInArrow(_spread(kind), "window long, doc_id long, start long"))
+    if shared.where("hot").isEmpty():
+        return in_buckets
+    single = _with_text(texts, keys_of(True, "hot_keys")).mapInArrow(
+        _spread(kind), "window long, doc_id long, start long")
     leaders = single.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("leader"))
     later = (F.col("doc_id") > F.col("leader.doc_id") if kind.across
              else F.struct("doc_id", "start") > F.col("leader"))
@@ -245,13 +261,31 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable) -> Da
     return in_buckets.unionByName(alone)
 
 
-def first_copies(docs: DataFrame) -> DataFrame:
-    """Every text (null: empty) with the smallest doc_id that has exactly the same one: (doc_id, text, original)."""
+def cut_repeats(docs: DataFrame, kind: WindowKind, classes: Callable, cut: Callable, schema: str) -> DataFrame:
+    """Apply ``cut`` to every text with what is repeated in it.
+
+    ``cut`` gets batches of doc_id, text, copy (whether a smaller doc_id has exactly this text) and
+    spans (the repeated ranges of other texts). Texts in which nothing is repeated
+    are cut where they are read; only the others are moved to meet their ranges.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    # Every later join of the texts has this shape, so that Spark moves them once and reuses the exchange.
-    return texts.join(digests.join(originals, "digest").select("doc_id", "original"), "doc_id")
+    known = texts.where("doc_id IS NOT NULL")
+    digests = known.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = stored(digests.join(first.where("first < last"), "digest").where("doc_id > first")
+                    .select("doc_id").distinct(), "window_copies")
+    found = repeated_ranges(known, kind, classes, copies).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"))
+    nothing = F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("spans")
+    changes = stored(found.select("doc_id", F.lit(False).alias("copy"), "spans").unionByName(
+        copies.select("doc_id", F.lit(True).alias("copy"), nothing)), "window_changes")
+    marks = id_marks(changes)
+    columns = ["doc_id", "text", "copy", "spans"]
+    placed = texts.withColumn("place", id_place())
+    changed = placed.mapInArrow(lambda batches: marked(batches, marks, columns[:2]), "doc_id long, text string")
+    whole = placed.select("doc_id", "text", F.lit(False).alias("copy"), nothing, "place")
+    return (changed.join(changes, "doc_id", "left").select(columns).mapInArrow(cut, schema)
+            .unionByName(whole.mapInArrow(lambda batches: cut(marked(batches, marks, columns, False)), schema)))
 
 
 def merged(ends: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -6,7 +6,10 @@ bytes. Every function here works on one slice of a record batch, half a
 megabyte of text at a time, whatever the batch size of the session.
 
 Spans are hashed with a polynomial over mixed 64-bit values modulo 2**64.
-From one running sum the hash of any span follows in constant time.
+From one running sum the hash of any span follows in constant time. That suits spans of
+up to some hundred values; among much longer ones some different spans share their hash by
+construction. Words may be that long, so the letters of a word are weighted by
+unrelated random numbers instead of powers.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_WEIGHTS = 1 << 12
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,6 +46,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257))
 
 
+_LETTER_WEIGHTS = mix(np.arange(1 << 40, (1 << 40) + _WEIGHTS)) | np.uint64(1)
+
+
+def _letter_weights(places: np.ndarray) -> np.ndarray:
+    """An odd random number for every place in a word."""
+    if len(places) and places.max() >= _WEIGHTS:
+        return mix(places + (1 << 40)) | np.uint64(1)
+    return _LETTER_WEIGHTS[places]
+
+
 def _power(way: str, n: int) -> np.ndarray:
     have = _powers[way]
     if len(have) < n:
@@ -117,7 +131,12 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     starting[edges] = inside[1:-1][edges]  # a row's text never continues the one before it
     ending[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
-    ids = SpanHashes(_BYTE_VALUES[data]).of(starts, ends)
+    lengths = ends - starts
+    letters = np.flatnonzero(inside[1:-1])
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    last = np.cumsum(lengths)
+    np.cumsum(_BYTE_VALUES[data[letters]] * _letter_weights(letters - np.repeat(starts, lengths)), out=sums[1:])
+    ids = mix(sums[last] - sums[last - lengths] + lengths.astype(np.uint64))
     return Words(data, starts, ends, ids, np.searchsorted(starts, offsets))
 
 

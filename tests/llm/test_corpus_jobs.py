@@ -76,6 +76,30 @@ def test_repeated_strings_match_brute_force(spark, bucket_limit):
         assert got[doc].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeated_rows_and_missing_ids(spark, bucket_limit):
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(1, text), (1, text), (2, text), (None, text), (3, text + " more"), (4, "short")]
+    got = substring_dedup.remove_repeated_passages(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [
+        (0, 90, 0), (1, 90, 0), (1, 90, 0), (2, 90, 90), (3, 91, 90), (4, 1, 0)]
+    got = suffix_dedup.remove_repeated_strings(frame(spark, rows)).collect()
+    n = len(text)
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [
+        (0, n, 0), (1, n, 0), (1, n, 0), (2, n, n), (3, n + 5, n), (4, 5, 0)]
+
+
+def test_long_words_that_differ_stay_apart(spark):
+    # Words of 2,048 letters that a polynomial modulo 2**64 cannot tell apart, whatever its base.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(49))
+    rows = [(1, f"{one} {rest}"), (2, f"{other} {rest}")]
+    passages = substring_dedup.remove_repeated_passages(frame(spark, rows))
+    assert [r.n_removed for r in passages.collect()] == [0, 0]
+    groups = near_dedup.near_duplicate_groups(frame(spark, [(1, one), (2, other)]))
+    assert sorted(r.component_id for r in groups.collect()) == [1, 2]
+
+
 def shingles(text):
     found = (text or "").encode().lower().split()
     return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()

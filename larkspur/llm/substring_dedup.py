@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.llm.windows import WindowKind, cut_repeats, merged
+from larkspur.llm.words import numbered_words
 
 PASSAGES = WindowKind(width=50, gram=6, of_words=True, across=True)
 
@@ -31,19 +32,19 @@ def window_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.nd
     Windows are told apart by their words, not by hashes: words are numbered, then
     sequences of 2, 4, 8 and more words by the numbers of their halves.
     """
-    split = [piece.split() for piece in pieces.to_pylist()]
-    sizes = np.array([len(found) for found in split], np.int64)
-    numbers = pa.array([w for found in split for w in found], pa.binary()).dictionary_encode().indices.to_numpy()
-    counts = np.maximum(sizes - kind.width + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    coded = pieces.dictionary_encode()  # a passage that many texts share is mostly packed alike
+    numbers, first = numbered_words(coded.dictionary)
     span = 1
     while span * 2 <= kind.width:
         numbers = _paired(numbers[:-span], numbers[span:])
         span *= 2
     if span < kind.width:
         numbers = _paired(numbers[:len(numbers) - (kind.width - span)], numbers[kind.width - span:])
-    return row, offset, numbers[(np.cumsum(sizes) - sizes)[row] + offset]
+    code = coded.indices.to_numpy()
+    counts = np.maximum(np.diff(first) - kind.width + 1, 0)[code]
+    row = np.repeat(np.arange(len(counts)), counts)
+    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, offset, numbers[first[code][row] + offset]
 
 
 def _cut(width: int):

@@ -117,11 +117,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` folds the letters A-Z first."""
-    data, offsets = flat_bytes(column)
-    if lower:
-        data = _LOWER[data]
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of rows of text start and end."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
     starting = inside[1:-1] & ~inside[:-2]
@@ -130,9 +127,17 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     edges = edges[(edges > 0) & (edges < len(data))]
     starting[edges] = inside[1:-1][edges]  # a row's text never continues the one before it
     ending[edges - 1] = inside[1:-1][edges - 1]
-    starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
+    return np.flatnonzero(starting), np.flatnonzero(ending) + 1
+
+
+def words(column: pa.Array, lower: bool = False) -> Words:
+    """The words of every text; ``lower`` folds the letters A-Z first."""
+    data, offsets = flat_bytes(column)
+    if lower:
+        data = _LOWER[data]
+    starts, ends = _word_ends(data, offsets)
     lengths = ends - starts
-    letters = np.flatnonzero(inside[1:-1])
+    letters = np.flatnonzero(~_SPACE[data])
     sums = np.zeros(len(letters) + 1, np.uint64)
     last = np.cumsum(lengths)
     np.cumsum(_BYTE_VALUES[data[letters]] * _letter_weights(letters - np.repeat(starts, lengths)), out=sums[1:])
@@ -140,6 +145,16 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     return Words(data, starts, ends, ids, np.searchsorted(starts, offsets))
 
 
+def numbered_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word of a column, equal only for equal words, and each row's first word."""
+    data, offsets = flat_bytes(column)
+    starts, ends = _word_ends(data, offsets)
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    letters = pa.py_buffer(data[~_SPACE[data]].tobytes())
+    found = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), letters])
+    return found.dictionary_encode().indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
 def byte_hashes(data: np.ndarray) -> SpanHashes:
     """Span hashes over raw bytes."""
     return SpanHashes(_BYTE_VALUES[data])

@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import id_marks, id_place, marked, packed_texts, stored
+from larkspur.llm.storage import id_marks, packed_texts, stored, with_mark
 from larkspur.llm.words import SLICE_BYTES, SpanHashes, mix, slices, words
 from larkspur.operators.graph import connected_components
 
@@ -132,9 +132,7 @@ def _candidates(members: DataFrame, min_percent: int) -> DataFrame:
 
 def _likely(texts: DataFrame, ends: DataFrame) -> DataFrame:
     """Texts that may be among ``ends``, so that most others need not be moved to find out."""
-    marks = id_marks(ends)
-    return (texts.where("doc_id is not null").withColumn("place", id_place())
-            .mapInArrow(lambda batches: marked(batches, marks, ["doc_id", "text"]), "doc_id long, text string"))
+    return with_mark(texts.where("doc_id is not null"), id_marks(ends))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:

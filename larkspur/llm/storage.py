@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.words import slices
@@ -39,29 +38,21 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
 
 
-def id_place() -> Column:
-    """The place of a row's doc_id in the bit field of ``id_marks``."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+def id_marks(ids: DataFrame) -> DataFrame:
+    """A bit field in which every doc_id of ``ids`` has marked its place, as 64-bit words (at, marks).
 
+    It has FILTER_BITS places whatever the number of ids, so it can be sent to every executor; the
+    more ids, the more others share a marked place, so an exact join has to follow
+    where the difference matters.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    return stored(ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("marks")), "id_marks")
 
-def id_marks(ids: DataFrame) -> np.ndarray:
-    """A bit field in which every doc_id of ``ids`` has marked its place.
 
-    It takes 4 MB whatever the number of ids; the more ids, the more others share
-    a marked place, so an exact join has to follow where the difference matters.
-    """
-    marks = (ids.select(id_place().alias("place"))
-             .groupBy(F.shiftright("place", 6).alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("marks")).toPandas())
-    places = np.zeros(FILTER_BITS // 64, np.uint64)
-    places[marks["at"].to_numpy(np.int64)] = marks["marks"].to_numpy(np.int64).view(np.uint64)
-    return places
-
-
-def marked(batches: Iterator[pa.RecordBatch], marks: np.ndarray, columns: list[str],
-           inside: bool = True) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``place`` is marked, or with ``inside`` false those whose place is not."""
-    for batch in batches:
-        at = batch.column("place").to_numpy()
-        hit = ((marks[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
-        yield batch.select(columns).filter(pa.array(hit == inside))
+def with_mark(rows: DataFrame, marks: DataFrame, marked: bool = True) -> DataFrame:
+    """The rows whose doc_id has a marked place, or else those that have none. Rows stay where they are."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    hit = F.expr("coalesce(shiftright(marks, cast(place & 63 as int)) & 1, 0)") == int(marked)
+    return (rows.withColumn("place", place).withColumn("at", F.shiftright("place", 6))
+            .join(F.broadcast(marks), "at", "left").where(hit).select(rows.columns))

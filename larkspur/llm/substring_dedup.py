@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.llm.windows import WindowKind, cut_repeats, merged
-from larkspur.llm.words import numbered_words
+from larkspur.llm.words import numbered_words, slices
 
 PASSAGES = WindowKind(width=50, gram=6, of_words=True, across=True)
 
@@ -49,7 +49,7 @@ def window_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.nd
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text, copy, spans in zip(*(batch.column(c).to_pylist() for c in
                                                    ("doc_id", "text", "copy", "spans"))):

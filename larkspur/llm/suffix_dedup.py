@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.llm.windows import WindowKind, cut_repeats, merged
-from larkspur.llm.words import flat_bytes
+from larkspur.llm.words import flat_bytes, slices
 
 STRINGS = WindowKind(width=100, gram=16, of_words=False, across=False)
 FIRST_DEPTH = 8
@@ -60,7 +60,7 @@ def refined_labels(pieces: pa.Array, kind: WindowKind) -> tuple[np.ndarray, np.n
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text, copy, spans in zip(*(batch.column(c).to_pylist() for c in
                                                    ("doc_id", "text", "copy", "spans"))):

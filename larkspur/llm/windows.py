@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import id_marks, id_place, marked, stored
+from larkspur.llm.storage import id_marks, stored, with_mark
 from larkspur.llm.words import SpanHashes, byte_hashes, flat_bytes, slices, sliding_min, words
 
 # One task easily holds this many packed strings (some 25 MB). Minimisers with more
@@ -221,10 +221,7 @@ def _judge(kind: WindowKind, classes: Callable) -> Callable:
 
 def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` (one per doc_id) with their texts; only texts that may be among them are moved."""
-    marks = id_marks(rows)
-    likely = texts.withColumn("place", id_place()).mapInArrow(
-        lambda batches: marked(batches, marks, ["doc_id", "text"]), "doc_id long, text string")
-    return likely.join(rows, "doc_id")
+    return with_mark(texts, id_marks(rows)).join(rows, "doc_id")
 
 
 def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable, left_out: DataFrame) -> DataFrame:
@@ -280,12 +277,9 @@ def cut_repeats(docs: DataFrame, kind: WindowKind, classes: Callable, cut: Calla
     changes = stored(found.select("doc_id", F.lit(False).alias("copy"), "spans").unionByName(
         copies.select("doc_id", F.lit(True).alias("copy"), nothing)), "window_changes")
     marks = id_marks(changes)
-    columns = ["doc_id", "text", "copy", "spans"]
-    placed = texts.withColumn("place", id_place())
-    changed = placed.mapInArrow(lambda batches: marked(batches, marks, columns[:2]), "doc_id long, text string")
-    whole = placed.select("doc_id", "text", F.lit(False).alias("copy"), nothing, "place")
-    return (changed.join(changes, "doc_id", "left").select(columns).mapInArrow(cut, schema)
-            .unionByName(whole.mapInArrow(lambda batches: cut(marked(batches, marks, columns, False)), schema)))
+    changed = with_mark(texts, marks).join(changes, "doc_id", "left").select("doc_id", "text", "copy", "spans")
+    whole = with_mark(texts, marks, marked=False).select("doc_id", "text", F.lit(False).alias("copy"), nothing)
+    return changed.mapInArrow(cut, schema).unionByName(whole.mapInArrow(cut, schema))
 
 
 def merged(ends: list[tuple[int, int]]) -> list[tuple[int, int]]:

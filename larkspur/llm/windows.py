@@ -253,8 +253,9 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, classes: Callable, left_
     leaders = single.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("leader"))
     later = (F.col("doc_id") > F.col("leader.doc_id") if kind.across
              else F.struct("doc_id", "start") > F.col("leader"))
-    alone = (single.join(leaders, "window").where(later)
-             .select("doc_id", "start", (F.col("start") + kind.width).alias("end")))
+    # Written on its own, so that Spark can split the join where many texts have one window.
+    alone = stored(single.join(leaders, "window").where(later)
+                   .select("doc_id", "start", (F.col("start") + kind.width).alias("end")), "window_alone")
     return in_buckets.unionByName(alone)
 
 

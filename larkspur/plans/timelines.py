@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.money import zero_total
 from larkspur.functions.timeparts import utc_month
+from larkspur.operators.maintenance import contact_batch_verdicts
 from larkspur.operators.relational import last_known_in_order, previous_in_order
 from larkspur.schema import CHANNELS, ORDER_STATUSES, TOTAL
 from larkspur.session import DEFAULT_NOW, as_utc, run_dir
@@ -44,6 +45,19 @@ def paid_order_attribution(orders: DataFrame, customers: DataFrame, interactions
                                              "last.interaction_id", "last.channel")
 
 
+def _stage_steps(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """The logged changes of known leads: created_at of the lead, first (of its changes) and was, the stage it left."""
+    born = leads.select(F.col("id").alias("lead_id"), "created_at")
+    steps = previous_in_order(changes.withColumn("state", F.struct("new_stage")).join(born, "lead_id"),
+                              "lead_id", ["changed_at", "change_id"], "state", "before")
+    first = F.col("before").isNull()
+    return steps.withColumns({"first": first, "was": F.when(first, F.col("old_stage")).otherwise(F.col("before.new_stage"))})
+
+
+def _unchanged_leads(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    return leads.withColumnRenamed("id", "lead_id").join(changes.select("lead_id"), "lead_id", "left_anti")
+
+
 def lead_stage_durations(leads: DataFrame, changes: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Seconds each lead spent in each stage between its creation and ``now``.
 
@@ -60,20 +74,106 @@ def lead_stage_durations(leads: DataFrame, changes: DataFrame, now: dt.datetime
     def share(stage: Column, micros: Column) -> Column:
         return F.struct(stage.alias("stage"), micros.alias("micros"))
 
-    born = leads.select(F.col("id").alias("lead_id"), "created_at")
-    steps = previous_in_order(changes.withColumn("state", F.struct("new_stage")).join(born, "lead_id"),
-                              "lead_id", ["changed_at", "change_id"], "state", "before")
-    first = F.col("before").isNull()
-    was = F.when(first, F.col("old_stage")).otherwise(F.col("before.new_stage"))
+    steps = _stage_steps(leads, changes)
+    first, was = F.col("first"), F.col("was")
     moved = steps.select("lead_id", F.explode(F.array(
         share(F.col("new_stage"), left(F.col("changed_at"))), share(was, -left(F.col("changed_at"))),
         share(was, F.when(first, left(F.col("created_at"))).otherwise(0)))).alias("part"))
-    still = leads.withColumnRenamed("id", "lead_id").join(changes.select("lead_id"), "lead_id", "left_anti")
+    still = _unchanged_leads(leads, changes)
     parts = moved.unionByName(still.select("lead_id", share(F.col("stage"), left(F.col("created_at"))).alias("part")))
     return (parts.groupBy("lead_id", F.col("part.stage").alias("stage")).agg(F.sum("part.micros").alias("micros"))
             .where("micros > 0").select("lead_id", "stage", (F.col("micros") / 1e6).alias("seconds")))
 
 
+def monthly_pipeline(leads: DataFrame, changes: DataFrame, until: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Leads per stage at the first instant of every UTC month up to ``until``: month, stage, leads.
+
+    A lead enters the count in its first stage at the first month start after its
+    creation; each change takes it out of one stage and puts it into the next from the
+    month start after it. Only these entries and exits, summed per month and stage, are
+    carried forward to later months.
+    """
+    def month_from(at: Column) -> Column:
+        """The first month that starts at or after an instant."""
+        return F.add_months(utc_month(F.timestamp_micros(F.unix_micros(at) - 1)), 1)
+
+    def entry(stage: Column, at: Column, n: int) -> Column:
+        return F.struct(stage.alias("stage"), month_from(at).alias("since"), F.lit(n).alias("n"))
+
+    changed = F.greatest("changed_at", "created_at")
+    moved = _stage_steps(leads, changes).select(F.explode(F.filter(F.array(
+        F.when(F.col("first"), entry(F.col("was"), F.col("created_at"), 1)),
+        entry(F.col("was"), changed, -1), entry(F.col("new_stage"), changed, 1)), lambda e: e.isNotNull())).alias("entry"))
+    still = _unchanged_leads(leads, changes).select(entry(F.col("stage"), F.col("created_at"), 1).alias("entry"))
+    last = utc_month(F.lit(as_utc(until)))
+    net = (moved.unionByName(still).select("entry.*").where(F.col("since") <= last)
+           .groupBy("since", "stage").agg(F.sum("n").alias("n")).where("n != 0"))
+    months = F.explode(F.sequence("since", last, F.expr("interval 1 month")))
+    return (net.select(months.alias("month"), "stage", "n").groupBy("month", "stage")
+            .agg(F.sum("n").alias("leads")).where("leads > 0"))
+
+
+def interaction_response_gaps(interactions: DataFrame) -> DataFrame:
+    """Seconds between each interaction and the one before it of the same contact on the same channel.
+
+    Channels count as stored, null as one of its own; copies of a row are one
+    interaction, and rows without a time are left out. Returns one row per interaction that has
+    an earlier one: id, contact_id, channel, received_at, previous_id, gap_seconds.
+    """
+    dated = interactions.where(F.col("received_at").isNotNull()).dropDuplicates(["id"]).select(
+        "id", "contact_id", "channel", "received_at", F.struct("contact_id", "channel").alias("line"),
+        F.struct("id", "received_at").alias("touch"))
+    gap = (F.unix_micros("received_at") - F.unix_micros("before.received_at")) / 1e6
+    return (previous_in_order(dated, "line", ["received_at", "id"], "touch", "before").where(F.col("before").isNotNull())
+            .select("id", "contact_id", "channel", "received_at", F.col("before.id").alias("previous_id"),
+                    gap.alias("gap_seconds")))
+
+
+def lead_response_times(leads: DataFrame, interactions: DataFrame) -> DataFrame:
+    """How long each lead waited for its contact's first interaction at or after its creation.
+
+    Leads and interactions of the same contacts share one table that runs backwards in
+    time, in which each lead takes the last interaction before it. Returns
+    lead_id, contact_id, interaction_id, channel and wait_seconds, the last three null without a response.
+    """
+    def backwards(at: str) -> Column:
+        return (-F.unix_micros(at)).alias("back")
+
+    asked = leads.select("contact_id", backwards("created_at"), F.lit(1).alias("kind"), F.col("id").alias("lead_id"),
+                         F.col("id").alias("rank"),
+                         F.lit(None).cast("struct<interaction_id:bigint,channel:string,back:bigint>").alias("touch"))
+    touches = (interactions.where(F.col("received_at").isNotNull())
+               .join(leads.select("contact_id").distinct(), "contact_id", "left_semi")
+               .select("contact_id", backwards("received_at"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("lead_id"),
+                       (-F.col("id")).alias("rank"),
+                       F.struct(F.col("id").alias("interaction_id"), "channel", backwards("received_at")).alias("touch")))
+    answered = last_known_in_order(asked.unionByName(touches), "contact_id", ["back", "kind", "rank"], "touch", "answer")
+    return answered.where("kind = 1").select("lead_id", "contact_id", "answer.interaction_id", "answer.channel",
+                                             ((F.col("back") - F.col("answer.back")) / 1e6).alias("wait_seconds"))
+
+
+def contact_versions(contacts: DataFrame, imports: DataFrame) -> DataFrame:
+    """Every company and phone a contact's email has had, with the import batch that brought them.
+
+    Rejected batches are left out. The stored contact (the smallest id of an email) comes first;
+    an import row that changes neither value adds no version. An email occurs at most once
+    in a batch, so its history is no longer than the number of batches. Returns email,
+    version, company, phone, batch_id, valid_from and valid_to (null for the last one).
+    """
+    values = F.struct("company", "phone").alias("known")
+    stored = contacts.groupBy("email").agg(F.min_by(F.struct("company", "phone"), "id").alias("known")).select(
+        "email", "known", F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("timestamp").alias("valid_from"))
+    good = contact_batch_verdicts(imports).where(F.col("reason").isNull()).select("batch_id")
+    brought = imports.join(good, "batch_id", "left_semi").select(
+        "email", values, "batch_id", F.col("loaded_at").alias("valid_from"))
+    in_order = Window.partitionBy("email").orderBy(F.col("valid_from").asc_nulls_first(), F.col("batch_id").asc_nulls_first())
+    return (stored.unionByName(brought)
+            .withColumns({"before": F.lag("known").over(in_order), "place": F.row_number().over(in_order)})
+            .where((F.col("place") == 1) | ~F.col("known").eqNullSafe(F.col("before")))
+            .select("email", F.row_number().over(in_order).cast("bigint").alias("version"), "known.company", "known.phone",
+                    "batch_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to")))
+
+
 def refused_reports(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """Status reports that change nothing, with the reason: null_status, off_list_status or unknown_order."""
     known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("known"))
@@ -190,3 +290,19 @@ def run_revenue_by_payment_month(spark: SparkSession, root: str) -> DataFrame:
 def run_contact_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return contact_lifecycle(*_tables(spark, root, "contacts", "interactions", "leads", "lead_stage_log", "customers",
                                       "customer_orders", "order_status_reports"))
+
+
+def run_monthly_pipeline(spark: SparkSession, root: str, until: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return monthly_pipeline(*_tables(spark, root, "leads", "lead_stage_log"), as_utc(until))
+
+
+def run_interaction_response_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return interaction_response_gaps(*_tables(spark, root, "interactions"))
+
+
+def run_lead_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return lead_response_times(*_tables(spark, root, "leads", "interactions"))
+
+
+def run_contact_versions(spark: SparkSession, root: str) -> DataFrame:
+    return contact_versions(*_tables(spark, root, "contacts", "contact_imports"))

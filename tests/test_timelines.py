@@ -16,6 +16,10 @@ REPORTS = {
     "order_status_changes": T.run_order_status_changes,
     "revenue_by_payment_month": T.run_revenue_by_payment_month,
     "contact_lifecycle": T.run_contact_lifecycle,
+    "monthly_pipeline": T.run_monthly_pipeline,
+    "interaction_response_gaps": T.run_interaction_response_gaps,
+    "lead_response_times": T.run_lead_response_times,
+    "contact_versions": T.run_contact_versions,
 }
 
 

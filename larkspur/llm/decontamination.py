@@ -3,7 +3,8 @@
 Seeds are all four-word sequences of the items. Where a document contains one, the
 words around it are aligned with the item (Smith-Waterman, whole words), which bears
 changed, missing and added words; a copy is found as long as one seed of it is left
-unchanged. Items of fewer than eight words are too short for that and are found as
+unchanged. The places of the rarest seeds are aligned first; texts that share a common phrase
+with an item but too few of its words are not aligned at all. Items of fewer than eight words are too short for that and are found as
 exact copies of the whole item only. The benchmark is the query set: it is read in
 blocks of bounded size, and each block is held against all documents.
 """
@@ -19,18 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import stored
 from larkspur.llm.words import SpanHashes, Words, slices, words
 
 SEED_WORDS = 4
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.5
 BLOCK_BYTES = 16_000_000
+ENTRIES = 1_000_000
 
 
 @dataclass(frozen=True)
 class Items:
     """A block of benchmark items: word hashes of each, and its seeds sorted by hash with their places.
 
+    ``codes`` are the places of all items' words in the sorted ``vocabulary``, one item after the
+    other from ``first`` on; ``slack`` is how many words places may differ and still share a window.
+
     ``short`` has, by number of words, the hashes of whole short items, sorted, and which items they are.
     """
 
@@ -40,6 +46,10 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     short: dict[int, tuple[np.ndarray, np.ndarray]]
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    first: np.ndarray
+    slack: np.ndarray
 
 
 def _seed_hashes(ids: np.ndarray, length: int = SEED_WORDS) -> np.ndarray:
@@ -67,8 +77,9 @@ def item_block(rows: list[tuple[int, str]]) -> Items:
     order = np.argsort(flat, kind="stable")
     item = np.repeat(np.arange(len(rows)), sizes)
     place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]).astype(np.int64)
+    vocabulary, codes = np.unique(w.ids, return_inverse=True)
     return Items(np.array([i for i, _ in rows], np.int64), own, flat[order], item[order], place[order],
-                 _short_items(own))
+                 _short_items(own), vocabulary, codes, w.first, np.diff(w.first) // 8 + 1)
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -126,37 +137,79 @@ def _whole(w: Words, rows: np.ndarray, short: dict) -> dict:
     return found
 
 
+def _windows(items: Items, first: np.ndarray, rows: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where an item may stand in a text, by the seeds they share: row, item, window and its rarest seed's number of items.
+
+    Places of a text that lie close together, seen from the item's start, share one window.
+    """
+    low, high = (np.searchsorted(items.seeds, hashes, side) for side in ("left", "right"))
+    many, found = high - low, [np.zeros((0, 4), np.int64)]
+    for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(many) // ENTRIES)) + 1):
+        n = many[some]
+        entry = np.repeat(low[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = items.item[entry]
+        cell = (np.repeat(at[some] - first[rows[at[some]]], n) - items.place[entry]) // items.slack[item]
+        tried = np.stack([np.repeat(rows[at[some]], n), item, cell, np.repeat(n, n)], 1)
+        tried = tried[np.lexsort(tried.T[::-1])]
+        found.append(tried[np.append(True, (tried[1:, :3] != tried[:-1, :3]).any(1))[:len(tried)]])
+    return np.concatenate(found)
+
+
+def _promising(items: Items, w: Words, tried: np.ndarray, min_score: float) -> np.ndarray:
+    """The windows of items of which a text has enough words at all, wherever they stand; a phrase in common is not enough."""
+    code = np.minimum(np.searchsorted(items.vocabulary, w.ids), len(items.vocabulary) - 1)
+    known = items.vocabulary[code] == w.ids
+    here, kept = np.zeros(len(items.vocabulary), bool), [tried[:0]]
+    tried = tried[np.argsort(tried[:, 0], kind="stable")]
+    for mine in np.split(tried, np.flatnonzero(np.diff(tried[:, 0])) + 1):
+        if len(mine):
+            a, z = w.first[mine[0, 0]], w.first[mine[0, 0] + 1]
+            own = code[a:z][known[a:z]]
+            here[own] = True
+            which, back = np.unique(mine[:, 1], return_inverse=True)
+            size = items.first[which + 1] - items.first[which]
+            ends = np.cumsum(size)
+            word = np.repeat(items.first[which] - ends + size, size) + np.arange(ends[-1])
+            shared = np.add.reduceat(here[items.codes[word]].astype(np.int64), ends - size)
+            kept.append(mine[(shared >= min_score * size)[back]])
+            here[own] = False
+    return np.concatenate(kept)
+
+
+def _leaks(part: pa.RecordBatch, items: Items, min_score: float) -> dict:
+    """The best copy of each item in each text of a slice: (row, item) to (score, share, start, end)."""
+    w, rows, at, hashes = _hits(part, items.seeds)
+    found = _whole(w, rows, items.short)
+    tried = _windows(items, w.first, rows, at, hashes)
+    if len(tried):
+        tried = _promising(items, w, tried, min_score)
+    for row, item, cell, _ in tried[np.argsort(tried[:, 3], kind="stable")].tolist():  # rarest seeds first
+        own, slack = items.words[item], int(items.slack[item])
+        best = found.get((row, item), (0,))[0]
+        if best == len(own):
+            continue
+        added = int((1 - min_score) * len(own)) + 1  # more added words would cost too much of the score
+        a = max(cell * slack - added, 0) + int(w.first[row])
+        z = min((cell + 1) * slack + len(own) + added + int(w.first[row]), int(w.first[row + 1]))
+        if np.isin(own, w.ids[a:z]).sum() < min_score * len(own):
+            continue  # too few of the item's words are here, in whatever order
+        score, end = align(own, w.ids[a:z])
+        if score >= min_score * len(own) and score > best:
+            length, back = align(own[::-1], w.ids[a:a + end][::-1])
+            offset = int(w.first[row])
+            found[row, item] = (score, score / len(own), a + end - back - offset, a + end - offset)
+    return found
+
+
 def _search(items: Items, min_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            w, rows, at, hashes = _hits(part, items.seeds)
-            low, high = (np.searchsorted(items.seeds, hashes, side) for side in ("left", "right"))
-            entry = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
-            start = np.repeat(at, high - low)
-            tried = np.stack([rows[start], items.item[entry], start - items.place[entry]], 1)
-            tried = tried[np.lexsort(tried.T[::-1])] if len(tried) else tried
-            found, last = _whole(w, rows, items.short), None
-            for row, item, begin in tried.tolist():
-                own = items.words[item]
-                slack = len(own) // 8 + 1
-                if last is not None and last[:2] == (row, item) and begin - last[2] <= slack:
-                    continue  # the window tried last covers this place
-                last = (row, item, begin)
-                added = int((1 - min_score) * len(own)) + 1  # more added words would cost too much of the score
-                a = max(begin - added, int(w.first[row]))
-                z = min(begin + len(own) + added + slack, int(w.first[row + 1]))
-                if np.isin(own, w.ids[a:z]).sum() < min_score * len(own):
-                    continue  # too few of the item's words are here, in whatever order
-                score, end = align(own, w.ids[a:z])
-                if score >= min_score * len(own) and score > found.get((row, item), (0,))[0]:
-                    length, back = align(own[::-1], w.ids[a:a + end][::-1])
-                    offset = w.first[row]
-                    found[row, item] = (score, score / len(own), a + end - back - offset, a + end - offset)
+            found = _leaks(part, items, min_score)
             if found:
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 keys, values = np.array(list(found)), np.array([v[1:] for v in found.values()])
-                yield pa.record_batch({"doc_id": ids[keys[:, 0]], "item_id": items.ids[keys[:, 1]],
-                                       "score": values[:, 0], "start_word": values[:, 1].astype(np.int64),
+                yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(keys[:, 0])),
+                                       "item_id": items.ids[keys[:, 1]], "score": values[:, 0],
+                                       "start_word": values[:, 1].astype(np.int64),
                                        "end_word": values[:, 2].astype(np.int64)})
 
     return search
@@ -169,13 +222,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     nothing, other columns are ignored. Returns doc_id, item_id, score (alignment
     score over the item's words, 1 for an exact copy) and the words of the document
     it spans. Items of fewer than eight words count only where they stand whole and
-    unchanged. Empty tables give an empty result.
+    unchanged. Repeated rows and rows without doc_id are searched like any other. Empty
+    tables give an empty result. Each block of the benchmark is finished before the
+    next is read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, score double, start_word long, end_word long"
     found = docs.sparkSession.createDataFrame([], schema)
     for items in item_blocks(benchmark):
-        found = found.unionByName(texts.mapInArrow(_search(items, min_score), schema))
+        found = found.unionByName(stored(texts.mapInArrow(_search(items, min_score), schema), "leaks"))
     return found
 
 
@@ -194,11 +249,10 @@ def drop_leaking_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def _without_leaks(items: Items):
-    search = _search(items, MIN_SCORE)
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            leaks = [x for found in search([part]) for x in found.column("doc_id").to_pylist()]
-            yield part.filter(pc.invert(pc.is_in(part.column("doc_id"), pa.array(leaks, part.column("doc_id").type))))
+            clean = np.ones(part.num_rows, bool)
+            clean[[row for row, _ in _leaks(part, items, MIN_SCORE)]] = False
+            yield part.filter(pa.array(clean))
 
     return keep

@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.storage import id_marks, with_mark
 from larkspur.llm.words import SpanHashes, Words, flat_bytes, mix, slices, words
 
 BUCKET_BITS = 16
 GRAM_BYTES = 4
 MIN_SCORE = -0.3
 PRIOR_GRAMS = 1_000.0
-TRUSTED_DOCUMENTS = 100_000
+BROADCAST_IDS = 2_000_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -45,33 +46,42 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for part in slices(batches):
         data, offsets = flat_bytes(part.column("text"))
-        trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
         buckets = gram_buckets(data)
-        totals[0] += np.bincount(buckets, minlength=totals.shape[1])
-        totals[1] += np.bincount(buckets[trusted[:len(buckets)]], minlength=totals.shape[1])
+        own = np.ones(len(data), bool)  # n-grams that end in the text they start in
+        for step in range(1, GRAM_BYTES):
+            own[np.maximum(offsets[1:] - step, 0)[offsets[1:] > 0]] = False
+        own = own[:len(buckets)]
+        trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))[:len(buckets)]
+        totals[0] += np.bincount(buckets[own], minlength=totals.shape[1])
+        totals[1] += np.bincount(buckets[own & trusted], minlength=totals.shape[1])
     seen = np.flatnonzero(totals[0])
     yield pa.record_batch({"bucket": seen, "corpus": totals[0][seen], "target": totals[1][seen]})
 
 
-def trusted_sample(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """doc_id of the documents labelled 1, or an even share of about ``most`` of them, chosen by hash, if there are more."""
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text of every document and whether it is labelled 1.
+
+    The ids of trusted documents are sent to the texts while they are few enough for
+    that; beyond, the texts that may be trusted move to them, and the others stay where they are.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    return trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(trusted.count(), 1))) < most)
+    if trusted.count() <= BROADCAST_IDS:
+        marked = texts.join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+        return marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    marks = id_marks(trusted)
+    likely = with_mark(texts, marks).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return (likely.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+            .unionByName(with_mark(texts, marks, False).select("text", F.lit(False).alias("trusted"))))
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted documents over its share in all of them.
 
-    The corpus's shares are counted over all documents. The trusted ones are fitted
-    on at most about ``TRUSTED_DOCUMENTS`` labelled documents, so that their ids can be
-    sent to the texts instead of shuffling all texts to find them. Only the bucket
-    totals, a number fixed beforehand, reach the driver. Without trusted documents
-    every ratio is 0.
+    Both are counted over all their documents. Only the bucket totals, a number fixed
+    beforehand, reach the driver. Without trusted documents every ratio is 0.
     """
-    trusted = F.broadcast(trusted_sample(labels).withColumn("trusted", F.lit(True)))
-    marked = (docs.select(F.col("doc_id").cast("long"), "text").join(trusted, "doc_id", "left")
-              .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    rows = (marked.mapInArrow(_count_grams, "bucket long, corpus long, target long")
+    rows = (with_trust(docs, labels).mapInArrow(_count_grams, "bucket long, corpus long, target long")
             .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas())
     corpus, target = np.ones(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     corpus[rows["bucket"]] += rows["corpus"]

@@ -157,6 +157,15 @@ def test_quality_counts_and_verdicts(spark):
     assert got[100].n_symbols == 240 and got[202].n_repeat_words == 60 and got[202].base_failed
 
 
+def test_all_trusted_documents_count_however_their_ids_travel(spark, monkeypatch):
+    docs = frame(spark, [(i, " ".join(prose(20))) for i in range(60)] + [(None, "no id"), (61, None)])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)] + [(3, 1), (None, 1)], "doc_id bigint, quality int")
+    sent = quality_rules.log_ratios(docs, labels)
+    monkeypatch.setattr(quality_rules, "BROADCAST_IDS", 1)
+    assert (sent == quality_rules.log_ratios(docs, labels)).all() and sent.any()
+    assert quality_rules.with_trust(docs, labels).where("trusted").count() == 20
+
+
 def test_classifier_tells_held_out_noise_from_prose(spark):
     rows = [(i, " ".join(prose(60) if i % 4 else [w + "!!" for w in prose(60)])) for i in range(300)]
     docs = frame(spark, rows + [(900, None), (901, "")])
@@ -193,6 +202,23 @@ def test_copies_with_many_changed_words_are_found(spark):
     assert got == {(doc, doc // 10) for doc, _ in rows[:-1]} | {(90, 0)}
 
 
+def test_leaks_among_texts_and_items_that_share_a_phrase(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ENTRIES", 50)
+    phrase = "which of the following statements is true about".split()
+    items = [phrase + prose(20) for _ in range(40)]
+    texts = [prose(30) + phrase + prose(60) for _ in range(40)]
+    for i in range(0, 40, 4):  # every fourth text holds an edited copy as well
+        texts[i] = texts[i] + items[i][:12] + ["new"] + items[i][13:]
+    rows = [(None if i == 8 else i, " ".join(text)) for i, text in enumerate(texts)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.find_leaks(frame(spark, rows + rows[:1]), benchmark).collect()
+    assert sorted((r.doc_id if r.doc_id is not None else 8, r.item_id) for r in found) == [(0, 0)] + [(i, i) for i in range(0, 40, 4)]
+    block = next(decontamination.item_blocks(benchmark))
+    docs = frame(spark, rows + rows[:1])
+    left = docs.mapInArrow(decontamination._without_leaks(block), docs.schema).select("doc_id").collect()
+    assert sorted(r.doc_id for r in left) == [i for i in range(40) if i % 4]
+
+
 def test_short_items_are_found_whole(spark):
     # Made-up questions of one to seven words.
     items = ["Who wrote Larkspur?", "Larkspur?", "name the seven hills of old Larkspur", "Who wrote Larkspur?", " "]

@@ -278,6 +278,21 @@ def test_url_rules_and_parts(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
+def test_url_templates_reach_the_last_segment(spark):
+    # Made-up sites laid out alike: people drop the print view, which only the seventh segment tells apart.
+    rows = []
+    for host in range(30):
+        for n in range(10):
+            path = f"https://s{host}.example/a/b/{n}/c/x{host}y{_random.choice('abcdefgh')}/d"
+            rows += [(path, "keep"), (path + "/print", "drop")]
+    rows += [(None, "drop"), ("no address", "Drop"), ("https://s1.example/new/place", None), rows[0]]
+    labels = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "label_id bigint, url string, label string")
+    got = url_filter.judge_labelled_urls(labels.withColumns({"n": F.lit(1), "shape": F.lit("x")})).collect()
+    assert sorted(r.label_id for r in got) == list(range(len(rows)))
+    assert all(r.verdict == r.label for r in got if r.host and r.label)
+    assert any(r.held_out and r.label == "drop" for r in got)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_encoding_equals_the_model_and_decodes_exactly(spark):
     from sentencepiece import SentencePieceProcessor

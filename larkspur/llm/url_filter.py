@@ -59,7 +59,7 @@ def path_templates(rows: DataFrame, *tree: str) -> DataFrame:
     all stay, so only large branches are followed level by level.
     """
     level, ended, node = 1, [], [*tree, "template"]
-    growing = rows.withColumn("template", F.lit(""))
+    growing = rows.withColumn("template", F.get("shape", F.lit(0)))
     while True:
         segment = F.get("shape", F.lit(level))
         sizes = (growing.withColumn("segment", segment).where("segment is not null")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.money import fits_money, round_cents
 from larkspur.operators.ids import assign_ids, next_id_base
 from larkspur.operators.inserts import BROKEN, judged
-from larkspur.operators.relational import distinct_by_id, latest_per_key
+from larkspur.operators.relational import distinct_by_id, latest_per_key, missing_keys
 from larkspur.schema import (CHANNELS, DEFAULT_CUSTOMER_STATUS, DEFAULTS, LEAD_SCORES, LEAD_STAGES, MONEY, NOW,
                              ORDER_STATUSES, SCHEMAS, TODAY)
 from larkspur.session import checkpoint
@@ -322,9 +322,13 @@ def add_column(table: DataFrame, name: str, value, data_type: str) -> DataFrame:
 
 def classify_interactions(landed: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each landed id once, with reason null (accepted), unknown_contact or bad_channel."""
-    known = contacts.select(F.col("id").alias("contact_id"), F.lit(True).alias("_known"))
-    rows = distinct_by_id(landed).join(known, "contact_id", "left")
+    return with_reason(distinct_by_id(landed), missing_keys(landed, "contact_id", contacts))
+
+
+def with_reason(interactions: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Interactions with the reason to quarantine them; ``unknown`` holds the contact_ids of no contact."""
+    rows = interactions.join(unknown.withColumn("_unknown", F.lit(True)), "contact_id", "left")
     channel_ok = F.col("channel").isNull() | F.col("channel").isin(list(CHANNELS))
-    reason = (F.when(F.col("_known").isNull(), "unknown_contact")
+    reason = (F.when(F.col("contact_id").isNull() | F.col("_unknown"), "unknown_contact")
               .when(~channel_ok, "bad_channel"))
-    return rows.withColumn("reason", reason).drop("_known")
+    return rows.withColumn("reason", reason).drop("_unknown")

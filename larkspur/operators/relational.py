@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from larkspur.functions.money import rounded_mean
-from larkspur.session import checkpoint
+from larkspur.session import checkpoint, run_dir
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
@@ -72,6 +72,20 @@ def distinct_keys(df: DataFrame, column: str, alias: str | None = None) -> DataF
     return out.distinct()
 
 
+def missing_keys(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The non-null values of ``column`` that are no parent's id, each once.
+
+    Joining rows with these few keys tells which references dangle. Joining them with
+    the parents would bring all rows of a hot key into one task. The keys are written to the
+    work folder first: Spark then knows how few they are, and need not shuffle the rows.
+    """
+    spark = children.sparkSession
+    keys = distinct_keys(children, column).join(parents.select(F.col("id").alias(column)), column, "left_anti")
+    folder = run_dir(spark, "missing_keys")
+    keys.write.parquet(folder)
+    return spark.read.schema(keys.schema).parquet(folder)
+
+
 def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, key: str = "id",
                    refine=None) -> DataFrame:
     """The first ``k`` rows in ``order`` after removing copies (rows equal in ``key``).

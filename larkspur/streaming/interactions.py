@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from larkspur.functions.timeparts import utc_hour_start
 from larkspur.operators import maintenance as M
+from larkspur.operators.relational import distinct_by_id, missing_keys
 from larkspur.schema import SCHEMAS
 from larkspur.session import run_dir
 from larkspur.sources.tables import read_table, table_path
@@ -104,18 +105,19 @@ def stream_ingest_interactions(spark: SparkSession, landed: str, contacts: DataF
     Returns the clean table.
     """
     log = stream_table(spark, landed, SCHEMAS["interactions"], files_per_trigger)
-    rows = M.classify_interactions(log, contacts)
     columns = [f.name for f in SCHEMAS["interactions"].fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Spark cannot read a persisted micro-batch that ends in a sort-merge join, so it is joined afterwards.
         batch.persist()
-        write_changes(batch.where(F.col("reason").isNull()).select(*columns),
+        rows = M.with_reason(batch, missing_keys(batch, "contact_id", contacts))
+        write_changes(rows.where(F.col("reason").isNull()).select(*columns),
                       f"{target}/clean", batch_id)
-        write_changes(batch.where(F.col("reason").isNotNull()).select(*columns, "reason"),
+        write_changes(rows.where(F.col("reason").isNotNull()).select(*columns, "reason"),
                       f"{target}/quarantine", batch_id)
         batch.unpersist()
 
-    _run(rows, handle, f"{target}/checkpoint", mode="append")
+    _run(distinct_by_id(log), handle, f"{target}/checkpoint", mode="append")
     return read_changes(spark, f"{target}/clean", SCHEMAS["interactions"]).drop("_batch")
 
 

@@ -174,3 +174,21 @@ def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
         assert upto == {(r.k, r.v) for r in CL.latest_per_key(
             part, ["k"], [F.col(CL.BATCH).desc()]).collect()}
     assert full.count() == sum(5 - b % 3 for b in range(7))
+
+
+def test_interaction_ingest_with_more_contacts_than_fit_a_broadcast(spark, tmp_path):
+    # Made-up rows: a copy, an unknown contact and an unknown channel.
+    landed, target = str(tmp_path / "landing"), str(tmp_path / "t")
+    spark.sql("""SELECT * FROM VALUES (1L, 1L, 'Email'), (1L, 1L, 'Email'), (2L, 9L, 'Fax'), (3L, 2L, 'Fax'), (4L, 2L, NULL)
+                 AS t(id, contact_id, channel)""").selectExpr(
+        "*", "'note' notes", "TIMESTAMP'2024-01-01 00:00:00' received_at").write.parquet(landed)
+    contacts = spark.range(1, 5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = SI.stream_ingest_interactions(spark, landed, contacts, target)
+        assert sorted(r.id for r in clean.collect()) == [1, 4]
+        assert sorted((r.id, r.reason) for r in SI.quarantined(spark, target).collect()) == [
+            (2, "unknown_contact"), (3, "bad_channel")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

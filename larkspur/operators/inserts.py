@@ -2,8 +2,8 @@
 
 Rows are judged as if inserted one at a time in order of id: a row that breaks a
 rule is refused with the first rule it breaks and blocks no later row. The work is
-set-at-a-time: row rules in one projection, references by a join with the accepted
-parents, and unique keys by the smallest id per key among rows that are otherwise fine.
+set-at-a-time: row rules in one projection, references by a join with the keys that no
+accepted parent has, and unique keys by the smallest id per key among rows that are otherwise fine.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.relational import missing_keys
 from larkspur.schema import ALLOWED_VALUES, REFERENCES, REQUIRED, UNIQUE
 
 BROKEN = "broken"
@@ -38,10 +39,10 @@ def judged(rows: DataFrame, table: str, parents: Mapping[str, DataFrame],
     out, joined = rows, []
     for child, column, parent in REFERENCES:
         if child == table:
-            known = parents[parent].select(F.col("id").alias(column), F.lit(True).alias(f"_{parent}"))
-            out = out.join(known, column, "left")
-            joined.append(f"_{parent}")
-            checks.append(_broken("foreign_key", column, F.col(f"_{parent}").isNull()))
+            missing = missing_keys(rows, column, parents[parent]).withColumn(f"_no_{parent}", F.lit(True))
+            out = out.join(missing, column, "left")
+            joined.append(f"_no_{parent}")
+            checks.append(_broken("foreign_key", column, F.col(column).isNull() | F.col(f"_no_{parent}")))
     out = out.withColumn(BROKEN, F.coalesce(*checks)).drop(*joined).select(*rows.columns, BROKEN)
     key = UNIQUE.get(table)
     if key is None:

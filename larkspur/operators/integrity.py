@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.relational import missing_keys
 from larkspur.schema import ALLOWED_VALUES, REFERENCES, REQUIRED, STORED_TABLES
 
 REPORT_COLUMNS = ("table_name", "rule", "row_id", "column_name", "value")
@@ -81,8 +82,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for child, column, parent in REFERENCES:
-        refs = tables[child].select(F.col(column).alias("ref")).where(F.col("ref").isNotNull()).distinct()
-        missing = refs.join(tables[parent].select(F.col("id").alias("ref")), "ref", "left_anti")
+        missing = missing_keys(tables[child], column, tables[parent]).withColumnRenamed(column, "ref")
         rows = (tables[child].select(F.col("id").alias("row_id"), F.col(column).alias("ref"))
                 .join(missing, "ref", "left_semi"))
         parts.append(_once(rows.select(F.lit(child).alias("table_name"), "row_id",

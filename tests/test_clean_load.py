@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators import integrity
+from larkspur.operators.inserts import judged
 from larkspur.plans import clean_load as L
 from larkspur.plans.checks import stored_tables
 from larkspur.plans.reference_sql import reference_sql
@@ -56,3 +57,23 @@ def test_new_contacts_are_inserted_once(spark, tmp_path):
     grown = crm.contacts.unionByName(added.drop("row_id"))
     again = L.insert_new_contacts(spark, grown, crm.contact_imports, str(tmp_path / "b"))
     assert added.count() > 0 and again.where(F.col("id").isNotNull()).count() == 0
+
+
+def test_rows_of_a_hot_contact_stay_where_they_are(spark, tmp_path):
+    """References are judged without moving the rows by contact, which would put a hot one into one task."""
+    spark.range(1, 100_001).write.parquet(str(tmp_path / "contacts"))
+    contacts = spark.read.parquet(str(tmp_path / "contacts"))
+    # Made-up rows: most belong to contact 1, one to a contact that does not exist, one to none.
+    spark.range(1, 1001).selectExpr(
+        "id", "CASE id WHEN 5 THEN 0L WHEN 6 THEN NULL ELSE 1L END contact_id", "'Email' channel", "'note' notes",
+        "TIMESTAMP'2024-01-01 00:00:00' received_at").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        out = judged(rows, "interactions", {"contacts": contacts})
+        assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        broken = {r.id: r.broken.rule for r in out.where("broken IS NOT NULL").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert broken == {5: "foreign_key", 6: "not_null"}
